@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,8 +120,6 @@ def python_step(fn: Callable[[str], str]) -> TextStep:
     The function runs in a vectorized pandas UDF, one Arrow batch at a time.
     Prefer Column steps: they stay in the JVM.
     """
-    import pandas as pd
-
     @F.pandas_udf(T.StringType())
     def _apply(s: pd.Series) -> pd.Series:
         return s.map(lambda v: None if v is None else fn(v))
