@@ -17,6 +17,7 @@ from docmart import schemas
 
 OPENING = ("insert", "replace", "update")
 HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
 
 
 def distinct_events(changes: DataFrame) -> DataFrame:
@@ -96,6 +97,36 @@ def apply_changes(collection: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.select(*schemas.BUCKET.fieldNames()).unionByName(changed)
 
 
+def next_time_within_key(
+    events: DataFrame,
+    key: str,
+    time: str,
+    tiebreak: str,
+    out: str = "next_time",
+    slot_us: int = DAY_US,
+) -> DataFrame:
+    """Add ``out``: the ``time`` of the next event of the same ``key`` in
+    (time, tiebreak) order, null for a key's last event.
+
+    A window over a whole key would put a hot key in one task. Instead the
+    lead is taken within (key, time slot), and a slot's last event takes the
+    first time of the key's next non-empty slot, found by a window over one
+    row per (key, slot). A hot key's events spread over its slots.
+    """
+    slot = F.floor(F.unix_micros(time) / F.lit(slot_us))
+    e = events.withColumn("_slot", slot)
+    within = Window.partitionBy(key, "_slot").orderBy(time, tiebreak)
+    e = e.withColumn("_next_in_slot", F.lead(time).over(within))
+    slots = e.groupBy(key, "_slot").agg(F.min(time).alias("_first"))
+    across = Window.partitionBy(key).orderBy("_slot")
+    slots = slots.select(key, "_slot", F.lead("_first").over(across).alias("_next_slot"))
+    return (
+        e.join(slots, [key, "_slot"], "left")
+        .withColumn(out, F.coalesce("_next_in_slot", "_next_slot"))
+        .drop("_slot", "_next_in_slot", "_next_slot")
+    )
+
+
 def version_history(changes: DataFrame) -> DataFrame:
     """One row per document version with its validity interval.
 
@@ -103,14 +134,12 @@ def version_history(changes: DataFrame) -> DataFrame:
     same key ends them. Updates without a document are ignored.
     """
     op, doc = F.col("operation_type"), F.col("full_document")
-    eff = distinct_events(changes).where(is_effective(op, doc))
-    w = Window.partitionBy("document_key").orderBy("cluster_time", "change_id")
-    with_next = eff.select(
+    eff = distinct_events(changes).where(is_effective(op, doc)).select(
         "document_key", "change_id", "cluster_time", "operation_type",
         F.col("full_document.account_id").alias("account_id"),
         F.col("full_document.transaction_count").alias("transaction_count"),
-        F.lead("cluster_time").over(w).alias("valid_to"),
     )
+    with_next = next_time_within_key(eff, "document_key", "cluster_time", "change_id", out="valid_to")
     return with_next.where(F.col("operation_type") != "delete").select(
         "document_key",
         "change_id",

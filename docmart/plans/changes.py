@@ -16,3 +16,13 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.late_events(_changes(spark, tables_dir))
+
+
+def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the version history (the streaming job keeps it current)."""
+    return changes.version_history(_changes(spark, tables_dir))
+
+
+def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the change upsert: the collection after every event."""
+    return changes.apply_changes(session.read_table(spark, tables_dir, "txn_buckets"), _changes(spark, tables_dir))

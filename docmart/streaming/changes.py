@@ -8,7 +8,7 @@ event changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -250,8 +250,7 @@ VERSION = T.StructType(
 
 
 def _with_valid_to(events: DataFrame) -> DataFrame:
-    w = Window.partitionBy("document_key").orderBy("valid_from", "change_id")
-    return events.withColumn("valid_to", F.lead("valid_from").over(w)).withColumn(
+    return changes.next_time_within_key(events, "document_key", "valid_from", "change_id", out="valid_to").withColumn(
         "is_current", F.col("valid_to").isNull()
     )
 

@@ -182,3 +182,26 @@ def test_sanitize_stream_equals_batch_job(spark, tmp_dir):
         ts.start_sanitize_stream(spark, table_stream(spark, tmp_dir, "text_sources"), home).awaitTermination()
     got = spark.read.parquet(f"{home}/results").collect()
     assert_same_rows(got, text.text_sanitizer_job(spark, src).collect(), "sanitize stream")
+
+
+@pytest.mark.parametrize("tables", ["sf0.1", "odd"])
+def test_batch_change_rules_match_python(spark, tables):
+    from docmart.plans import changes as batch
+
+    src = data_dir(tables)
+    evs = brute.load(src, "bucket_changes")
+    assert_same_rows(batch.version_history(spark, src).collect(), brute.version_history(evs), "versions")
+    coll = brute.apply_changes(brute.load(src, "txn_buckets"), evs)
+    assert_same_rows(batch.apply_changes(spark, src).collect(), _collection_rows(coll), "collection")
+
+
+def test_next_time_crosses_slots(spark):
+    from docmart.operators.changes import next_time_within_key
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    d = dt.timedelta
+    rows = [("k", 1, t), ("k", 2, t), ("k", 3, t + d(hours=1)), ("k", 4, t + d(days=3)), ("j", 5, t)]
+    df = spark.createDataFrame(rows, "key string, id long, ts timestamp")
+    got = {r.id: r.next_time for r in next_time_within_key(df, "key", "ts", "id").collect()}
+    assert got == {1: t, 2: t + d(hours=1), 3: t + d(days=3), 4: None, 5: None}
