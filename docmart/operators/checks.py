@@ -8,21 +8,23 @@ from pyspark.sql import types as T
 
 from docmart import schemas
 from docmart.functions.numeric import is_plain_decimal, parse_plain_decimal
-from docmart.operators.nested import array_size
+from docmart.operators.nested import record_count
 
 
 def transaction_count_check(docs: DataFrame) -> DataFrame:
     """Documents whose stated count is null or differs from their array size."""
-    actual = array_size(F.col(schemas.RECORD_PATH))
+    actual = F.coalesce(record_count(), F.lit(0)).cast(T.LongType())
     return (
         docs.select("_id", "account_id", "transaction_count", actual.alias("actual_count"))
         .where(F.col("transaction_count").isNull() | (F.col("transaction_count") != F.col("actual_count")))
     )
 
 
-def positioned_records(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Each element with its 1-based ``position`` and the parent ``columns``."""
-    return docs.select(*columns, F.posexplode(schemas.RECORD_PATH).alias("_pos", "_record")).select(
+def positioned_records(docs: DataFrame, columns: list[str], fields: list[str]) -> DataFrame:
+    """Each element's ``fields`` (as ``_record``) with its 1-based ``position``
+    and the parent ``columns``; only those element fields are read."""
+    narrowed = F.arrays_zip(*[F.col(f"{schemas.RECORD_PATH}.{f}").alias(f) for f in fields])
+    return docs.select(*columns, F.posexplode(narrowed).alias("_pos", "_record")).select(
         *columns, (F.col("_pos") + 1).cast(T.IntegerType()).alias("position"), "_record"
     )
 
@@ -41,7 +43,7 @@ def bucket_date_check(docs: DataFrame) -> DataFrame:
         .when((date < start) | (date > end), "outside")
     )
     return (
-        positioned_records(docs, ["_id", "bucket_start_date", "bucket_end_date"])
+        positioned_records(docs, ["_id", "bucket_start_date", "bucket_end_date"], ["date"])
         .select("_id", "position", date.alias("date"), "bucket_start_date", "bucket_end_date", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -51,7 +53,7 @@ def unparseable_prices(docs: DataFrame) -> DataFrame:
     """Elements whose non-null price or total is not a plain decimal."""
     price, total = F.col("_record.price"), F.col("_record.total")
     bad = (price.isNotNull() & ~is_plain_decimal(price)) | (total.isNotNull() & ~is_plain_decimal(total))
-    return positioned_records(docs, ["_id"]).where(bad).select(
+    return positioned_records(docs, ["_id"], ["price", "total"]).where(bad).select(
         "_id", "position", price.alias("price"), total.alias("total")
     )
 

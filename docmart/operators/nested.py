@@ -161,10 +161,20 @@ def distinct_dimension(
     ``unique_ids`` (ids are known to be unique) the projection is already
     distinct and no shuffle is needed.
     """
-    out = docs.where(F.size(record_path) > 0).select(*columns)
+    out = docs.where(record_count(record_path) > 0).select(*columns)
     return out if unique_ids else out.dropDuplicates()
 
 
 def array_size(c: Column) -> Column:
     """Number of elements, 0 for a null array."""
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast(T.LongType())
+
+
+def record_count(record_path: str = schemas.RECORD_PATH, probe: str = "amount") -> Column:
+    """Elements of an array of records, null for a null array.
+
+    Counted on one narrow field's array (same length), so a Parquet scan
+    reads that field only rather than every field of the records.
+    """
+    c = F.col(f"{record_path}.{probe}")
+    return F.when(c.isNotNull(), F.size(c)).cast(T.LongType())

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from docmart import schemas
 from docmart.functions.trades import trade_side
-from docmart.operators.nested import array_size
+from docmart.operators.nested import record_count
 from docmart.operators.ranking import top_k_per_group
 
 # Relative standard deviation of the distinct-count sketch; 10% is 5 sigma.
@@ -21,9 +21,19 @@ DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 10_000
 
 
-def trades(docs: DataFrame, *parent: str) -> DataFrame:
-    """Each array element as a row (repeats kept), with the given parent fields."""
-    return docs.select(*parent, F.explode(schemas.RECORD_PATH).alias("t")).select(*parent, "t.*")
+def trades(docs: DataFrame, fields: list[str], parent: list[str] = ()) -> DataFrame:
+    """Each array element as a row (repeats kept): the given element ``fields``
+    and ``parent`` fields.
+
+    The element fields are taken as separate arrays and zipped back, which lets
+    the Parquet scan read only those fields of the nested records.
+    """
+    return docs.select(*parent, F.explode(child_fields(fields)).alias("t")).select(*parent, "t.*")
+
+
+def child_fields(fields: list[str], record_path: str = schemas.RECORD_PATH) -> Column:
+    """The array of records narrowed to ``fields`` (null for a null array)."""
+    return F.arrays_zip(*[F.col(f"{record_path}.{f}").alias(f) for f in fields])
 
 
 def utc_day(ts: Column) -> Column:
@@ -40,7 +50,7 @@ def _side_sum(side: str) -> Column:
 def daily_symbol_volume(docs: DataFrame) -> DataFrame:
     """Trades and buy and sell amounts per UTC day and symbol (dated elements only)."""
     return (
-        trades(docs)
+        trades(docs, ["date", "symbol", "amount", "transaction_code"])
         .where(F.col("date").isNotNull())
         .groupBy(utc_day(F.col("date")).alias("trade_date"), "symbol")
         .agg(F.count(F.lit(1)).alias("trades"), _side_sum("buy").alias("buy_amount"), _side_sum("sell").alias("sell_amount"))
@@ -50,7 +60,7 @@ def daily_symbol_volume(docs: DataFrame) -> DataFrame:
 def account_symbol_positions(docs: DataFrame) -> DataFrame:
     """Units bought, sold and net per account and symbol."""
     return (
-        trades(docs, "account_id")
+        trades(docs, ["symbol", "amount", "transaction_code"], ["account_id"])
         .groupBy("account_id", "symbol")
         .agg(_side_sum("buy").alias("bought"), _side_sum("sell").alias("sold"))
         .withColumn("net", F.col("bought") - F.col("sold"))
@@ -63,10 +73,10 @@ def account_activity_summary(docs: DataFrame) -> DataFrame:
     Works on whole documents: array sizes and per-array date bounds are
     computed in place, so nothing is exploded.
     """
-    dates = F.transform(schemas.RECORD_PATH, lambda t: t["date"])
+    dates = F.col(f"{schemas.RECORD_PATH}.date")
     return docs.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("buckets"),
-        F.sum(array_size(F.col(schemas.RECORD_PATH))).cast(T.LongType()).alias("transactions"),
+        F.sum(F.coalesce(record_count(), F.lit(0))).cast(T.LongType()).alias("transactions"),
         F.sum("transaction_count").alias("stated_transactions"),
         F.min(F.array_min(dates)).alias("first_trade"),
         F.max(F.array_max(dates)).alias("last_trade"),
@@ -76,7 +86,7 @@ def account_activity_summary(docs: DataFrame) -> DataFrame:
 def top_symbols_per_account(docs: DataFrame, k: int = 2) -> DataFrame:
     """Each account's ``k`` symbols with the largest traded amount, ties kept."""
     traded = (
-        trades(docs, "account_id")
+        trades(docs, ["symbol", "amount"], ["account_id"])
         .where(F.col("account_id").isNotNull() & F.col("symbol").isNotNull())
         .groupBy("account_id", "symbol")
         .agg(F.sum("amount").alias("traded"))
@@ -89,7 +99,7 @@ def top_symbols_per_account(docs: DataFrame, k: int = 2) -> DataFrame:
 def approx_accounts_per_symbol(docs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct accounts (HyperLogLog++) and exact trade count per symbol."""
     return (
-        trades(docs, "account_id")
+        trades(docs, ["symbol"], ["account_id"])
         .where(F.col("symbol").isNotNull())
         .groupBy("symbol")
         .agg(
@@ -103,7 +113,7 @@ def approx_amount_quantiles(docs: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     """Approximate 50th, 90th and 99th percentile of amount per symbol."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (
-        trades(docs)
+        trades(docs, ["symbol", "amount"])
         .where(F.col("symbol").isNotNull() & F.col("amount").isNotNull())
         .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("n_trades"), q.alias("q"))

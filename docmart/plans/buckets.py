@@ -25,11 +25,7 @@ def flat_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_bucket_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's parent fields and array size (null for a null array)."""
-    return buckets(spark, tables_dir).select(
-        *schemas.PARENT_COLUMNS, F.size(schemas.RECORD_PATH).cast(T.LongType()).alias("n_transactions")
-    ).withColumn(
-        "n_transactions", F.when(F.col("n_transactions") >= 0, F.col("n_transactions"))
-    )
+    return buckets(spark, tables_dir).select(*schemas.PARENT_COLUMNS, nested.record_count().alias("n_transactions"))
 
 
 def flatten_bucket_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
