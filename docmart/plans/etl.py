@@ -14,6 +14,7 @@ Only the two counts come back to the driver.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from docmart import schemas, session
 from docmart.operators.nested import dimension, fact, flatten_records
 from docmart.sources import documents, warehouse
 
+log = logging.getLogger(__name__)
+
 COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
@@ -69,5 +72,7 @@ def run_etl(spark: SparkSession, docs: DataFrame, wh: Warehouse) -> DataFrame:
     flat = documents.read_lake(spark, wh.lake_path)
     staging_dir = f"{wh.staging_root}/run-{uuid.uuid4().hex}"
     counts = load_dim_fact(spark, flat, wh, staging_dir)
+    for table, n in counts.items():
+        log.info("loaded %s.%s: %d rows", wh.database, table, n)
     warehouse.delete_path(spark, staging_dir)
     return spark.createDataFrame(list(counts.items()), COUNTS)

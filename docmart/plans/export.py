@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docmart import session
-from docmart.operators.nested import flatten_records
-from docmart.plans.etl import Warehouse, load_dim_fact
+from docmart import schemas, session
+from docmart.plans.etl import Warehouse, run_etl
 from docmart.sources import export, warehouse
-from docmart import schemas
 
 TABLE = "bucket_export"
 
@@ -33,16 +31,12 @@ def stringify_object_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse, quarantine, flatten and replace dim and fact; return the fact table as loaded."""
+    """Parse the export, quarantine broken lines, then run the full-refresh ETL
+    on the parsed documents; return the fact table as loaded."""
     wh = Warehouse.for_session(spark, "export_etl")
     lines = export.parse_lines(_lines(spark, tables_dir))
     lines.where("not is_document").select("line_id", "file_name", "line").write.mode("overwrite").parquet(
         f"{session.work_path(spark, 'export_etl')}/quarantine"
     )
-    docs = export.first_per_id(export.typed_documents(lines))
-    flat_path = wh.lake_path
-    flatten_records(docs).write.mode("overwrite").parquet(flat_path)
-    staging = session.new_run_path(spark, "staging")
-    load_dim_fact(spark, spark.read.parquet(flat_path), wh, staging)
-    warehouse.delete_path(spark, staging)
+    run_etl(spark, export.first_per_id(export.typed_documents(lines)), wh)
     return spark.table(warehouse.qualified(wh.database, schemas.FACT_TABLE))

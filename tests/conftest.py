@@ -16,7 +16,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from pyspark.sql import Row, SparkSession  # noqa: E402
+from pyspark.sql import Row, SparkSession
 
 TABLE_NAMES = [
     "txn_buckets",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from docmart.plans import buckets, changes, export, sales, text
+from docmart.plans import buckets, changes, sales, text
 from docmart.plans.sql import oracle_queries
 from tests.conftest import assert_same_rows, data_dir, duck
 
