@@ -105,7 +105,7 @@ def text_sanitizer_job(spark: SparkSession, tables_dir: str, output_path: str |
         "source_id", "path", "sanitized_text", "alphabet_count"
     )
     if output_path:
-        ts.write_texts(out, output_path, text_col="sanitized_text")
+        ts.write_texts(out, output_path, text_col="sanitized_text", extra=("path",))
     return out
 
 

@@ -71,8 +71,12 @@ def read_documents(
 
 
 def write_lake(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table to a lake folder as Parquet, replacing whatever it held."""
-    writer = df.write.mode("overwrite")
+    """Write a table to a lake folder as Parquet, replacing whatever it held.
+
+    Overwrite is static even when the session defaults to dynamic partition
+    overwrite, so partitions absent from ``df`` do not survive.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -88,6 +92,6 @@ def stage_tables(tables: Mapping[str, DataFrame], staging_dir: str) -> dict[str,
     paths = {}
     for name, df in tables.items():
         path = f"{staging_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
         paths[name] = path
     return paths

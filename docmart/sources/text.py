@@ -42,13 +42,16 @@ def txt_files(files: DataFrame, path_col: str = "path", text_col: str = "text")
     return files.where(F.endswith(F.col(path_col), F.lit(".txt"))).withColumn(text_col, text)
 
 
-def write_texts(df: DataFrame, path: str, key: str = "source_id", text_col: str = "text") -> None:
+def write_texts(
+    df: DataFrame, path: str, key: str = "source_id", text_col: str = "text", extra: tuple[str, ...] = ()
+) -> None:
     """Write one text per key to ``path``, replacing the previous output.
 
     Parquet keeps each text whole and exact (no added newline, nulls kept),
-    which line-oriented text files cannot do.
+    which line-oriented text files cannot do. ``extra`` columns (such as the
+    source path a text belongs to) are written alongside.
     """
-    df.select(key, text_col).write.mode("overwrite").parquet(path)
+    df.select(key, *extra, text_col).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
