@@ -256,3 +256,31 @@ def test_extended_json_forms(spark):
     assert tuple(a.transactions[0]) == (dt.datetime(1970, 1, 1, 0, 0, 1), -3, None, None, "1.10", None)
     assert (docs["bb"].account_id, docs["bb"].transactions) == (5, None)
     assert sorted(r.line_id for r in ex.quarantine(df).collect()) == [4, 5, 6]
+
+
+def test_json_documents_with_and_without_a_schema(spark, tmp_dir):
+    # made-up documents for the test
+    lines = [
+        '{"_id": {"$oid": "00ab"}, "account_id": 5, "transactions": [{"amount": 1, "symbol": "x"}]}',
+        '{"_id": {"$oid": "00cd"}, "transaction_count": 2, "transactions": [{"amount": 2, "note": "n"}]}',
+    ]
+    with open(f"{tmp_dir}/docs.json", "w") as f:
+        f.write("\n".join(lines))
+    inferred = documents.read_documents(spark, f"{tmp_dir}/docs.json", fmt="json", schema=None)
+    assert sorted(inferred.columns) == ["_id", "account_id", "transaction_count", "transactions"]
+    ids = inferred.select(nested.stringify_id(F.col("_id"), inferred.schema["_id"].dataType).alias("_id"))
+    assert sorted(r._id for r in ids.collect()) == ["00ab", "00cd"]
+    flat = nested.flatten_records(inferred.select("_id", "transactions"), meta=["_id"])
+    assert sorted(flat.columns) == ["_id", "amount", "note", "symbol"]
+    assert flat.count() == 2
+    bad = documents.read_documents(
+        spark, f"{tmp_dir}/docs.json", fmt="json", schema=spark.createDataFrame([], "_id long").schema
+    )
+    with pytest.raises(Exception):
+        bad.collect()
+
+
+def test_stringify_plain_ids(spark):
+    df = spark.createDataFrame([(12,), (None,)], "_id long")
+    out = df.select(nested.stringify_id(F.col("_id"), df.schema["_id"].dataType).alias("s"))
+    assert [r.s for r in out.collect()] == ["12", None]
