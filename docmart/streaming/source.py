@@ -40,10 +40,15 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
 
 
+# Layout version of stream checkpoints and stored tables; a new layout starts
+# from fresh folders instead of reading state written by an older one.
+STATE_LAYOUT = "v1"
+
+
 def job_home(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Work folder of a streaming job reading one tables folder.
 
     Keyed by the input folder so two inputs never share a checkpoint.
     """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return session.work_path(spark, "streams", job, tag)
+    return session.work_path(spark, "streams", STATE_LAYOUT, job, tag)

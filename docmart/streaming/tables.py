@@ -19,12 +19,23 @@ from pyspark.sql import functions as F
 from docmart.sources.warehouse import delete_path
 
 BUCKET = "bucket"
+# Hash buckets of a stored table, read from the session setting
+# ``docmart.streaming.buckets``. A merge rewrites whole buckets, so size the
+# count so that one bucket stays a few hundred MB (for a 10 TB collection, a
+# few tens of thousands). The count is fixed for the life of a table.
+BUCKETS_CONF = "docmart.streaming.buckets"
 DEFAULT_BUCKETS = 64
 
 
-def bucket_of(*keys: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def bucket_count() -> int:
+    spark = SparkSession.getActiveSession()
+    value = spark.conf.get(BUCKETS_CONF, None) if spark is not None else None
+    return int(value) if value else DEFAULT_BUCKETS
+
+
+def bucket_of(*keys: Column | str, buckets: int | None = None) -> Column:
     """Stable bucket number of a key (null keys hash too)."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets or bucket_count())).cast("int")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
