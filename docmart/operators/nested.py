@@ -23,8 +23,8 @@ def stringify_id(c: Column, dtype: T.DataType) -> Column:
     return c.cast(T.StringType())
 
 
-def _child_columns(elem: T.StructType, source: Column, prefix: str = "") -> list[Column]:
-    """Child fields, spreading nested records into dotted names."""
+def _child_columns(elem: T.StructType, source: Column, prefix: str = "") -> list[tuple[str, Column]]:
+    """(name, value) of child fields, spreading nested records into dotted names."""
     cols = []
     for field in elem.fields:
         name = f"{prefix}{field.name}"
@@ -32,7 +32,7 @@ def _child_columns(elem: T.StructType, source: Column, prefix: str = "") -> list
         if isinstance(field.dataType, T.StructType):
             cols.extend(_child_columns(field.dataType, value, name + "."))
         else:
-            cols.append(value.alias(name))
+            cols.append((name, value))
     return cols
 
 
@@ -49,23 +49,13 @@ def flatten_records(
     array_type = df.schema[record_path].dataType
     if not isinstance(array_type, T.ArrayType) or not isinstance(array_type.elementType, T.StructType):
         raise ValueError(f"{record_path} is not an array of records")
-    elem = array_type.elementType
-    child_names = _flat_names(elem)
-    clash = set(meta) & set(child_names)
+    children = _child_columns(array_type.elementType, F.col("_record"))
+    clash = set(meta) & {name for name, _ in children}
     if clash:
         raise ValueError(f"parent and child share column names: {sorted(clash)}")
-    x = F.col("_record")
-    return df.select(*meta, F.explode(record_path).alias("_record")).select(*meta, *_child_columns(elem, x))
-
-
-def _flat_names(elem: T.StructType, prefix: str = "") -> list[str]:
-    names = []
-    for field in elem.fields:
-        if isinstance(field.dataType, T.StructType):
-            names.extend(_flat_names(field.dataType, f"{prefix}{field.name}."))
-        else:
-            names.append(f"{prefix}{field.name}")
-    return names
+    return df.select(*meta, F.explode(record_path).alias("_record")).select(
+        *meta, *[value.alias(name) for name, value in children]
+    )
 
 
 def align_columns(
@@ -144,6 +134,20 @@ def dimension(flat: DataFrame, columns: Sequence[str] = schemas.DIM_COLUMNS) ->
     return flat.select(*columns)
 
 
+def dimension_rows(
+    docs: DataFrame,
+    record_path: str = schemas.RECORD_PATH,
+    columns: Sequence[str] = schemas.DIM_COLUMNS,
+    probe: str = "amount",
+) -> DataFrame:
+    """Dimension rows straight from documents: the parent ``columns`` once per element.
+
+    Equal to ``dimension(flatten_records(docs))``, but explodes one narrow
+    child field, so the scan reads no other field of the records.
+    """
+    return docs.select(*columns, F.explode(F.col(f"{record_path}.{probe}")).alias("_e")).drop("_e")
+
+
 def fact(flat: DataFrame, columns: Sequence[str] = schemas.FACT_COLUMNS) -> DataFrame:
     """Fact projection of the flat table."""
     return flat.select(*columns)

@@ -46,7 +46,7 @@ def flat_lake_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension rows, one per transaction (not deduplicated)."""
-    return nested.dimension(flat_transactions(spark, tables_dir))
+    return nested.dimension_rows(buckets(spark, tables_dir))
 
 
 def dim_table_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def declared_schema_load_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.ensure_database(spark, wh.database, wh.database_path)
     warehouse.load_declared(
         spark,
-        nested.dimension(flat_transactions(spark, tables_dir)),
+        nested.dimension_rows(buckets(spark, tables_dir)),
         wh.database,
         schemas.DIM_TABLE,
         schemas.DIM_DECLARED,
