@@ -94,8 +94,11 @@ def sanitize_with_hook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sanitize_table_column(spark: SparkSession, tables_dir: str, table: str = TABLE, column: str = "text") -> DataFrame:
-    """Sanitize a text column of any table (no line-ending change)."""
-    df = ts.text_column(session.read_table(spark, tables_dir, table), "source_id", column)
+    """Sanitize a text column of any table (no line-ending change).
+
+    Raises ``ValueError`` when the table or the column does not exist.
+    """
+    df = ts.open_text_source(spark, session.table_path(tables_dir, table), "parquet", "source_id", column)
     return sanitize_documents(df, text_col=column).select("source_id", "sanitized_text", "alphabet_count")
 
 
@@ -109,6 +112,20 @@ def text_sanitizer_job(spark: SparkSession, tables_dir: str, output_path: str |
     return out
 
 
+def sanitize_files(spark: SparkSession, path: str, output_path: str | None = None) -> DataFrame:
+    """The sanitizer over .txt files on storage: (path, sanitized_text, alphabet_count).
+
+    Files are read whole with line endings normalized; with ``output_path``
+    the sanitized texts are also written there, replacing earlier output.
+    """
+    out = sanitize_documents(ts.open_text_source(spark, path), key="path").select(
+        "path", "sanitized_text", "alphabet_count"
+    )
+    if output_path:
+        ts.write_texts(out, output_path, key="path", text_col="sanitized_text")
+    return out
+
+
 def write_sanitized_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each .txt file's sanitized text, replacing earlier output; read it back."""
     path = session.work_path(spark, "text_out", "sanitized")

@@ -33,6 +33,30 @@ def text_column(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(id_col, text_col)
 
 
+def open_text_source(
+    spark: SparkSession,
+    source: str,
+    fmt: str = "files",
+    id_col: str = "path",
+    text_col: str = "text",
+    options: dict | None = None,
+) -> DataFrame:
+    """Texts from a folder of .txt files (``fmt='files'``) or a text column of a table.
+
+    Any other ``fmt`` is read with Spark's reader of that name (``parquet``,
+    ``json``, a connector ...). Raises ``ValueError`` when the source does
+    not exist or lacks the id or text column.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(source)
+    if "://" not in source or source.startswith("file:"):
+        if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            raise ValueError(f"text source not found: {source}")
+    if fmt == "files":
+        return read_text_files(spark, source)
+    return text_column(spark.read.format(fmt).options(**(options or {})).load(source), id_col, text_col)
+
+
 def txt_files(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """Rows whose path ends in exactly '.txt', text normalized as a text-mode read.
 

@@ -284,3 +284,21 @@ def test_stringify_plain_ids(spark):
     df = spark.createDataFrame([(12,), (None,)], "_id long")
     out = df.select(nested.stringify_id(F.col("_id"), df.schema["_id"].dataType).alias("s"))
     assert [r.s for r in out.collect()] == ["12", None]
+
+
+def test_flat_rows_equal_sum_of_array_sizes(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    arrays = st.one_of(st.none(), st.lists(st.tuples(st.integers(0, 3)), max_size=6))
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(arrays, max_size=8))
+    def check(docs):
+        rows = [(str(i), None, None, None, None, None if a is None else [tx(x) for (x,) in a]) for i, a in enumerate(docs)]
+        df = spark.createDataFrame(rows, schemas.BUCKET)
+        expected = sum(len(a) for a in docs if a)
+        assert nested.flatten_records(df).count() == expected
+        assert nested.dimension_rows(df).count() == expected
+
+    check()

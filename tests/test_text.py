@@ -161,3 +161,21 @@ def test_text_writer_keeps_boundaries(spark, tmp_dir):
     ts.write_texts(df, f"{tmp_dir}/out")
     ts.write_texts(df.where("source_id = 1"), f"{tmp_dir}/out")
     assert [tuple(r) for r in ts.read_texts(spark, f"{tmp_dir}/out").collect()] == [(1, "x\n")]
+
+
+def test_text_sources_fail_when_missing(spark, tmp_dir):
+    with pytest.raises(ValueError, match="not found"):
+        ts.open_text_source(spark, f"{tmp_dir}/nothing-here")
+    with pytest.raises(ValueError, match="not found"):
+        text.sanitize_table_column(spark, data_dir("odd"), table="no_such_table")
+    with pytest.raises(ValueError, match="body"):
+        text.sanitize_table_column(spark, data_dir("odd"), column="body")
+
+
+def test_sanitize_files_on_storage(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/a.txt", "wb") as f:
+        f.write("Hi my name is   Ken :)\r\n".encode())
+    out = text.sanitize_files(spark, f"{tmp_dir}/in", output_path=f"{tmp_dir}/out")
+    assert [(r.sanitized_text, r.alphabet_count) for r in out.collect()] == [("hi my name is____ken :)\n", 15)]
+    assert [r.sanitized_text for r in ts.read_texts(spark, f"{tmp_dir}/out").collect()] == ["hi my name is____ken :)\n"]
