@@ -17,8 +17,10 @@ from docmart.operators.ranking import top_k_per_group
 
 # Relative standard deviation of the distinct-count sketch; 10% is 5 sigma.
 DISTINCT_RSD = 0.02
-# Rank accuracy of the quantile sketch: error at most 1/accuracy of the count.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile sketch: error at most 1/accuracy of the count
+# (0.1%, ten times inside the 1% asked for). Sketch memory per group grows
+# with the accuracy, so it is kept no finer than needed.
+QUANTILE_ACCURACY = 1_000
 
 
 def trades(docs: DataFrame, fields: list[str], parent: list[str] = ()) -> DataFrame:
@@ -125,12 +127,9 @@ def frequent_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Product ids holding at least ``min_share`` of all sale lines, with line counts.
 
     Counts are exact: a grouped count combines map-side, so it costs about
-    as much as a sketch. The total is a scalar subquery.
+    as much as a sketch. The total line count (null ids included) is a scalar
+    subquery over the same per-id counts, which Spark computes once and reuses.
     """
-    total = sales.select(F.count(F.lit(1))).scalar()
-    return (
-        sales.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("approx_lines"))
-        .where(F.col("approx_lines") >= F.lit(min_share) * total)
-    )
+    counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    total = counts.select(F.sum("approx_lines")).scalar()
+    return counts.where(F.col("product_id").isNotNull() & (F.col("approx_lines") >= F.lit(min_share) * total))
