@@ -68,10 +68,15 @@ def _typed_transaction(t: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_doc`` (the raw parsed document) and ``is_document`` to each line."""
+    """Add ``_doc`` (the raw parsed document) and ``is_document`` to each line.
+
+    The parse sits in a one-element ``explode`` (a Generate node): filters on
+    its result cannot be pushed below it, so each line is parsed once rather
+    than once per reference.
+    """
     trimmed = strip_whitespace(F.col(line_col))
     parsed = F.from_json(trimmed, RAW_DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    with_doc = lines.withColumns({"_trimmed": trimmed, "_doc": parsed})
+    with_doc = lines.select("*", trimmed.alias("_trimmed"), F.explode(F.array(parsed)).alias("_doc"))
     ok = (
         F.startswith(F.col("_trimmed"), F.lit("{"))
         & F.endswith(F.col("_trimmed"), F.lit("}"))
