@@ -60,10 +60,8 @@ def load_dim_fact(spark: SparkSession, flat: DataFrame, wh: Warehouse, staging_d
     warehouse.ensure_database(spark, wh.database, wh.database_path)
     for staged_name, table in (("table_DIM", schemas.DIM_TABLE), ("table_FACT", schemas.FACT_TABLE)):
         warehouse.truncate_load(spark.read.parquet(staged[staged_name]), wh.database, table, wh.table_path(table))
-    return {
-        t: spark.table(warehouse.qualified(wh.database, t)).count()
-        for t in (schemas.DIM_TABLE, schemas.FACT_TABLE)
-    }
+    counted = warehouse.row_counts(spark, wh.database, [schemas.DIM_TABLE, schemas.FACT_TABLE]).collect()
+    return {r.table_name: r.row_count for r in counted}
 
 
 def run_etl(spark: SparkSession, docs: DataFrame, wh: Warehouse) -> DataFrame:
