@@ -93,13 +93,13 @@ def stage_dim_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def truncate_load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace transactions_FACT with staged fact rows; return the table as loaded."""
     wh = Warehouse.for_session(spark, "fact_load")
-    staged = documents.stage_tables(
-        {"table_FACT": nested.fact(flat_transactions(spark, tables_dir))}, session.new_run_path(spark, "staging")
-    )
+    staging = session.new_run_path(spark, "staging")
+    staged = documents.stage_tables({"table_FACT": nested.fact(flat_transactions(spark, tables_dir))}, staging)
     warehouse.ensure_database(spark, wh.database, wh.database_path)
     warehouse.truncate_load(
         spark.read.parquet(staged["table_FACT"]), wh.database, schemas.FACT_TABLE, wh.table_path(schemas.FACT_TABLE)
     )
+    warehouse.delete_path(spark, staging)
     return spark.table(warehouse.qualified(wh.database, schemas.FACT_TABLE))
 
 

@@ -39,9 +39,14 @@ def bucket_of(*keys: Column | str, buckets: int | None = None) -> Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a write to ``path`` has committed (its job-commit marker exists).
+
+    A folder left by a write that died before committing does not count, so
+    a seeding write interrupted half-way is redone.
+    """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str) -> None:
