@@ -39,14 +39,19 @@ def bucket_of(*keys: Column | str, buckets: int | None = None) -> Column:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write to ``path`` has committed (its job-commit marker exists).
+    """True once a write to ``path`` has committed something.
 
-    A folder left by a write that died before committing does not count, so
-    a seeding write interrupted half-way is redone.
+    Uncommitted output lives only in hidden folders (``_temporary``,
+    ``.spark-staging-*``), so a folder left by a write that died before
+    committing does not count, and a seeding write interrupted half-way is
+    redone.
     """
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(hpath))
 
 
 def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str) -> None:
