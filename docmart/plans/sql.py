@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<job>.sql`` file beside the job modules computes the job's result over
 the tables registered as views under their own names. Tests run the SQL in

@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as that SQL run in DuckDB."""
+"""Each job with expected-result SQL gives the same rows as that SQL run in DuckDB."""
 
 import pytest
 
