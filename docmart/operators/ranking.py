@@ -86,9 +86,46 @@ def top_k_per_group(
     return rank_within(df, partition, order, name).where(F.col(name) <= k)
 
 
-def rank_products(with_class: DataFrame) -> DataFrame:
-    """Rank product names within each class name by sales value, nulls last."""
-    return rank_within(with_class, ["product_class_name"], [F.desc_nulls_last("sales_value")]).select(
+def split_rank_desc(df: DataFrame, partition: str, value: str, name: str = "rank", splits: int | None = None) -> DataFrame:
+    """``rank()`` within ``partition`` by ``value`` descending (nulls last), without
+    putting a whole partition in one task.
+
+    Rows are range-partitioned by (partition, value desc): a large partition
+    spreads over several tasks, and equal keys never straddle two of them.
+    Each row is ranked within its (partition, task); the sizes of the same
+    partition's rows in earlier tasks, a table of at most one row per
+    (partition, task), give the offset to add. Null partition values form one
+    partition, as in a window.
+
+    Both passes must see the same range split, but range bounds come from a
+    sample that can differ between two computations. The range-partitioned
+    rows are therefore checkpointed once (to ``spark.checkpoint.dir``) and
+    both passes read that copy.
+    """
+    n = splits or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, F.col(partition).asc_nulls_first(), F.col(value).desc_nulls_last())
+    with_task = ordered.checkpoint().withColumn("_task", F.spark_partition_id())
+    local = with_task.withColumn(
+        "_local", F.rank().over(Window.partitionBy(partition, "_task").orderBy(F.desc_nulls_last(value)))
+    )
+    sizes = with_task.groupBy(partition, "_task").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(partition).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(partition).alias("_p"), F.col("_task").alias("_t"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    joined = local.join(offsets, local[partition].eqNullSafe(offsets["_p"]) & (local["_task"] == offsets["_t"]), "left")
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast(T.IntegerType())).drop(
+        "_task", "_local", "_p", "_t", "_offset"
+    )
+
+
+def rank_products(with_class: DataFrame, splits: int | None = None) -> DataFrame:
+    """Rank product names within each class name by sales value, nulls last.
+
+    Every row is returned, so no top-k limit applies; the split rank keeps a
+    class holding a large share of products from landing in one task.
+    """
+    return split_rank_desc(with_class, "product_class_name", "sales_value", splits=splits).select(
         "product_class_name", "product_name", "sales_value", "rank"
     )
 

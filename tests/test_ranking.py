@@ -102,3 +102,16 @@ def test_flatten_and_sanitizer_need_no_shuffle_or_python(spark):
     texts = spark.createDataFrame([(1, "a")], "source_id long, text string")
     plan = plan_of(sanitize_documents(texts))
     assert "Exchange" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("splits", [1, 3, 16])
+def test_split_rank_equals_window_rank(spark, splits):
+    from pyspark.sql import functions as F
+
+    # made-up values: one large class with ties and nulls, small ones, and a null class
+    rows = [("big", v) for v in [5, 5, 4, None, 3, 3, 3, 2, 1, None, 9, 9, 0, 7, 7, 7, 7]]
+    rows += [("small", 1), ("small", None), (None, 2), (None, 2), (None, None), ("one", None)]
+    df = spark.createDataFrame(rows, "c string, v int")
+    got = ranking.split_rank_desc(df, "c", "v", splits=splits).select("c", "v", "rank").collect()
+    want = ranking.rank_within(df, ["c"], [F.desc_nulls_last("v")]).select("c", "v", "rank").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
