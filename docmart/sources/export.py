@@ -13,7 +13,7 @@ malformed line lands in the corrupt-record column instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,21 @@ def _typed_transaction(t: Column) -> Column:
     )
 
 
+def read_export_files(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
+    """Export files on storage as (line_id, file_name, line), one row per line.
+
+    ``line_id`` grows with the position of a line within its file and with the
+    file's place in the listing (a monotonically increasing id over file
+    splits read in order), so "the smallest line_id" is the first occurrence.
+    """
+    raw = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_doc`` (the raw parsed document) and ``is_document`` to each line.
 

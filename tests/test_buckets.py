@@ -302,3 +302,17 @@ def test_flat_rows_equal_sum_of_array_sizes(spark):
         assert nested.dimension_rows(df).count() == expected
 
     check()
+
+
+def test_export_files_on_storage(spark, tmp_dir):
+    from docmart.sources import export as ex
+
+    # made-up export files for the test
+    with open(f"{tmp_dir}/a.json", "w") as f:
+        f.write('{"_id": {"$oid": "aa"}, "account_id": 1}\n{"_id": {"$oid": "aa"}, "account_id": 2}\n{"_id": \n')
+    with open(f"{tmp_dir}/b.json", "w") as f:
+        f.write('{"_id": {"$oid": "bb"}, "account_id": 3}\n')
+    lines = ex.read_export_files(spark, tmp_dir)
+    docs = {r._id: r.account_id for r in ex.parse_export(lines).collect()}
+    assert docs == {"aa": 1, "bb": 3}
+    assert [(r.file_name, r.line) for r in ex.quarantine(lines).collect()] == [("a.json", '{"_id": ')]
