@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart import schemas, session
+from docmart import schemas, session, storage
 from docmart.operators import checks, nested, trading
 from docmart.plans.etl import Warehouse, load_dim_fact, run_etl
 from docmart.sources import documents, warehouse
@@ -99,7 +99,7 @@ def truncate_load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.truncate_load(
         spark.read.parquet(staged["table_FACT"]), wh.database, schemas.FACT_TABLE, wh.table_path(schemas.FACT_TABLE)
     )
-    warehouse.delete_path(spark, staging)
+    storage.delete(spark, staging)
     return spark.table(warehouse.qualified(wh.database, schemas.FACT_TABLE))
 
 
@@ -123,7 +123,7 @@ def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.for_session(spark, "audit_load")
     staging = session.new_run_path(spark, "staging")
     load_dim_fact(spark, flat_transactions(spark, tables_dir), wh, staging)
-    warehouse.delete_path(spark, staging)
+    storage.delete(spark, staging)
     return warehouse.row_counts(spark, wh.database, [schemas.DIM_TABLE, schemas.FACT_TABLE])
 
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from docmart import schemas, session
+from docmart import schemas, session, storage
 from docmart.operators.nested import dimension, fact, flatten_records
 from docmart.sources import documents, warehouse
 
@@ -72,5 +72,5 @@ def run_etl(spark: SparkSession, docs: DataFrame, wh: Warehouse) -> DataFrame:
     counts = load_dim_fact(spark, flat, wh, staging_dir)
     for table, n in counts.items():
         log.info("loaded %s.%s: %d rows", wh.database, table, n)
-    warehouse.delete_path(spark, staging_dir)
+    storage.delete(spark, staging_dir)
     return spark.createDataFrame(list(counts.items()), COUNTS)

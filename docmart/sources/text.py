@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmart import storage
 from docmart.functions.text import normalize_newlines, require_valid_utf8
 
 
@@ -47,11 +48,8 @@ def open_text_source(
     ``json``, a connector ...). Raises ``ValueError`` when the source does
     not exist or lacks the id or text column.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(source)
-    if "://" not in source or source.startswith("file:"):
-        if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-            raise ValueError(f"text source not found: {source}")
+    if not storage.exists(spark, source):
+        raise ValueError(f"text source not found: {source}")
     if fmt == "files":
         return read_text_files(spark, source)
     return text_column(spark.read.format(fmt).options(**(options or {})).load(source), id_col, text_col)

@@ -56,8 +56,3 @@ def row_counts(spark: SparkSession, database: str, tables: list[str]) -> DataFra
     return out
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder this job created (Hadoop FileSystem API)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.sources.warehouse import delete_path
+from docmart import storage
 
 BUCKET = "bucket"
 # Hash buckets of a stored table, read from the session setting
@@ -46,12 +46,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     committing does not count, and a seeding write interrupted half-way is
     redone.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(hpath))
+    return any(not name.startswith((".", "_")) for name in storage.child_names(spark, path))
 
 
 def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str) -> None:
@@ -64,7 +59,7 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scrat
         .partitionBy(BUCKET)
         .parquet(table_path)
     )
-    delete_path(spark, scratch_path)
+    storage.delete(spark, scratch_path)
 
 
 def touched(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
