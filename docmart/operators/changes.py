@@ -25,6 +25,7 @@ def distinct_events(changes: DataFrame) -> DataFrame:
 
 
 def lateness_us(changes: DataFrame) -> Column:
+    """Microseconds between an event happening and arriving."""
     return F.unix_micros("received_at") - F.unix_micros("cluster_time")
 
 

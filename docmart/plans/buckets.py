@@ -19,6 +19,7 @@ def buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flat_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat table: one row per transaction with its five bucket fields."""
     return nested.flatten_records(buckets(spark, tables_dir))
 
 
@@ -55,22 +56,27 @@ def dim_table_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows: bucket id and the six transaction fields, unchanged."""
     return nested.fact(flat_transactions(spark, tables_dir))
 
 
 def first_three_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bucket with its first three transactions in stored order."""
     return nested.first_records(buckets(spark, tables_dir), 3)
 
 
 def first_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bucket with its first transaction and that element's field names."""
     return nested.first_record(buckets(spark, tables_dir))
 
 
 def collection_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per column of the collection: type, position, row and column counts."""
     return nested.shape(buckets(spark, tables_dir))
 
 
 def preview_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five buckets with the smallest ids, in id order."""
     return nested.preview(buckets(spark, tables_dir), ["_id"], 5)
 
 
@@ -133,40 +139,50 @@ def bucket_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buckets whose stated transaction count is missing or wrong."""
     return checks.transaction_count_check(buckets(spark, tables_dir))
 
 
 def bucket_date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions dated outside their bucket, undated, or in a bucket with bad bounds."""
     return checks.bucket_date_check(buckets(spark, tables_dir))
 
 
 def unparseable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose price or total text is not a plain decimal."""
     return checks.unparseable_prices(buckets(spark, tables_dir))
 
 
 def typed_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows with price and total also parsed into exact decimals."""
     return checks.typed_facts(nested.fact(flat_transactions(spark, tables_dir)))
 
 
 def daily_symbol_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades and buy and sell amounts per UTC day and symbol."""
     return trading.daily_symbol_volume(buckets(spark, tables_dir))
 
 
 def account_symbol_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units bought, sold and net per account and symbol."""
     return trading.account_symbol_positions(buckets(spark, tables_dir))
 
 
 def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buckets, transactions and first and last trade per account."""
     return trading.account_activity_summary(buckets(spark, tables_dir))
 
 
 def top_symbols_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's two most traded symbols, ties kept."""
     return trading.top_symbols_per_account(buckets(spark, tables_dir))
 
 
 def approx_accounts_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct accounts and exact trade count per symbol."""
     return trading.approx_accounts_per_symbol(buckets(spark, tables_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amount per symbol."""
     return trading.approx_amount_quantiles(buckets(spark, tables_dir))

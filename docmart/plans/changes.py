@@ -15,6 +15,7 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change events that arrived more than an hour after they happened."""
     return changes.late_events(_changes(spark, tables_dir))
 
 

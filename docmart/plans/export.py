@@ -16,6 +16,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_bucket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed documents from the export, one per id, from its first line."""
     return export.parse_export(_lines(spark, tables_dir))
 
 
@@ -27,6 +28,7 @@ def quarantine_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stringify_object_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain hex object id of every export line holding a document."""
     return export.object_ids(_lines(spark, tables_dir))
 
 

@@ -28,32 +28,40 @@ def top_products_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale line with its product rows and price x quantity."""
     return ranking.line_revenue(_sales(spark, tables_dir), _product(spark, tables_dir))
 
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales value per product class id and exact product name."""
     return ranking.product_sales(_sales(spark, tables_dir), _product(spark, tables_dir))
 
 
 def product_sales_with_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sales values with every matching class row's name."""
     return ranking.attach_class(product_sales(spark, tables_dir), _product_class(spark, tables_dir))
 
 
 def rank_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product name ranked within its class name by sales value."""
     return ranking.rank_products(product_sales_with_class(spark, tables_dir))
 
 
 def unmatched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines with a null or unknown product id, summarized per id."""
     return checks.unmatched_sales(_sales(spark, tables_dir), _product(spark, tables_dir))
 
 
 def dedupe_sale_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per sale id (resent lines are identical copies)."""
     return checks.dedupe_by_key(_sales(spark, tables_dir), "sale_id")
 
 
 def product_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids held by more than one product row."""
     return checks.product_key_conflicts(_product(spark, tables_dir))
 
 
 def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least one percent of all sale lines."""
     return trading.frequent_products(_sales(spark, tables_dir))

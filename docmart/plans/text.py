@@ -46,38 +46,47 @@ def read_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_lower(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text lowercased with full Unicode rules."""
     return _per_row(spark, tables_dir, tf.lower_text("text"), "lower_text")
 
 
 def text_tabs_to_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with every tab replaced by the marker."""
     return _per_row(spark, tables_dir, tf.tabs_to_marker("text"), "out_text")
 
 
 def text_space_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with space runs replaced by the five, three, two cascade."""
     return _per_row(spark, tables_dir, tf.space_runs_to_marker("text"), "out_text")
 
 
 def text_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text stripped of edge whitespace (the full whitespace set)."""
     return _per_row(spark, tables_dir, tf.strip_whitespace("text"), "stripped_text")
 
 
 def text_remove_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text without plain spaces."""
     return _per_row(spark, tables_dir, tf.remove_spaces("text"), "out_text")
 
 
 def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of each text in code points."""
     return _per_row(spark, tables_dir, tf.code_point_length("text"), "n_chars")
 
 
 def text_interleave_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text with the marker around every code point."""
     return _per_row(spark, tables_dir, tf.interleave_marker("text"), "out_text")
 
 
 def sanitize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text sanitized: lowercase, tabs to markers, space-run cascade."""
     return _per_row(spark, tables_dir, tf.sanitize("text"), "sanitized_text")
 
 
 def count_non_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code points of each text other than edge whitespace and plain spaces."""
     return _per_row(spark, tables_dir, tf.count_non_space("text"), "alphabet_count")
 
 

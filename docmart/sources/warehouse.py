@@ -12,10 +12,12 @@ from pyspark.sql import types as T
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database at ``location`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
 def qualified(database: str, table: str) -> str:
+    """Quoted ``database.table`` name."""
     return f"`{database}`.`{table}`"
 
 

@@ -12,11 +12,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 

@@ -72,6 +72,7 @@ HOURLY = T.StructType(
 
 
 def hourly_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly-counts stream over the events available now; read the stored counts."""
     home = job_home(spark, "hourly_change_counts", tables_dir)
     start_hourly_change_counts(spark, table_stream(spark, tables_dir, "bucket_changes"), home).awaitTermination()
     return tables.read_or_empty(spark, f"{home}/table", HOURLY).select(*HOURLY.fieldNames())
@@ -156,6 +157,7 @@ def current_collection(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def bucket_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the change upsert over the events available now; read the current collection."""
     home = job_home(spark, "bucket_change_upsert", tables_dir)
     start_bucket_change_upsert(
         spark,
@@ -220,10 +222,12 @@ def start_fact_incremental_merge(
 
 
 def current_facts(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored fact rows, without placeholders."""
     return spark.read.parquet(fact_path).where(~F.col("_placeholder")).select(*schemas.FACT_COLUMNS)
 
 
 def fact_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the fact merge over the events available now; read the current fact table."""
     home = job_home(spark, "fact_incremental_merge", tables_dir)
     start_fact_incremental_merge(
         spark,
@@ -300,6 +304,7 @@ def start_bucket_version_history(
 
 
 def bucket_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the version-history stream over the events available now; read the versions."""
     home = job_home(spark, "bucket_version_history", tables_dir)
     start_bucket_version_history(spark, table_stream(spark, tables_dir, "bucket_changes"), home).awaitTermination()
     path = f"{home}/events"

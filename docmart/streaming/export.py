@@ -46,6 +46,7 @@ def start_export_ingest(
 
 
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the export ingest over the lines available now; read the stored documents."""
     home = job_home(spark, "export_ingest", tables_dir)
     start_export_ingest(spark, table_stream(spark, tables_dir, "bucket_export"), home).awaitTermination()
     return tables.read_or_empty(spark, f"{home}/documents", DOCUMENT).select(*DOCUMENT.fieldNames())

@@ -28,6 +28,7 @@ DEFAULT_BUCKETS = 64
 
 
 def bucket_count() -> int:
+    """Bucket count of stored stream tables for the active session."""
     spark = SparkSession.getActiveSession()
     value = spark.conf.get(BUCKETS_CONF, None) if spark is not None else None
     return int(value) if value else DEFAULT_BUCKETS

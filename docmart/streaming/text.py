@@ -30,6 +30,7 @@ def start_sanitize_stream(
 
 
 def stream_sanitize_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming sanitizer over the files available now; read its results."""
     home = job_home(spark, "sanitize_text_files", tables_dir)
     start_sanitize_stream(spark, table_stream(spark, tables_dir, "text_sources"), home).awaitTermination()
     return spark.read.parquet(f"{home}/results")
