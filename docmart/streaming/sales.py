@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from docmart import session
+from docmart import session, storage
 from docmart.operators import ranking
 from docmart.operators.trading import utc_day
 from docmart.streaming import tables
 from docmart.streaming.source import job_home, table_stream
 
 
+TOP_PRODUCTS = T.StructType(
+    [
+        T.StructField("product_class_name", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("sales_value", ranking.VALUE),
+    ]
+)
+
+
 def start_top_products(
     spark: SparkSession,
     sales_stream: DataFrame,
@@ -26,15 +37,22 @@ def start_top_products(
 
     The stream keeps one running unit sum per product id in the state store
     (bounded by the number of products, not lines). After each batch the
-    ranking over the static product tables is recomputed and the stored
-    result rewritten.
+    ranking over the static product tables is recomputed and written as a
+    new version of the result (``result/batch=<id>``); readers take the
+    newest committed version, so they never see a half-written one. Older
+    versions written by this run are then removed.
     """
     units = ranking.units_by_product(sales_stream)
-    result_path = f"{home}/result"
+    written: list[str] = []
 
     def rewrite(batch: DataFrame, batch_id: int) -> None:
-        top = ranking.top_products_from_units(batch, product, product_class, k)
-        top.write.mode("overwrite").parquet(result_path)
+        path = f"{home}/result/batch={batch_id}"
+        ranking.top_products_from_units(batch, product, product_class, k).write.mode("overwrite").parquet(path)
+        for old in [p for p in written if p != path]:
+            storage.delete(spark, old)
+            written.remove(old)
+        if path not in written:
+            written.append(path)
 
     writer = (
         units.writeStream.outputMode("complete")
@@ -56,9 +74,20 @@ def stream_top_products_by_class(spark: SparkSession, tables_dir: str) -> DataFr
         home,
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{home}/result").orderBy(
-        F.asc_nulls_first("product_class_name"), F.desc_nulls_last("sales_value")
+    return latest_result(spark, home).orderBy(F.asc_nulls_first("product_class_name"), F.desc_nulls_last("sales_value"))
+
+
+def latest_result(spark: SparkSession, home: str) -> DataFrame:
+    """The newest committed result version of a top-products stream."""
+    versions = sorted(
+        (int(n.split("=", 1)[1]) for n in storage.child_names(spark, f"{home}/result") if n.startswith("batch=")),
+        reverse=True,
     )
+    for v in versions:
+        path = f"{home}/result/batch={v}"
+        if storage.exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+    return spark.createDataFrame([], TOP_PRODUCTS)
 
 
 def start_daily_product_units(

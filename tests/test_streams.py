@@ -63,7 +63,7 @@ def test_top_products_stream_resumes_without_double_counting(spark, tmp_dir):
         # a fresh query each time: a stop and a restart from the checkpoint
         ss.start_top_products(spark, table_stream(spark, tmp_dir, "sale_transaction"), product, klass, home).awaitTermination()
     ss.start_top_products(spark, table_stream(spark, tmp_dir, "sale_transaction"), product, klass, home).awaitTermination()
-    got = spark.read.parquet(f"{home}/result").collect()
+    got = ss.latest_result(spark, home).collect()
     expected = duck(src).execute(SQL["top_products_by_class"]).fetchall()
     assert_same_rows(got, expected, "resumed top products")
 
