@@ -113,10 +113,10 @@ def event_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap(spark: SparkSession, table_path: str, docs: DataFrame, scratch: str) -> None:
+def bootstrap(spark: SparkSession, table_path: str, docs: DataFrame) -> None:
     """Seed the stored collection from the documents, once."""
     if not tables.table_exists(spark, table_path):
-        tables.replace_buckets(spark, collection_rows(docs), table_path, scratch)
+        tables.write_buckets(collection_rows(docs), table_path)
 
 
 def merge_events(spark: SparkSession, events: DataFrame, table_path: str, scratch: str) -> DataFrame:
@@ -139,7 +139,7 @@ def start_bucket_change_upsert(
 ) -> StreamingQuery:
     """Keep the collection current by merging the change stream into it by ``_id``."""
     table_path = f"{home}/collection"
-    bootstrap(spark, table_path, docs, f"{home}/scratch/bootstrap")
+    bootstrap(spark, table_path, docs)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = merge_events(spark, batch, table_path, f"{home}/scratch/{batch_id}")
@@ -203,10 +203,8 @@ def start_fact_incremental_merge(
     fact_path = f"{home}/facts"
     collection_path = f"{home}/collection"
     if not tables.table_exists(spark, fact_path):
-        bootstrap(spark, collection_path, docs, f"{home}/scratch/bootstrap")
-        tables.replace_buckets(
-            spark, fact_rows(spark.read.parquet(collection_path)), fact_path, f"{home}/scratch/bootstrap-facts"
-        )
+        bootstrap(spark, collection_path, docs)
+        tables.write_buckets(fact_rows(spark.read.parquet(collection_path)), fact_path)
 
     def rewrite_facts(rows: DataFrame, batch_id: int) -> None:
         changed = rows.select("_id", tables.BUCKET).distinct()
@@ -294,9 +292,9 @@ def start_bucket_version_history(
             others = stored.join(keys, ["document_key", tables.BUCKET], "left_anti")
             events = same_keys.unionByName(new).dropDuplicates(["change_id"])
             rows = _with_valid_to(events).unionByName(others)
+            tables.replace_buckets(spark, rows, table_path, f"{home}/scratch/{batch_id}")
         else:
-            rows = _with_valid_to(new)
-        tables.replace_buckets(spark, rows, table_path, f"{home}/scratch/{batch_id}")
+            tables.write_buckets(_with_valid_to(new), table_path)
         new.unpersist()
 
     writer = change_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")

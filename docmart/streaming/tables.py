@@ -50,16 +50,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not name.startswith((".", "_")) for name in storage.child_names(spark, path))
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str) -> None:
-    """Replace the buckets present in ``rows`` with ``rows``; other buckets stay."""
-    rows.write.mode("overwrite").parquet(scratch_path)
+def write_buckets(rows: DataFrame, table_path: str) -> None:
+    """Write ``rows`` into the buckets they hold, replacing those buckets only.
+
+    Rows are first gathered by bucket, so each bucket is written by one task
+    as one file rather than one small file per task.
+    """
     (
-        spark.read.parquet(scratch_path)
+        rows.repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(table_path)
     )
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str) -> None:
+    """Replace the buckets present in ``rows`` with ``rows``; other buckets stay.
+
+    ``rows`` may be computed from the table itself, so they are written to a
+    scratch folder first and the buckets replaced from there.
+    """
+    rows.write.mode("overwrite").parquet(scratch_path)
+    write_buckets(spark.read.parquet(scratch_path), table_path)
     storage.delete(spark, scratch_path)
 
 
@@ -94,13 +107,16 @@ def upsert_latest(
     if table_exists(spark, table_path):
         combined = touched(spark, table_path, batch).unionByName(batch)
     else:
-        combined = batch
+        combined = None
     cols = [c for c in batch.columns if c not in keys]
     pick = F.max_by if keep == "max" else F.min_by
-    resolved = combined.groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_row")).select(
+    resolved = (combined if combined is not None else batch).groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_row")).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in cols]
     )
-    replace_buckets(spark, resolved, table_path, scratch_path)
+    if combined is None:
+        write_buckets(resolved, table_path)
+    else:
+        replace_buckets(spark, resolved, table_path, scratch_path)
 
 
 def upsert_replace(
@@ -111,10 +127,9 @@ def upsert_replace(
     if table_exists(spark, table_path):
         current = touched(spark, table_path, batch)
         kept = null_safe_key_join(current, batch, keys, "left_anti")
-        combined = kept.unionByName(batch)
+        replace_buckets(spark, kept.unionByName(batch), table_path, scratch_path)
     else:
-        combined = batch
-    replace_buckets(spark, combined, table_path, scratch_path)
+        write_buckets(batch, table_path)
     batch.unpersist()
 
 
