@@ -122,7 +122,9 @@ def bootstrap(spark: SparkSession, table_path: str, docs: DataFrame) -> None:
 def merge_events(spark: SparkSession, events: DataFrame, table_path: str, scratch: str) -> DataFrame:
     """Merge a batch of change events into the stored collection.
 
-    Returns the keys whose stored row the batch changed.
+    Returns the batch's candidate rows (one per key with an effective event,
+    persisted; the caller unpersists). A candidate older than the stored row
+    leaves that row as it was.
     """
     rows = event_rows(events).persist()
     tables.upsert_latest(spark, rows, table_path, ["_id"], _event_order(), scratch)
@@ -170,9 +172,6 @@ def bucket_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fact merge
 
-FACT_STORED = schemas.FACT_COLUMNS + ["_placeholder", tables.BUCKET]
-
-
 def fact_rows(collection_rows_df: DataFrame) -> DataFrame:
     """Stored fact rows of collection rows: one per element of live documents,
     and one placeholder per document without elements (kept so its bucket can
