@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def align_flat_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_lake_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the flat table to the lake, replacing the old copy, and read it back."""
-    path = session.work_path(spark, "lake", "transactions_flat")
+    path = session.job_path(spark, "flat_lake_roundtrip", tables_dir, "lake")
     documents.write_lake(flat_transactions(spark, tables_dir), path)
     return documents.read_lake(spark, path)
 
@@ -85,7 +87,7 @@ def stage_dim_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = flat_transactions(spark, tables_dir)
     staged = documents.stage_tables(
         {"table_DIM": nested.dimension(flat), "table_FACT": nested.fact(flat)},
-        session.new_run_path(spark, "staging"),
+        session.new_run_path(spark, "jobs", "stage_dim_fact", session.input_tag(tables_dir), "staging"),
     )
     parts = [
         spark.read.parquet(path).agg(
@@ -98,8 +100,8 @@ def stage_dim_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truncate_load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace transactions_FACT with staged fact rows; return the table as loaded."""
-    wh = Warehouse.for_session(spark, "fact_load")
-    staging = session.new_run_path(spark, "staging")
+    wh = Warehouse.for_job(spark, "fact_load", tables_dir)
+    staging = f"{wh.staging_root}/run-{uuid.uuid4().hex}"
     staged = documents.stage_tables({"table_FACT": nested.fact(flat_transactions(spark, tables_dir))}, staging)
     warehouse.ensure_database(spark, wh.database, wh.database_path)
     warehouse.truncate_load(
@@ -111,7 +113,7 @@ def truncate_load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def declared_schema_load_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load transactions_DIM under its declared schema (account id as text)."""
-    wh = Warehouse.for_session(spark, "declared_load")
+    wh = Warehouse.for_job(spark, "declared_load", tables_dir)
     warehouse.ensure_database(spark, wh.database, wh.database_path)
     warehouse.load_declared(
         spark,
@@ -126,8 +128,8 @@ def declared_schema_load_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load both tables, then count each one as stored."""
-    wh = Warehouse.for_session(spark, "audit_load")
-    staging = session.new_run_path(spark, "staging")
+    wh = Warehouse.for_job(spark, "audit_load", tables_dir)
+    staging = f"{wh.staging_root}/run-{uuid.uuid4().hex}"
     load_dim_fact(spark, flat_transactions(spark, tables_dir), wh, staging)
     storage.delete(spark, staging)
     return warehouse.row_counts(spark, wh.database, [schemas.DIM_TABLE, schemas.FACT_TABLE])
@@ -135,7 +137,7 @@ def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bucket_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full-refresh ETL of the bucket collection; loaded row counts."""
-    return run_etl(spark, buckets(spark, tables_dir), Warehouse.for_session(spark, "bucket_etl"))
+    return run_etl(spark, buckets(spark, tables_dir), Warehouse.for_job(spark, "bucket_etl", tables_dir))
 
 
 def transaction_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,8 +44,9 @@ class Warehouse:
         return cls(f"{root}/lake/flat", f"{root}/staging", database, f"{root}/warehouse/{database}.db")
 
     @classmethod
-    def for_session(cls, spark: SparkSession, name: str) -> Warehouse:
-        return cls.under(session.work_path(spark, name), name)
+    def for_job(cls, spark: SparkSession, job: str, tables_dir: str) -> Warehouse:
+        """The warehouse of one job over one input folder (its own database)."""
+        return cls.under(session.job_path(spark, job, tables_dir), f"{job}_{session.input_tag(tables_dir)}")
 
     def table_path(self, table: str) -> str:
         return f"{self.database_path}/{table.lower()}"

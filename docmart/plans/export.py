@@ -22,7 +22,7 @@ def parse_bucket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broken lines, written to their own quarantine table and read back."""
-    path = session.work_path(spark, "export", "quarantine")
+    path = session.job_path(spark, "quarantine_export_lines", tables_dir, "quarantine")
     export.quarantine(_lines(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -35,10 +35,10 @@ def stringify_object_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the export, quarantine broken lines, then run the full-refresh ETL
     on the parsed documents; return the fact table as loaded."""
-    wh = Warehouse.for_session(spark, "export_etl")
+    wh = Warehouse.for_job(spark, "export_etl", tables_dir)
     lines = export.parse_lines(_lines(spark, tables_dir))
     lines.where("not is_document").select("line_id", "file_name", "line").write.mode("overwrite").parquet(
-        f"{session.work_path(spark, 'export_etl')}/quarantine"
+        session.job_path(spark, "export_etl", tables_dir, "quarantine")
     )
     run_etl(spark, export.first_per_id(export.typed_documents(lines)), wh)
     return spark.table(warehouse.qualified(wh.database, schemas.FACT_TABLE))

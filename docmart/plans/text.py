@@ -137,7 +137,7 @@ def sanitize_files(spark: SparkSession, path: str, output_path: str | None = Non
 
 def write_sanitized_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each .txt file's sanitized text, replacing earlier output; read it back."""
-    path = session.work_path(spark, "text_out", "sanitized")
+    path = session.job_path(spark, "write_sanitized_text", tables_dir, "sanitized")
     sanitized = ts.txt_files(_sources(spark, tables_dir)).select(
         "source_id", tf.sanitize("text").alias("sanitized_text")
     )

@@ -7,6 +7,7 @@ which must be shared storage reachable from every executor.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "docmart", *parts])
 
 
+def input_tag(tables_dir: str) -> str:
+    """Short stable tag of an input folder, so jobs over different inputs never
+    share a work folder or a warehouse database."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
+    """Work folder of one job over one input folder."""
+    return work_path(spark, "jobs", job, input_tag(tables_dir), *parts)
+
+
 def new_run_path(spark: SparkSession, *parts: str) -> str:
     """A location no earlier run has used, for per-run staging."""
     return work_path(spark, *parts, f"run-{uuid.uuid4().hex}")

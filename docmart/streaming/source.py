@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,5 +41,4 @@ def job_home(spark: SparkSession, job: str, tables_dir: str) -> str:
 
     Keyed by the input folder so two inputs never share a checkpoint.
     """
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return session.work_path(spark, "streams", STATE_LAYOUT, job, tag)
+    return session.work_path(spark, "streams", STATE_LAYOUT, job, session.input_tag(tables_dir))
