@@ -90,6 +90,16 @@ def latest_result(spark: SparkSession, home: str) -> DataFrame:
     return spark.createDataFrame([], TOP_PRODUCTS)
 
 
+DAILY_UNITS = T.StructType(
+    [
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("units", T.LongType()),
+    ]
+)
+
+
 def start_daily_product_units(
     spark: SparkSession, sales_stream: DataFrame, home: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -121,4 +131,4 @@ def daily_product_units_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Run the daily units stream over the sale lines available now; read the stored table."""
     home = job_home(spark, "daily_product_units", tables_dir)
     start_daily_product_units(spark, table_stream(spark, tables_dir, "sale_transaction"), home).awaitTermination()
-    return spark.read.parquet(f"{home}/table").select("sale_date", "product_id", "lines", "units")
+    return tables.read_or_empty(spark, f"{home}/table", DAILY_UNITS).select(*DAILY_UNITS.fieldNames())

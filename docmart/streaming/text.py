@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docmart.plans.text import sanitize_documents
 from docmart.sources.text import txt_files
+from docmart.streaming import tables
 from docmart.streaming.source import job_home, table_stream
 
+SANITIZED = T.StructType(
+    [
+        T.StructField("source_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("sanitized_text", T.StringType()),
+        T.StructField("alphabet_count", T.LongType()),
+    ]
+)
+
 
 def start_sanitize_stream(
     spark: SparkSession, file_stream: DataFrame, home: str, available_now: bool = True
@@ -33,4 +44,4 @@ def stream_sanitize_text_files(spark: SparkSession, tables_dir: str) -> DataFram
     """Run the streaming sanitizer over the files available now; read its results."""
     home = job_home(spark, "sanitize_text_files", tables_dir)
     start_sanitize_stream(spark, table_stream(spark, tables_dir, "text_sources"), home).awaitTermination()
-    return spark.read.parquet(f"{home}/results")
+    return tables.read_or_empty(spark, f"{home}/results", SANITIZED)

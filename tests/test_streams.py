@@ -205,3 +205,18 @@ def test_next_time_crosses_slots(spark):
     df = spark.createDataFrame(rows, "key string, id long, ts timestamp")
     got = {r.id: r.next_time for r in next_time_within_key(df, "key", "ts", "id").collect()}
     assert got == {1: t, 2: t + d(hours=1), 3: t + d(days=3), 4: None, 5: None}
+
+
+def test_streams_over_empty_tables(spark, tmp_dir):
+    src = data_dir("odd")
+    for t in ("sale_transaction", "text_sources", "bucket_changes", "bucket_export"):
+        empty = pq.read_table(f"{src}/{t}.parquet").slice(0, 0)
+        pq.write_table(empty, f"{tmp_dir}/{t}.parquet")
+    copy_static(src, tmp_dir, "product", "product_class", "txn_buckets")
+    assert ss.daily_product_units_stream(spark, tmp_dir).count() == 0
+    assert ss.stream_top_products_by_class(spark, tmp_dir).count() == 0
+    assert ts.stream_sanitize_text_files(spark, tmp_dir).count() == 0
+    assert es.stream_export_ingest(spark, tmp_dir).count() == 0
+    assert cs.hourly_change_counts(spark, tmp_dir).count() == 0
+    assert cs.bucket_version_history(spark, tmp_dir).count() == 0
+    assert cs.bucket_change_upsert(spark, tmp_dir).count() == pq.read_metadata(f"{src}/txn_buckets.parquet").num_rows
