@@ -90,6 +90,25 @@ def _event_order() -> Column:
     )
 
 
+# Stored collection: the documents, the event that set each (null for rows
+# not set by any event yet), a delete mark, and the hash bucket.
+COLLECTION_STORED = T.StructType(
+    schemas.BUCKET.fields
+    + [
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("deleted", T.BooleanType()),
+        T.StructField(tables.BUCKET, T.IntegerType()),
+    ]
+)
+
+# Stored facts: fact rows plus one placeholder per document without elements.
+FACTS_STORED = T.StructType(
+    schemas.FACT_DECLARED.fields
+    + [T.StructField("_placeholder", T.BooleanType()), T.StructField(tables.BUCKET, T.IntegerType())]
+)
+
+
 def collection_rows(docs: DataFrame) -> DataFrame:
     """Stored collection rows for documents not set by any event yet."""
     return docs.select(
@@ -155,7 +174,7 @@ def start_bucket_change_upsert(
 
 def current_collection(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored collection without deleted documents."""
-    return spark.read.parquet(table_path).where(~F.col("deleted")).select(*_DOC_COLS)
+    return tables.read_or_empty(spark, table_path, COLLECTION_STORED).where(~F.col("deleted")).select(*_DOC_COLS)
 
 
 def bucket_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,13 +222,15 @@ def start_fact_incremental_merge(
     collection_path = f"{home}/collection"
     if not tables.table_exists(spark, fact_path):
         bootstrap(spark, collection_path, docs)
-        tables.write_buckets(fact_rows(spark.read.parquet(collection_path)), fact_path)
+        tables.write_buckets(fact_rows(tables.read_or_empty(spark, collection_path, COLLECTION_STORED)), fact_path)
 
     def rewrite_facts(rows: DataFrame, batch_id: int) -> None:
         changed = rows.select("_id", tables.BUCKET).distinct()
-        current = spark.read.parquet(collection_path).join(changed, ["_id", tables.BUCKET], "left_semi")
+        current = tables.read_or_empty(spark, collection_path, COLLECTION_STORED).join(
+            changed, ["_id", tables.BUCKET], "left_semi"
+        )
         new_facts = fact_rows(current)
-        stored = tables.touched(spark, fact_path, changed)
+        stored = tables.touched(spark, fact_path, changed, FACTS_STORED)
         kept = stored.join(changed, ["_id", tables.BUCKET], "left_anti")
         tables.replace_buckets(
             spark, kept.unionByName(new_facts), fact_path, f"{home}/scratch/{batch_id}-facts"
@@ -220,7 +241,9 @@ def start_fact_incremental_merge(
 
 def current_facts(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored fact rows, without placeholders."""
-    return spark.read.parquet(fact_path).where(~F.col("_placeholder")).select(*schemas.FACT_COLUMNS)
+    return tables.read_or_empty(spark, fact_path, FACTS_STORED).where(~F.col("_placeholder")).select(
+        *schemas.FACT_COLUMNS
+    )
 
 
 def fact_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,9 +76,12 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scrat
     storage.delete(spark, scratch_path)
 
 
-def touched(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Rows of the stored table in the buckets that ``batch`` touches."""
-    stored = spark.read.parquet(table_path)
+def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema=None) -> DataFrame:
+    """Rows of the stored table in the buckets that ``batch`` touches.
+
+    With ``schema``, a table nothing was written to yet reads as empty.
+    """
+    stored = read_or_empty(spark, table_path, schema) if schema is not None else spark.read.parquet(table_path)
     return stored.join(batch.select(BUCKET).distinct(), BUCKET, "left_semi")
 
 
