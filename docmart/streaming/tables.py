@@ -1,8 +1,8 @@
 """Keyed Parquet tables merged batch by batch.
 
 A table is partitioned by ``bucket`` = hash of its key modulo a fixed count.
-A merge reads only the buckets that the batch touches (dynamic partition
-pruning on the bucket column), resolves every key, writes the result to a
+A merge reads only the buckets that the batch touches (a partition filter
+on the bucket column), resolves every key, writes the result to a
 scratch folder first (the table cannot be read and overwritten in one job),
 then replaces those buckets with dynamic partition overwrite. Buckets the
 batch does not touch are never read or written.
@@ -79,10 +79,15 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scrat
 def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema=None) -> DataFrame:
     """Rows of the stored table in the buckets that ``batch`` touches.
 
+    The touched bucket numbers are collected (at most the bucket count, a
+    fixed bound) and applied as a partition filter, so the scan lists and
+    reads only those buckets. (Dynamic partition pruning would need a
+    selective filter on the batch side, which a micro-batch does not have.)
     With ``schema``, a table nothing was written to yet reads as empty.
     """
+    buckets = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
     stored = read_or_empty(spark, table_path, schema) if schema is not None else spark.read.parquet(table_path)
-    return stored.join(batch.select(BUCKET).distinct(), BUCKET, "left_semi")
+    return stored.where(F.col(BUCKET).isin(buckets))
 
 
 def null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
