@@ -30,21 +30,28 @@ def lateness_us(changes: DataFrame) -> Column:
 
 
 def late_events(changes: DataFrame, allowed_delay_us: int = HOUR_US) -> DataFrame:
-    """Events that arrived more than ``allowed_delay_us`` after they happened."""
+    """Events that arrived more than ``allowed_delay_us`` after they happened.
+
+    Copies of an event are identical rows, so ``distinct`` keeps one.
+    """
     return (
         changes.select(
             "change_id", "document_key", "operation_type", "cluster_time", "received_at",
             lateness_us(changes).alias("lateness_us"),
         )
         .where(F.col("lateness_us") > allowed_delay_us)
-        .dropDuplicates(["change_id"])
+        .distinct()
     )
 
 
 def hourly_change_counts(changes: DataFrame) -> DataFrame:
-    """Distinct events per UTC clock hour of ``cluster_time`` and operation type."""
+    """Distinct events per UTC clock hour of ``cluster_time`` and operation type.
+
+    Copies are identical rows, so the columns are narrowed and then made
+    distinct, a hash aggregate over three small columns.
+    """
     return (
-        distinct_events(changes)
+        changes.select("change_id", "cluster_time", "operation_type").distinct()
         .groupBy(F.window("cluster_time", "1 hour").alias("w"), "operation_type")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operation_type", "events")
@@ -134,10 +141,16 @@ def version_history(changes: DataFrame) -> DataFrame:
     same key ends them. Updates without a document are ignored.
     """
     op, doc = F.col("operation_type"), F.col("full_document")
-    eff = distinct_events(changes).where(is_effective(op, doc)).select(
-        "document_key", "change_id", "cluster_time", "operation_type",
-        F.col("full_document.account_id").alias("account_id"),
-        F.col("full_document.transaction_count").alias("transaction_count"),
+    # Copies are identical rows: narrow to the needed fields, then make them
+    # distinct (a hash aggregate), so whole documents are never shuffled.
+    eff = (
+        changes.where(is_effective(op, doc))
+        .select(
+            "document_key", "change_id", "cluster_time", "operation_type",
+            F.col("full_document.account_id").alias("account_id"),
+            F.col("full_document.transaction_count").alias("transaction_count"),
+        )
+        .distinct()
     )
     with_next = next_time_within_key(eff, "document_key", "cluster_time", "change_id", out="valid_to")
     return with_next.where(F.col("operation_type") != "delete").select(

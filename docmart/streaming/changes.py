@@ -36,7 +36,8 @@ def start_hourly_change_counts(
 ) -> StreamingQuery:
     """Distinct events per UTC hour of cluster_time and operation, late events included.
 
-    Copies of an event are dropped in the state store by ``change_id``. No
+    Copies of an event are dropped in the state store by ``change_id``; only
+    the three fields the counts need are kept there, never whole documents. No
     watermark is set: arrival order is not guaranteed, and a watermark would
     drop events that arrive out of order. The dedup state therefore grows
     with the number of events; use the RocksDB state store provider at scale.
@@ -44,7 +45,8 @@ def start_hourly_change_counts(
     Changed hours are merged into the stored table.
     """
     counts = (
-        change_stream.dropDuplicates(["change_id"])
+        change_stream.select("change_id", "cluster_time", "operation_type")
+        .dropDuplicates(["change_id"])
         .groupBy(F.window("cluster_time", "1 hour").alias("w"), "operation_type")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operation_type", "events")
