@@ -10,13 +10,3 @@ def trade_side(code: Column) -> Column:
     """'buy' or 'sell' after trimming U+0020 at both ends and lowercasing, else null."""
     norm = F.lower(F.btrim(code, F.lit(" ")))
     return F.when(norm.isin("buy", "sell"), norm)
-
-
-def signed_units(code: Column, amount: Column) -> Column:
-    """Amount for buys, minus amount for sells, 0 for other codes or null amounts."""
-    side = trade_side(code)
-    return (
-        F.when((side == "buy") & amount.isNotNull(), amount)
-        .when((side == "sell") & amount.isNotNull(), -amount)
-        .otherwise(F.lit(0).cast("bigint"))
-    )

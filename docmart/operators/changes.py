@@ -19,10 +19,6 @@ HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
 
 
-def distinct_events(changes: DataFrame) -> DataFrame:
-    """One row per change id."""
-    return changes.dropDuplicates(["change_id"])
-
 
 def lateness_us(changes: DataFrame) -> Column:
     """Microseconds between an event happening and arriving."""

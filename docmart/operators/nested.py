@@ -169,10 +169,6 @@ def distinct_dimension(
     return out if unique_ids else out.dropDuplicates()
 
 
-def array_size(c: Column) -> Column:
-    """Number of elements, 0 for a null array."""
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast(T.LongType())
-
 
 def record_count(record_path: str = schemas.RECORD_PATH, probe: str = "amount") -> Column:
     """Elements of an array of records, null for a null array.
