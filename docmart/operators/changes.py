@@ -19,8 +19,7 @@ HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
 
 
-
-def lateness_us(changes: DataFrame) -> Column:
+def lateness_us() -> Column:
     """Microseconds between an event happening and arriving."""
     return F.unix_micros("received_at") - F.unix_micros("cluster_time")
 
@@ -33,7 +32,7 @@ def late_events(changes: DataFrame, allowed_delay_us: int = HOUR_US) -> DataFram
     return (
         changes.select(
             "change_id", "document_key", "operation_type", "cluster_time", "received_at",
-            lateness_us(changes).alias("lateness_us"),
+            lateness_us().alias("lateness_us"),
         )
         .where(F.col("lateness_us") > allowed_delay_us)
         .distinct()
