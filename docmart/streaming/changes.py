@@ -8,7 +8,7 @@ event changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -275,10 +275,40 @@ VERSION = T.StructType(
 )
 
 
-def _with_valid_to(events: DataFrame) -> DataFrame:
-    return changes.next_time_within_key(events, "document_key", "valid_from", "change_id", out="valid_to").withColumn(
-        "is_current", F.col("valid_to").isNull()
-    )
+# Stored events are partitioned by key bucket and a 30-day period of their
+# start time, so a batch rewrites only the periods it changes.
+PERIOD_US = 30 * changes.DAY_US
+PERIOD = "period"
+
+EVENTS_STORED = T.StructType(
+    [
+        T.StructField("document_key", T.StringType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("is_delete", T.BooleanType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("transaction_count", T.LongType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("is_current", T.BooleanType()),
+        T.StructField(tables.BUCKET, T.IntegerType()),
+        T.StructField(PERIOD, T.IntegerType()),
+    ]
+)
+
+# Index of the stored events: one row per document and non-empty period with
+# the period's first start time, partitioned by bucket.
+PERIODS_STORED = T.StructType(
+    [
+        T.StructField("document_key", T.StringType()),
+        T.StructField(PERIOD, T.IntegerType()),
+        T.StructField("first_time", T.TimestampType()),
+        T.StructField(tables.BUCKET, T.IntegerType()),
+    ]
+)
+
+
+def _period(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(PERIOD_US)).cast(T.IntegerType())
 
 
 def start_bucket_version_history(
@@ -287,11 +317,18 @@ def start_bucket_version_history(
     """Keep a history of document versions with validity intervals.
 
     The stored table holds every effective event (versions and deletes) with
-    the time the next one starts. A batch reloads the keys it touches, adds
-    its events (copies of an event collapse by ``change_id``) and recomputes
-    their intervals, which closes the previously open version.
+    the start of the next one, partitioned by (key bucket, 30-day period),
+    plus a small index of each document's non-empty periods and their first
+    start time. A new event can only change the intervals of its own period
+    and of the document's previous non-empty period, so a batch rereads and
+    rewrites just those partitions: a document with a long history costs a
+    few periods per batch, not its whole history. Interval ends that cross a
+    period boundary come from the index. Replayed events collapse by
+    ``change_id``.
     """
-    table_path = f"{home}/events"
+    events_path = f"{home}/events"
+    index_path = f"{home}/periods"
+    doc_bucket_period = ["document_key", tables.BUCKET, PERIOD]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         op, doc = F.col("operation_type"), F.col("full_document")
@@ -304,32 +341,80 @@ def start_bucket_version_history(
                 (op == "delete").alias("is_delete"),
                 doc["account_id"].alias("account_id"),
                 doc["transaction_count"].alias("transaction_count"),
-                tables.bucket_of("document_key").alias(tables.BUCKET),
             )
-            .dropDuplicates(["change_id"])
+            .distinct()
+            .withColumn(tables.BUCKET, tables.bucket_of("document_key"))
+            .withColumn(PERIOD, _period(F.col("valid_from")))
             .persist()
         )
         keys = new.select("document_key", tables.BUCKET).distinct()
-        if tables.table_exists(spark, table_path):
-            stored = tables.touched(spark, table_path, keys)
-            same_keys = stored.join(keys, ["document_key", tables.BUCKET], "left_semi").drop("valid_to", "is_current")
-            others = stored.join(keys, ["document_key", tables.BUCKET], "left_anti")
-            events = same_keys.unionByName(new).dropDuplicates(["change_id"])
-            rows = _with_valid_to(events).unionByName(others)
-            tables.replace_buckets(spark, rows, table_path, f"{home}/scratch/{batch_id}")
+        index_all = tables.touched(spark, index_path, keys, PERIODS_STORED).persist()
+        index_old = index_all.join(keys, ["document_key", tables.BUCKET], "left_semi")
+        index_new = new.groupBy(*doc_bucket_period).agg(F.min("valid_from").alias("first_time"))
+        index = (
+            index_old.unionByName(index_new)
+            .groupBy(*doc_bucket_period)
+            .agg(F.min("first_time").alias("first_time"))
+        )
+        by_period = Window.partitionBy("document_key").orderBy(PERIOD)
+        index_links = index.select(
+            *doc_bucket_period,
+            "first_time",
+            F.lead("first_time").over(by_period).alias("_next_first"),
+            F.lag(PERIOD).over(by_period).alias("_prev_period"),
+        ).persist()
+        new_periods = index_new.select(*doc_bucket_period)
+        previous = (
+            index_links.join(new_periods, doc_bucket_period, "left_semi")
+            .where(F.col("_prev_period").isNotNull())
+            .select("document_key", tables.BUCKET, F.col("_prev_period").alias(PERIOD))
+        )
+        affected = new_periods.unionByName(previous).distinct().persist()
+
+        stored = tables.partition_rows(spark, events_path, affected, [tables.BUCKET, PERIOD], EVENTS_STORED)
+        redo = stored.join(affected, doc_bucket_period, "left_semi").drop("valid_to", "is_current")
+        keep = stored.join(affected, doc_bucket_period, "left_anti")
+        events = redo.unionByName(new).dropDuplicates(["change_id"])
+        within = Window.partitionBy("document_key", PERIOD).orderBy("valid_from", "change_id")
+        recomputed = (
+            events.withColumn("_next_in", F.lead("valid_from").over(within))
+            .join(index_links.select("document_key", PERIOD, "_next_first"), ["document_key", PERIOD], "left")
+            .withColumn("valid_to", F.coalesce("_next_in", "_next_first"))
+            .withColumn("is_current", F.col("valid_to").isNull())
+            .drop("_next_in", "_next_first")
+        )
+        rows = recomputed.unionByName(keep)
+        parts = [tables.BUCKET, PERIOD]
+        if tables.table_exists(spark, events_path):
+            tables.replace_buckets(spark, rows, events_path, f"{home}/scratch/{batch_id}-events", parts)
+        else:
+            tables.write_buckets(rows, events_path, parts)
+
+        index_rows = index_all.join(keys, ["document_key", tables.BUCKET], "left_anti").unionByName(
+            index_links.select(*PERIODS_STORED.fieldNames())
+        )
+        if tables.table_exists(spark, index_path):
+            tables.replace_buckets(spark, index_rows, index_path, f"{home}/scratch/{batch_id}-periods")
         else:
-            tables.write_buckets(_with_valid_to(new), table_path)
-        new.unpersist()
+            tables.write_buckets(index_rows, index_path)
+        for df in (new, index_all, index_links, affected):
+            df.unpersist()
 
     writer = change_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
     return _trigger(writer, available_now).start()
 
 
+def stored_versions(spark: SparkSession, home: str) -> DataFrame:
+    """The stored versions (deletes left out)."""
+    return (
+        tables.read_or_empty(spark, f"{home}/events", EVENTS_STORED)
+        .where(~F.col("is_delete"))
+        .select(*VERSION.fieldNames())
+    )
+
+
 def bucket_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the version-history stream over the events available now; read the versions."""
     home = job_home(spark, "bucket_version_history", tables_dir)
     start_bucket_version_history(spark, table_stream(spark, tables_dir, "bucket_changes"), home).awaitTermination()
-    path = f"{home}/events"
-    if not tables.table_exists(spark, path):
-        return spark.createDataFrame([], VERSION)
-    return spark.read.parquet(path).where(~F.col("is_delete")).select(*VERSION.fieldNames())
+    return stored_versions(spark, home)

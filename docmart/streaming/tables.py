@@ -50,29 +50,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not name.startswith((".", "_")) for name in storage.child_names(spark, path))
 
 
-def write_buckets(rows: DataFrame, table_path: str) -> None:
-    """Write ``rows`` into the buckets they hold, replacing those buckets only.
+def write_buckets(rows: DataFrame, table_path: str, parts: Sequence[str] = (BUCKET,)) -> None:
+    """Write ``rows`` into the partitions they hold, replacing those partitions only.
 
-    Rows are first gathered by bucket, so each bucket is written by one task
-    as one file rather than one small file per task.
+    Rows are first gathered by partition, so each partition is written by one
+    task as one file rather than one small file per task.
     """
     (
-        rows.repartition(BUCKET)
+        rows.repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*parts)
         .parquet(table_path)
     )
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str) -> None:
-    """Replace the buckets present in ``rows`` with ``rows``; other buckets stay.
+def replace_buckets(
+    spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str, parts: Sequence[str] = (BUCKET,)
+) -> None:
+    """Replace the partitions present in ``rows`` with ``rows``; others stay.
 
     ``rows`` may be computed from the table itself, so they are written to a
-    scratch folder first and the buckets replaced from there.
+    scratch folder first and the partitions replaced from there.
     """
     rows.write.mode("overwrite").parquet(scratch_path)
-    write_buckets(spark.read.parquet(scratch_path), table_path)
+    write_buckets(spark.read.parquet(scratch_path), table_path, parts)
     storage.delete(spark, scratch_path)
 
 
@@ -90,6 +92,19 @@ def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema=None)
     return stored.where(F.col(BUCKET).isin(buckets))
 
 
+def partition_rows(
+    spark: SparkSession, table_path: str, wanted: DataFrame, parts: Sequence[str], schema
+) -> DataFrame:
+    """Rows of the stored table in the partitions listed by ``wanted`` (values of ``parts``).
+
+    The wanted partition values are collected (bounded by the number of
+    partitions) and applied as a partition filter.
+    """
+    key = F.concat_ws("/", *[F.col(c).cast("string") for c in parts])
+    values = sorted(r[0] for r in wanted.select(key.alias("_k")).distinct().collect())
+    return read_or_empty(spark, table_path, schema).where(key.isin(values))
+
+
 def null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys where null equals null (null is a group value)."""
     r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()

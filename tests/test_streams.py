@@ -135,15 +135,16 @@ def test_change_upsert_and_fact_merge(spark, tmp_dir, parts):
     assert_same_rows(cs.current_facts(spark, f"{home}/facts").collect(), facts, "facts")
 
 
-def test_version_history_resumes(spark, tmp_dir):
-    src = data_dir("odd")
-    files = split_table(src, "bucket_changes", tmp_dir, 4)
+@pytest.mark.parametrize("tables, parts", [("odd", 4), ("sf0.1", 9)])
+def test_version_history_resumes(spark, tmp_dir, tables, parts):
+    src = data_dir(tables)
+    files = split_table(src, "bucket_changes", tmp_dir, parts)
     home = f"{tmp_dir}/home"
     for f in files + [None]:
         if f:
             arrive(f, tmp_dir, "bucket_changes")
         cs.start_bucket_version_history(spark, table_stream(spark, tmp_dir, "bucket_changes"), home).awaitTermination()
-    got = spark.read.parquet(f"{home}/events").where("not is_delete").select(*cs.VERSION.fieldNames()).collect()
+    got = cs.stored_versions(spark, home).collect()
     assert_same_rows(got, brute.version_history(brute.load(src, "bucket_changes")), "versions")
 
 
