@@ -78,18 +78,32 @@ def replace_buckets(
     storage.delete(spark, scratch_path)
 
 
-def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema=None) -> DataFrame:
+def read_partitions(
+    spark: SparkSession, table_path: str, parts: Sequence[str], values: Sequence[tuple], schema
+) -> DataFrame:
+    """Rows of the listed partitions only (``values`` are tuples of ``parts`` values).
+
+    Reads the partition folders directly (with ``basePath`` so the partition
+    columns are kept), so neither the other partitions nor their listing are
+    touched; a listed partition that does not exist yet is skipped.
+    """
+    paths = ["/".join([table_path] + [f"{c}={v}" for c, v in zip(parts, vals)]) for vals in values]
+    paths = [p for p in paths if storage.exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*paths)
+
+
+def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema) -> DataFrame:
     """Rows of the stored table in the buckets that ``batch`` touches.
 
     The touched bucket numbers are collected (at most the bucket count, a
-    fixed bound) and applied as a partition filter, so the scan lists and
-    reads only those buckets. (Dynamic partition pruning would need a
-    selective filter on the batch side, which a micro-batch does not have.)
-    With ``schema``, a table nothing was written to yet reads as empty.
+    fixed bound) and only those bucket folders are read. (Dynamic partition
+    pruning would need a selective filter on the batch side, which a
+    micro-batch does not have, and would still list every bucket.)
     """
     buckets = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-    stored = read_or_empty(spark, table_path, schema) if schema is not None else spark.read.parquet(table_path)
-    return stored.where(F.col(BUCKET).isin(buckets))
+    return read_partitions(spark, table_path, [BUCKET], [(b,) for b in buckets], schema)
 
 
 def partition_rows(
@@ -98,11 +112,10 @@ def partition_rows(
     """Rows of the stored table in the partitions listed by ``wanted`` (values of ``parts``).
 
     The wanted partition values are collected (bounded by the number of
-    partitions) and applied as a partition filter.
+    partitions) and only those folders are read.
     """
-    key = F.concat_ws("/", *[F.col(c).cast("string") for c in parts])
-    values = sorted(r[0] for r in wanted.select(key.alias("_k")).distinct().collect())
-    return read_or_empty(spark, table_path, schema).where(key.isin(values))
+    values = sorted({tuple(r) for r in wanted.select(*parts).distinct().collect()})
+    return read_partitions(spark, table_path, parts, values, schema)
 
 
 def null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -120,6 +133,7 @@ def upsert_latest(
     order: Column,
     scratch_path: str,
     keep: str = "max",
+    schema=None,
 ) -> None:
     """Merge ``batch`` into the table keeping, per key, the row with the largest
     (or, with ``keep='min'``, smallest) ``order``.
@@ -128,7 +142,7 @@ def upsert_latest(
     batch leaves the table as it was.
     """
     if table_exists(spark, table_path):
-        combined = touched(spark, table_path, batch).unionByName(batch)
+        combined = touched(spark, table_path, batch, schema or batch.schema).unionByName(batch)
     else:
         combined = None
     cols = [c for c in batch.columns if c not in keys]
@@ -143,12 +157,12 @@ def upsert_latest(
 
 
 def upsert_replace(
-    spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], scratch_path: str
+    spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], scratch_path: str, schema=None
 ) -> None:
     """Merge ``batch`` into the table; rows of ``batch`` replace stored rows with equal keys."""
     batch = batch.persist()
     if table_exists(spark, table_path):
-        current = touched(spark, table_path, batch)
+        current = touched(spark, table_path, batch, schema or batch.schema)
         kept = null_safe_key_join(current, batch, keys, "left_anti")
         replace_buckets(spark, kept.unionByName(batch), table_path, scratch_path)
     else:

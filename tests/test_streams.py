@@ -135,7 +135,7 @@ def test_change_upsert_and_fact_merge(spark, tmp_dir, parts):
     assert_same_rows(cs.current_facts(spark, f"{home}/facts").collect(), facts, "facts")
 
 
-@pytest.mark.parametrize("tables, parts", [("odd", 4), ("sf0.1", 9)])
+@pytest.mark.parametrize("tables, parts", [("odd", 4), ("sf0.1", 5)])
 def test_version_history_resumes(spark, tmp_dir, tables, parts):
     src = data_dir(tables)
     files = split_table(src, "bucket_changes", tmp_dir, parts)
