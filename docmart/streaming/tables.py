@@ -1,8 +1,8 @@
 """Keyed Parquet tables merged batch by batch.
 
 A table is partitioned by ``bucket`` = hash of its key modulo a fixed count.
-A merge reads only the buckets that the batch touches (a partition filter
-on the bucket column), resolves every key, writes the result to a
+A merge reads only the buckets that the batch touches (their partition
+folders, read directly), resolves every key, writes the result to a
 scratch folder first (the table cannot be read and overwritten in one job),
 then replaces those buckets with dynamic partition overwrite. Buckets the
 batch does not touch are never read or written.
