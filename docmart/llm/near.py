@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from docmart.llm.components import connected_components
 from docmart.llm.shingles import mix, shingle_set
-from docmart.llm.tables import map_rows, store
+from docmart.llm.tables import if_small, map_rows, store
 
 # Shingles whose sets one task compares at a time: 8 bytes each.
 TASK_SHINGLES = 2_000_000
@@ -191,8 +191,11 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
         F.pmod(F.xxhash64("family"), F.lit(total // TASK_SHINGLES + 1)).alias("task"),
         F.lit(-1).alias("block"), F.lit(-1).alias("other"),
     ))
-    dealt = families.join(volume.select("family", blocks.alias("blocks")), "family").select(
-        "node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(together)).alias("at")
+    dealt = store(
+        families.join(volume.select("family", blocks.alias("blocks")), "family").select(
+            "node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(together)).alias("at")
+        ),
+        "near-dealt",
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -203,7 +206,7 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
             links += [(nodes[a], nodes[b]) for a, b in found]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    texts = docs.select(F.col("id").alias("node"), "text").join(dealt, "node")
+    texts = docs.select(F.col("id").alias("node"), "text").join(if_small(dealt), "node")
     return texts.select("node", "family", "text", "at.*").groupBy("task", "block", "other").applyInPandas(
         compare, "a long, b long"
     )

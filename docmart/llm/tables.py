@@ -23,6 +23,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Ask for a broadcast of a stored table of a few narrow columns if it has at
+    most ``max_rows`` rows, so that the texts it is joined to stay where they
+    are. Spark joins a larger one by a shuffle."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def column_type(df: DataFrame, name: str) -> str:
     """A column's type as DDL text."""
     return df.schema[name].dataType.simpleString()
