@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import decontaminate, exact, language, near, packing, quality
+from docmart.llm import decontaminate, exact, language, lines, near, packing, quality, secrets
 from docmart.llm.tables import in_fold
 from docmart.session import read_table
 
@@ -65,3 +65,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train_languages(docs.where(~held_out))
     predicted = language.predict_languages(docs, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the three base kinds, and all spans."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    base = [rule.name for rule in secrets.BASE_RULES]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    of_base = F.filter("spans", lambda s: s["kind"].isin(base))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secrets.span_list(of_base), 256).alias("base_sha256"),
+        secrets.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines its source repeats on over a tenth of its documents."""
+    return lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
