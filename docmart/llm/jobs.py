@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.llm import decontaminate, exact, language, lines, near, packing, quality, secrets
+from docmart.llm import (
+    decontaminate,
+    exact,
+    language,
+    licenses,
+    lines,
+    near,
+    packing,
+    pages,
+    quality,
+    secrets,
+)
 from docmart.llm.tables import in_fold
 from docmart.session import read_table
 
@@ -85,3 +96,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines its source repeats on over a tenth of its documents."""
     return lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages_table = read_table(spark, tables_dir, "pages")
+    model = pages.train_labeller(pages_table)
+    found = pages.extract_text(pages_table.select(F.struct("page_id", "url").alias("page"), "html"), model, "page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its coverage and span."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))

@@ -112,7 +112,8 @@ def candidates(docs: DataFrame, queries: dict[str, list[list[set[str]]]], id_col
     grams = F.array(*[F.lit(gram) for gram in sorted({t[3] for t in terms})])
     # Through a one-element array, each text is lower-cased once and not for each trigram.
     held = F.transform(F.array(F.lower(text)), lambda low: F.filter(grams, lambda gram: F.contains(low, gram)))
-    index = docs.select(_key(id_col, text), held[0].alias("grams")).select("key", F.explode("grams").alias("gram"))
+    # The outer form keeps Spark from finding the trigrams twice, first to drop texts without any.
+    index = docs.select(_key(id_col, text), held[0].alias("grams")).select("key", F.explode_outer("grams").alias("gram"))
     # The rules' own trigrams: their number is fixed by the rules.
     wanted = F.broadcast(
         spark.createDataFrame(terms, "rule string, clause int, option int, gram string, grams int, clauses int")

@@ -8,8 +8,10 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _SEGMENT = 1 << 20
 
 # Tab, line feed, vertical tab, form feed, carriage return and space end a word.
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# All of ASCII but digits and (lower-cased) letters does.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -28,28 +30,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _hash_segment(raw: np.ndarray) -> np.ndarray:
+def _hash_segment(raw: np.ndarray, gaps: np.ndarray) -> np.ndarray:
     global _UP, _DOWN
     if len(raw) >= len(_UP):
         _UP, _DOWN = (_powers(int(p[1]), 2 * len(raw)) for p in (_UP, _DOWN))
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _IS_SPACE[raw], [True]]).astype(np.int8)))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps[raw], [True]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _UP[:len(raw)])])
     return mix((sums[ends] - sums[starts]) * _DOWN[starts])
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in order, with A-Z lower-cased."""
+def word_hashes(text: str | None, gaps: np.ndarray = WHITE_SPACE) -> np.ndarray:
+    """One 64-bit hash per word, in order, with A-Z lower-cased; ``gaps`` says
+    which bytes end a word."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
     parts, start = [], 0
     while len(raw) - start > _SEGMENT:
-        gaps = np.flatnonzero(_IS_SPACE[raw[start + _SEGMENT:start + 2 * _SEGMENT]])
-        if not len(gaps):  # one word of a megabyte or more: take the rest together
+        ends = np.flatnonzero(gaps[raw[start + _SEGMENT:start + 2 * _SEGMENT]])
+        if not len(ends):  # one word of a megabyte or more: take the rest together
             break
-        end = start + _SEGMENT + int(gaps[0])
-        parts.append(_hash_segment(raw[start:end]))
+        end = start + _SEGMENT + int(ends[0])
+        parts.append(_hash_segment(raw[start:end], gaps))
         start = end
-    return np.concatenate([*parts, _hash_segment(raw[start:])])
+    return np.concatenate([*parts, _hash_segment(raw[start:], gaps)])
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
