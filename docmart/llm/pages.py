@@ -292,7 +292,10 @@ def train_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
     """Fit on at most ``max_pages`` pages that mark their article, chosen by a
     hash of the id, each as it is, with a refrain, and in three other dresses."""
     marked = pages.where(F.col(html_col).contains("<article")).select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-    own = [read_blocks(row.html) for row in bounded_sample(marked, "id", max_pages).collect()]
+    chosen = bounded_sample(marked.select("id").where("id IS NOT NULL").distinct(), "id", max_pages)
+    # At most max_pages ids are broadcast; a page that repeats an id is read once.
+    sample = marked.join(F.broadcast(chosen), "id").dropDuplicates(["id"]).orderBy("id")
+    own = [read_blocks(row.html) for row in sample.collect()]
     rng = np.random.default_rng(7)
     other = [text for blocks in own for path, text in blocks] or ["Home", "All rights reserved", "Read more"]
     seen, labels = [], []
