@@ -253,5 +253,5 @@ def near_duplicates(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+        (component.isNull() | F.col("id").eqNullSafe(component)).alias("kept"),
     )
