@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Optional minus, digits, optionally a point and more digits; nothing else.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Exact type for parsed money text: 20 integer digits, 18 decimal places.
 MONEY = T.DecimalType(38, 18)

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmart import schemas
+from docmart.functions.times import DAY_US, slot_of
 
 OPENING = ("insert", "replace", "update")
 HOUR_US = 3_600_000_000
-DAY_US = 86_400_000_000
 
 
 def lateness_us() -> Column:
@@ -101,7 +101,7 @@ def apply_changes(collection: DataFrame, changes: DataFrame) -> DataFrame:
 
 def next_time_within_key(
     events: DataFrame,
-    key: str,
+    key: str | list[str],
     time: str,
     tiebreak: str,
     out: str = "next_time",
@@ -115,15 +115,15 @@ def next_time_within_key(
     first time of the key's next non-empty slot, found by a window over one
     row per (key, slot). A hot key's events spread over its slots.
     """
-    slot = F.floor(F.unix_micros(time) / F.lit(slot_us))
-    e = events.withColumn("_slot", slot)
-    within = Window.partitionBy(key, "_slot").orderBy(time, tiebreak)
+    keys = [key] if isinstance(key, str) else list(key)
+    e = events.withColumn("_slot", slot_of(time, slot_us))
+    within = Window.partitionBy(*keys, "_slot").orderBy(time, tiebreak)
     e = e.withColumn("_next_in_slot", F.lead(time).over(within))
-    slots = e.groupBy(key, "_slot").agg(F.min(time).alias("_first"))
-    across = Window.partitionBy(key).orderBy("_slot")
-    slots = slots.select(key, "_slot", F.lead("_first").over(across).alias("_next_slot"))
+    slots = e.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"))
+    across = Window.partitionBy(*keys).orderBy("_slot")
+    slots = slots.select(*keys, "_slot", F.lead("_first").over(across).alias("_next_slot"))
     return (
-        e.join(slots, [key, "_slot"], "left")
+        e.join(slots, [*keys, "_slot"], "left")
         .withColumn(out, F.coalesce("_next_in_slot", "_next_slot"))
         .drop("_slot", "_next_in_slot", "_next_slot")
     )

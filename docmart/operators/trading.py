@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart import schemas
+from docmart.functions.times import slot_of
 from docmart.functions.trades import trade_side
 from docmart.operators.nested import record_count
 from docmart.operators.ranking import top_k_per_group
@@ -40,7 +41,7 @@ def child_fields(fields: list[str], record_path: str = schemas.RECORD_PATH) -> C
 
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast(T.IntegerType()))
+    return F.date_from_unix_date(slot_of(ts).cast(T.IntegerType()))
 
 
 def _side_sum(side: str) -> Column:

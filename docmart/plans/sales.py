@@ -27,42 +27,6 @@ def top_products_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# The sales ranking as Spark SQL over views named sales, product and
-# product_class. Grouping is by class id and product name (one row per class
-# would leave nothing to rank).
-TOP_PRODUCTS_SQL = """
-WITH denormalized AS (
-  SELECT s.quantity, p.product_name, p.retail_price, p.product_class_id,
-         p.retail_price * s.quantity AS total
-  FROM sales s LEFT JOIN product p ON s.product_id = p.product_id),
-product_sales AS (
-  SELECT product_class_id, product_name, CAST(SUM(total) AS DECIMAL(38,2)) AS sales_value
-  FROM denormalized
-  GROUP BY product_class_id, product_name),
-ranked_products AS (
-  SELECT c.product_class_name, ps.product_name, ps.sales_value,
-         RANK() OVER (PARTITION BY c.product_class_name ORDER BY ps.sales_value DESC NULLS LAST) AS rank
-  FROM product_sales ps LEFT JOIN product_class c ON ps.product_class_id = c.product_class_id)
-SELECT product_class_name, rank, product_name, sales_value
-FROM ranked_products
-WHERE rank <= 2
-ORDER BY product_class_name ASC NULLS FIRST, sales_value DESC NULLS LAST
-"""
-
-
-def top_products_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top-products query written in SQL, for teams that keep their queries as SQL.
-
-    Registers the three tables as temporary views and runs ``TOP_PRODUCTS_SQL``;
-    Catalyst plans it like the DataFrame version (pushdown, pruning,
-    ``WindowGroupLimit``), though without summing per product before the join.
-    """
-    _sales(spark, tables_dir).createOrReplaceTempView("sales")
-    _product(spark, tables_dir).createOrReplaceTempView("product")
-    _product_class(spark, tables_dir).createOrReplaceTempView("product_class")
-    return spark.sql(TOP_PRODUCTS_SQL)
-
-
 def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sale line with its product rows and price x quantity."""
     return ranking.line_revenue(_sales(spark, tables_dir), _product(spark, tables_dir))

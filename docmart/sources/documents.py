@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,6 +45,16 @@ def check_schema(found: T.StructType, declared: T.StructType) -> None:
         raise SchemaMismatchError("; ".join(problems))
 
 
+def _stored_schema(spark: SparkSession, path: str, options: Mapping[str, str]) -> T.StructType:
+    """The schema of all files of a Parquet collection together."""
+    try:
+        return spark.read.options(**{**options, "mergeSchema": "true"}).parquet(path).schema
+    except AnalysisException:
+        raise
+    except (PySparkException, Py4JJavaError) as error:
+        raise SchemaMismatchError(f"files of {path} store a field under different types") from error
+
+
 def read_documents(
     spark: SparkSession,
     path: str,
@@ -63,7 +75,7 @@ def read_documents(
     if fmt == "json":
         opts.setdefault("mode", "FAILFAST")
     if schema is not None and fmt == "parquet":
-        check_schema(spark.read.options(**opts).parquet(path).schema, schema)
+        check_schema(_stored_schema(spark, path, opts), schema)
     reader = spark.read.format(fmt).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)

@@ -7,8 +7,8 @@ ids, ``{"$numberInt": s}`` / ``{"$numberLong": s}`` for integers, and
 
 Parsing is one ``from_json`` whose leaves are strings: Spark keeps the raw
 JSON text of any object found where a string is expected, so wrapped and
-plain values are told apart afterwards with JVM string functions, and a
-malformed line lands in the corrupt-record column instead of failing the job.
+plain values are told apart afterwards with JVM string functions. Whether a line
+is one JSON object is asked apart from that: odd values give nulls, not a refusal.
 """
 
 from __future__ import annotations
@@ -20,16 +20,33 @@ from pyspark.sql import types as T
 from docmart import schemas
 from docmart.functions.text import strip_whitespace
 
-_CORRUPT = "_corrupt_line"
-
 _RAW_TRANSACTION = T.StructType([T.StructField(n, T.StringType()) for n in schemas.CHILD_COLUMNS])
 RAW_DOCUMENT = T.StructType(
     [T.StructField(n, T.StringType()) for n in schemas.PARENT_COLUMNS]
     + [T.StructField(schemas.RECORD_PATH, T.ArrayType(_RAW_TRANSACTION))]
-    + [T.StructField(_CORRUPT, T.StringType())]
 )
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_UNQUOTED_AMOUNT = r'"(price|total)"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, whatever its fields hold.
+
+    The text is parsed as the only element of an array, followed by a field that
+    holds its hash: a text that ends the array itself, is cut short or holds more
+    than one value gives another number of elements or loses the hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    around = F.from_json(
+        F.concat(F.lit('{"d":['), text, F.lit('],"z":"'), mark, F.lit('"}')), "d array<string>, z string", _STRICT
+    )
+    return (F.size(around["d"]) == 1) & F.startswith(around["d"][0], F.lit("{")) & (around["z"] == mark) & F.startswith(
+        text, F.lit("{")
+    )
+
+
 def _wrapped(raw: Column) -> Column:
     return F.startswith(raw, F.lit("{"))
 
@@ -90,15 +107,14 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     than once per reference.
     """
     trimmed = strip_whitespace(F.col(line_col))
-    parsed = F.from_json(trimmed, RAW_DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    with_doc = lines.select("*", trimmed.alias("_trimmed"), F.explode(F.array(parsed)).alias("_doc"))
-    ok = (
-        F.startswith(F.col("_trimmed"), F.lit("{"))
-        & F.endswith(F.col("_trimmed"), F.lit("}"))
-        & F.col("_doc").isNotNull()
-        & F.col(f"_doc.{_CORRUPT}").isNull()
+    # Numbers given for price and total keep their digits as they stand.
+    quoted = F.regexp_replace(trimmed, _UNQUOTED_AMOUNT, r'"$1":"$2"')
+    parsed = F.struct(
+        F.coalesce(_is_one_object(trimmed), F.lit(False)).alias("is_document"),
+        F.from_json(quoted, RAW_DOCUMENT, _STRICT).alias("doc"),
     )
-    return with_doc.withColumn("is_document", F.coalesce(ok, F.lit(False))).drop("_trimmed")
+    once = lines.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    return once.select(*lines.columns, F.col("_parsed.doc").alias("_doc"), F.col("_parsed.is_document"))
 
 
 def typed_documents(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

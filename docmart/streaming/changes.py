@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docmart import schemas, session
+from docmart.functions.times import slot_of
 from docmart.operators import changes
 from docmart.operators.nested import flatten_records
 from docmart.streaming import tables
@@ -55,9 +56,7 @@ def start_hourly_change_counts(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(tables.BUCKET, tables.bucket_of("window_start", "operation_type"))
-        tables.upsert_replace(
-            spark, rows, table_path, ["window_start", "operation_type"], f"{home}/scratch/{batch_id}"
-        )
+        tables.upsert_replace(spark, rows, table_path, ["window_start", "operation_type"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
     return _trigger(writer, available_now).start()
@@ -75,7 +74,7 @@ HOURLY = T.StructType(
 
 def hourly_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly-counts stream over the events available now; read the stored counts."""
-    home = job_home(spark, "hourly_change_counts", tables_dir)
+    home = job_home(spark, "hourly_change_counts", tables_dir, "bucket_changes")
     start_hourly_change_counts(spark, table_stream(spark, tables_dir, "bucket_changes"), home).awaitTermination()
     return tables.read_or_empty(spark, f"{home}/table", HOURLY).select(*HOURLY.fieldNames())
 
@@ -140,7 +139,7 @@ def bootstrap(spark: SparkSession, table_path: str, docs: DataFrame) -> None:
         tables.write_buckets(collection_rows(docs), table_path)
 
 
-def merge_events(spark: SparkSession, events: DataFrame, table_path: str, scratch: str) -> DataFrame:
+def merge_events(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:
     """Merge a batch of change events into the stored collection.
 
     Returns the batch's candidate rows (one per key with an effective event,
@@ -148,7 +147,7 @@ def merge_events(spark: SparkSession, events: DataFrame, table_path: str, scratc
     leaves that row as it was.
     """
     rows = event_rows(events).persist()
-    tables.upsert_latest(spark, rows, table_path, ["_id"], _event_order(), scratch)
+    tables.upsert_latest(spark, rows, table_path, ["_id"], _event_order())
     return rows
 
 
@@ -165,7 +164,7 @@ def start_bucket_change_upsert(
     bootstrap(spark, table_path, docs)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = merge_events(spark, batch, table_path, f"{home}/scratch/{batch_id}")
+        rows = merge_events(spark, batch, table_path)
         if on_merged is not None:
             on_merged(rows, batch_id)
         rows.unpersist()
@@ -181,7 +180,7 @@ def current_collection(spark: SparkSession, table_path: str) -> DataFrame:
 
 def bucket_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the change upsert over the events available now; read the current collection."""
-    home = job_home(spark, "bucket_change_upsert", tables_dir)
+    home = job_home(spark, "bucket_change_upsert", tables_dir, "bucket_changes")
     start_bucket_change_upsert(
         spark,
         table_stream(spark, tables_dir, "bucket_changes"),
@@ -228,15 +227,13 @@ def start_fact_incremental_merge(
 
     def rewrite_facts(rows: DataFrame, batch_id: int) -> None:
         changed = rows.select("_id", tables.BUCKET).distinct()
-        current = tables.read_or_empty(spark, collection_path, COLLECTION_STORED).join(
+        current = tables.touched(spark, collection_path, changed, COLLECTION_STORED).join(
             changed, ["_id", tables.BUCKET], "left_semi"
         )
         new_facts = fact_rows(current)
         stored = tables.touched(spark, fact_path, changed, FACTS_STORED)
         kept = stored.join(changed, ["_id", tables.BUCKET], "left_anti")
-        tables.replace_buckets(
-            spark, kept.unionByName(new_facts), fact_path, f"{home}/scratch/{batch_id}-facts"
-        )
+        tables.write_buckets(kept.unionByName(new_facts), fact_path)
 
     return start_bucket_change_upsert(spark, change_stream, docs, home, available_now, on_merged=rewrite_facts)
 
@@ -250,7 +247,7 @@ def current_facts(spark: SparkSession, fact_path: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the fact merge over the events available now; read the current fact table."""
-    home = job_home(spark, "fact_incremental_merge", tables_dir)
+    home = job_home(spark, "fact_incremental_merge", tables_dir, "bucket_changes")
     start_fact_incremental_merge(
         spark,
         table_stream(spark, tables_dir, "bucket_changes"),
@@ -308,7 +305,7 @@ PERIODS_STORED = T.StructType(
 
 
 def _period(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(PERIOD_US)).cast(T.IntegerType())
+    return slot_of(ts, PERIOD_US).cast(T.IntegerType())
 
 
 def start_bucket_version_history(
@@ -375,28 +372,22 @@ def start_bucket_version_history(
         redo = stored.join(affected, doc_bucket_period, "left_semi").drop("valid_to", "is_current")
         keep = stored.join(affected, doc_bucket_period, "left_anti")
         events = redo.unionByName(new).dropDuplicates(["change_id"])
-        within = Window.partitionBy("document_key", PERIOD).orderBy("valid_from", "change_id")
+        # By day slots: a document changed very often in a period still spreads over tasks.
+        in_period = changes.next_time_within_key(events, ["document_key", PERIOD], "valid_from", "change_id", "_next_in")
         recomputed = (
-            events.withColumn("_next_in", F.lead("valid_from").over(within))
+            in_period
             .join(index_links.select("document_key", PERIOD, "_next_first"), ["document_key", PERIOD], "left")
             .withColumn("valid_to", F.coalesce("_next_in", "_next_first"))
             .withColumn("is_current", F.col("valid_to").isNull())
             .drop("_next_in", "_next_first")
         )
         rows = recomputed.unionByName(keep)
-        parts = [tables.BUCKET, PERIOD]
-        if tables.table_exists(spark, events_path):
-            tables.replace_buckets(spark, rows, events_path, f"{home}/scratch/{batch_id}-events", parts)
-        else:
-            tables.write_buckets(rows, events_path, parts)
+        tables.write_buckets(rows, events_path, [tables.BUCKET, PERIOD])
 
         index_rows = index_all.join(keys, ["document_key", tables.BUCKET], "left_anti").unionByName(
             index_links.select(*PERIODS_STORED.fieldNames())
         )
-        if tables.table_exists(spark, index_path):
-            tables.replace_buckets(spark, index_rows, index_path, f"{home}/scratch/{batch_id}-periods")
-        else:
-            tables.write_buckets(index_rows, index_path)
+        tables.write_buckets(index_rows, index_path)
         for df in (new, index_all, index_links, affected):
             df.unpersist()
 
@@ -415,6 +406,6 @@ def stored_versions(spark: SparkSession, home: str) -> DataFrame:
 
 def bucket_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the version-history stream over the events available now; read the versions."""
-    home = job_home(spark, "bucket_version_history", tables_dir)
+    home = job_home(spark, "bucket_version_history", tables_dir, "bucket_changes")
     start_bucket_version_history(spark, table_stream(spark, tables_dir, "bucket_changes"), home).awaitTermination()
     return stored_versions(spark, home)

@@ -28,16 +28,13 @@ def start_export_ingest(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = export.parse_lines(batch).persist()
-        (
+        broken = (
             parsed.where(~F.col("is_document"))
             .select("line_id", "file_name", "line", F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(quarantine_path)
         )
+        tables.write_buckets(broken, quarantine_path, ["batch_id"])
         docs = export.typed_documents(parsed).withColumn(tables.BUCKET, tables.bucket_of("_id"))
-        tables.upsert_latest(spark, docs, doc_path, ["_id"], F.col("line_id"), f"{home}/scratch/{batch_id}", keep="min")
+        tables.upsert_latest(spark, docs, doc_path, ["_id"], F.col("line_id"), keep="min")
         parsed.unpersist()
 
     writer = line_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
@@ -47,7 +44,7 @@ def start_export_ingest(
 
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the export ingest over the lines available now; read the stored documents."""
-    home = job_home(spark, "export_ingest", tables_dir)
+    home = job_home(spark, "export_ingest", tables_dir, "bucket_export")
     start_export_ingest(spark, table_stream(spark, tables_dir, "bucket_export"), home).awaitTermination()
     return tables.read_or_empty(spark, f"{home}/documents", DOCUMENT).select(*DOCUMENT.fieldNames())
 

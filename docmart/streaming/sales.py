@@ -65,7 +65,7 @@ def start_top_products(
 
 def stream_top_products_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the top-products stream over the sale lines available now; read the stored result."""
-    home = job_home(spark, "top_products_by_class", tables_dir)
+    home = job_home(spark, "top_products_by_class", tables_dir, "sale_transaction")
     q = start_top_products(
         spark,
         table_stream(spark, tables_dir, "sale_transaction"),
@@ -120,7 +120,7 @@ def start_daily_product_units(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(tables.BUCKET, tables.bucket_of("sale_date", "product_id"))
-        tables.upsert_replace(spark, rows, table_path, ["sale_date", "product_id"], f"{home}/scratch/{batch_id}")
+        tables.upsert_replace(spark, rows, table_path, ["sale_date", "product_id"])
 
     writer = daily.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -129,6 +129,6 @@ def start_daily_product_units(
 
 def daily_product_units_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily units stream over the sale lines available now; read the stored table."""
-    home = job_home(spark, "daily_product_units", tables_dir)
+    home = job_home(spark, "daily_product_units", tables_dir, "sale_transaction")
     start_daily_product_units(spark, table_stream(spark, tables_dir, "sale_transaction"), home).awaitTermination()
     return tables.read_or_empty(spark, f"{home}/table", DAILY_UNITS).select(*DAILY_UNITS.fieldNames())

@@ -33,12 +33,24 @@ def table_stream(
 
 # Layout version of stream checkpoints and stored tables; a new layout starts
 # from fresh folders instead of reading state written by an older one.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
-def job_home(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Work folder of a streaming job reading one tables folder.
+def job_home(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
+    """Work folder of a streaming job reading one table of a tables folder.
 
-    Keyed by the input folder so two inputs never share a checkpoint.
+    Keyed by the input folder so two inputs never share a checkpoint. A stream
+    never rereads a file it has seen, so a table stored as one file is also keyed
+    by that file's length and time: once it is replaced, the job starts anew.
     """
-    return session.work_path(spark, "streams", STATE_LAYOUT, job, session.input_tag(tables_dir))
+    keep_state_on_disk(spark)
+    path = session.table_path(tables_dir, table)
+    version = "" if storage.is_dir(spark, path) else storage.version_of(spark, path)
+    return session.work_path(spark, "streams", STATE_LAYOUT, job, session.input_tag(tables_dir), version).rstrip("/")
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB: sets of seen
+    ids grow with the input and would fill the executors' memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(name, session.DEFAULT_CONF[name])

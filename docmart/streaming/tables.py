@@ -1,15 +1,17 @@
 """Keyed Parquet tables merged batch by batch.
 
 A table is partitioned by ``bucket`` = hash of its key modulo a fixed count.
-A merge reads only the buckets that the batch touches (their partition
-folders, read directly), resolves every key, writes the result to a
-scratch folder first (the table cannot be read and overwritten in one job),
-then replaces those buckets with dynamic partition overwrite. Buckets the
-batch does not touch are never read or written.
+A merge reads only the buckets that the batch touches, resolves every key, and
+writes those buckets into a new version folder. A manifest, written last, then
+names the folder that holds each partition now. Readers follow the newest
+manifest only, so a job that stops at any point leaves the table as it was, and
+a table whose first write never finished does not exist.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -39,43 +41,54 @@ def bucket_of(*keys: Column | str, buckets: int | None = None) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets or bucket_count())).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write to ``path`` has committed something.
+# Version folders that this process wrote, by table: it may remove these again.
+_WRITTEN: dict[str, list[str]] = {}
 
-    Uncommitted output lives only in hidden folders (``_temporary``,
-    ``.spark-staging-*``), so a folder left by a write that died before
-    committing does not count, and a seeding write interrupted half-way is
-    redone.
-    """
-    return any(not name.startswith((".", "_")) for name in storage.child_names(spark, path))
 
+def _manifests(spark: SparkSession, table_path: str) -> list[str]:
+    return sorted(n for n in storage.child_names(spark, f"{table_path}/_manifests") if n.endswith(".json"))
 
-def write_buckets(rows: DataFrame, table_path: str, parts: Sequence[str] = (BUCKET,)) -> None:
-    """Write ``rows`` into the partitions they hold, replacing those partitions only.
 
-    Rows are first gathered by partition, so each partition is written by one
-    task as one file rather than one small file per task.
-    """
-    (
-        rows.repartition(*parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(table_path)
-    )
+def _current(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """Each partition (``bucket=3``) with the version folder that holds it."""
+    names = _manifests(spark, table_path)
+    return json.loads(storage.read_text(spark, f"{table_path}/_manifests/{names[-1]}")) if names else {}
 
 
-def replace_buckets(
-    spark: SparkSession, rows: DataFrame, table_path: str, scratch_path: str, parts: Sequence[str] = (BUCKET,)
-) -> None:
-    """Replace the partitions present in ``rows`` with ``rows``; others stay.
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a write to ``path`` has been published."""
+    return bool(_manifests(spark, path))
+
+
+def write_buckets(rows: DataFrame, table_path: str, parts: Sequence[str] = (BUCKET,)) -> None:
+    """Replace the partitions that ``rows`` hold with ``rows``; others stay.
 
-    ``rows`` may be computed from the table itself, so they are written to a
-    scratch folder first and the partitions replaced from there.
+    ``rows`` may be computed from the table itself. They are written once, into
+    a folder of their own, and count from the moment the manifest is there.
     """
-    rows.write.mode("overwrite").parquet(scratch_path)
-    write_buckets(spark.read.parquet(scratch_path), table_path, parts)
-    storage.delete(spark, scratch_path)
+    spark = rows.sparkSession
+    version = f"version=v{uuid.uuid4().hex}"
+    folder = f"{table_path}/{version}"
+    rows.repartition(*parts).write.partitionBy(*parts).parquet(folder)
+    written = ["/".join(p.split("/")[-len(parts):]) for p in storage.matching(spark, folder + "/*=*" * len(parts))]
+    names, before = _manifests(spark, table_path), _current(spark, table_path)
+    now = {**before, **dict.fromkeys(written, version)}
+    number = int(names[-1].split(".")[0]) + 1 if names else 0
+    storage.publish_text(spark, f"{table_path}/_manifests/{number:012d}.json", json.dumps(now))
+    # Readers may still be on the manifest before: keep what it names.
+    mine, named = _WRITTEN.setdefault(table_path, []), {*before.values(), *now.values()}
+    for old in [v for v in mine if v not in named]:
+        storage.delete(spark, f"{table_path}/{old}")
+        mine.remove(old)
+    mine.append(version)
+
+
+def _read(spark: SparkSession, table_path: str, found: dict[str, str], schema) -> DataFrame:
+    if not found:
+        return spark.createDataFrame([], schema)
+    paths = [f"{table_path}/{version}/{part}" for part, version in sorted(found.items())]
+    rows = spark.read.schema(schema).option("basePath", table_path).parquet(*paths)
+    return rows.select(*schema.fieldNames())
 
 
 def read_partitions(
@@ -83,15 +96,12 @@ def read_partitions(
 ) -> DataFrame:
     """Rows of the listed partitions only (``values`` are tuples of ``parts`` values).
 
-    Reads the partition folders directly (with ``basePath`` so the partition
-    columns are kept), so neither the other partitions nor their listing are
-    touched; a listed partition that does not exist yet is skipped.
+    The manifest says where they are, so no other partition is read or listed; a
+    listed partition that does not exist yet is skipped.
     """
-    paths = ["/".join([table_path] + [f"{c}={v}" for c, v in zip(parts, vals)]) for vals in values]
-    paths = [p for p in paths if storage.exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table_path).parquet(*paths)
+    wanted = {"/".join(f"{c}={v}" for c, v in zip(parts, vals)) for vals in values}
+    current = _current(spark, table_path)
+    return _read(spark, table_path, {part: current[part] for part in wanted & current.keys()}, schema)
 
 
 def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema) -> DataFrame:
@@ -100,7 +110,7 @@ def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema) -> D
     The touched bucket numbers are collected (at most the bucket count, a
     fixed bound) and only those bucket folders are read. (Dynamic partition
     pruning would need a selective filter on the batch side, which a
-    micro-batch does not have, and would still list every bucket.)
+    micro-batch does not have.)
     """
     buckets = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
     return read_partitions(spark, table_path, [BUCKET], [(b,) for b in buckets], schema)
@@ -131,7 +141,6 @@ def upsert_latest(
     table_path: str,
     keys: Sequence[str],
     order: Column,
-    scratch_path: str,
     keep: str = "max",
     schema=None,
 ) -> None:
@@ -141,37 +150,26 @@ def upsert_latest(
     ``batch`` carries the table's columns including ``bucket``. Replaying a
     batch leaves the table as it was.
     """
-    if table_exists(spark, table_path):
-        combined = touched(spark, table_path, batch, schema or batch.schema).unionByName(batch)
-    else:
-        combined = None
+    combined = touched(spark, table_path, batch, schema or batch.schema).unionByName(batch)
     cols = [c for c in batch.columns if c not in keys]
     pick = F.max_by if keep == "max" else F.min_by
-    resolved = (combined if combined is not None else batch).groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_row")).select(
+    resolved = combined.groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_row")).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in cols]
     )
-    if combined is None:
-        write_buckets(resolved, table_path)
-    else:
-        replace_buckets(spark, resolved, table_path, scratch_path)
+    write_buckets(resolved, table_path)
 
 
 def upsert_replace(
-    spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], scratch_path: str, schema=None
+    spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], schema=None
 ) -> None:
     """Merge ``batch`` into the table; rows of ``batch`` replace stored rows with equal keys."""
     batch = batch.persist()
-    if table_exists(spark, table_path):
-        current = touched(spark, table_path, batch, schema or batch.schema)
-        kept = null_safe_key_join(current, batch, keys, "left_anti")
-        replace_buckets(spark, kept.unionByName(batch), table_path, scratch_path)
-    else:
-        write_buckets(batch, table_path)
+    current = touched(spark, table_path, batch, schema or batch.schema)
+    kept = null_safe_key_join(current, batch, keys, "left_anti")
+    write_buckets(kept.unionByName(batch), table_path)
     batch.unpersist()
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a stored table, or an empty frame with ``schema`` when nothing was stored yet."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return _read(spark, path, _current(spark, path), schema)

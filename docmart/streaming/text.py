@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from docmart import storage
 from docmart.plans.text import sanitize_documents
 from docmart.sources.text import txt_files
-from docmart.streaming import tables
 from docmart.streaming.source import job_home, table_stream
 
 SANITIZED = T.StructType(
@@ -42,6 +42,9 @@ def start_sanitize_stream(
 
 def stream_sanitize_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming sanitizer over the files available now; read its results."""
-    home = job_home(spark, "sanitize_text_files", tables_dir)
+    home = job_home(spark, "sanitize_text_files", tables_dir, "text_sources")
     start_sanitize_stream(spark, table_stream(spark, tables_dir, "text_sources"), home).awaitTermination()
-    return tables.read_or_empty(spark, f"{home}/results", SANITIZED)
+    results = f"{home}/results"
+    if not storage.exists(spark, results):
+        return spark.createDataFrame([], SANITIZED)
+    return spark.read.schema(SANITIZED).parquet(results)

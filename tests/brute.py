@@ -7,8 +7,6 @@ import json
 
 import pyarrow.parquet as pq
 
-from docmart.functions.text import WHITESPACE
-
 
 def load(tables_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{table}.parquet").to_pylist()
@@ -26,7 +24,7 @@ def py_sanitize(text):
 def py_count(text):
     if text is None:
         return None
-    return len(text.strip(WHITESPACE).replace(" ", ""))
+    return len(text.strip().replace(" ", ""))
 
 
 def py_newlines(text):

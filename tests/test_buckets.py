@@ -316,3 +316,65 @@ def test_export_files_on_storage(spark, tmp_dir):
     docs = {r._id: r.account_id for r in ex.parse_export(lines).collect()}
     assert docs == {"aa": 1, "bb": 3}
     assert [(r.file_name, r.line) for r in ex.quarantine(lines).collect()] == [("a.json", '{"_id": ')]
+
+
+# Lines made up for the test: text, and whether it is one JSON object.
+EXPORT_LINES = [
+    ('{"_id":"a"}', True),
+    ('  {"_id":"a"}\r', True),
+    ('{}', True),
+    ('{"_id":"a"} {"_id":"b"}', False),
+    ('{"_id":"dd"} trailing}', False),
+    ("{'_id':'sq'}", False),
+    ('{"_id":"a"},{"_id":"b"}', False),
+    ('{"_id":"a"}],"z":"x"}', False),
+    ('{"_id":"a"', False),
+    ('[{"_id":"a"}]', False),
+    ("", False),
+    ("null", False),
+    ('{"_id":"t1","transactions":"none"}', True),
+    ('{"_id":"t2","transactions":{}}', True),
+    ('{"_id":"t3","transactions":[1,2]}', True),
+]
+
+
+def test_one_object_rule(spark):
+    from docmart.sources import export
+
+    lines = spark.createDataFrame([(i, "f", t) for i, (t, _) in enumerate(EXPORT_LINES)], "line_id long, file_name string, line string")
+    got = {r.line_id: r.is_document for r in export.parse_lines(lines).collect()}
+    assert got == {i: ok for i, (_, ok) in enumerate(EXPORT_LINES)}
+    assert {r._id for r in export.parse_export(lines).collect()} >= {"a", "t1", "t2", "t3"}
+
+
+def test_unquoted_amounts_keep_their_text(spark):
+    from docmart.sources import export
+
+    text = '{"_id":"a","transactions":[{"price":1.10,"total" : 1e3},{"price":"2.50","total":null}]}'
+    lines = spark.createDataFrame([(1, "f", text)], "line_id long, file_name string, line string")
+    got = export.parse_export(lines).first().transactions
+    assert [(t.price, t.total) for t in got] == [("1.10", "1e3"), ("2.50", None)]
+
+
+def test_line_break_is_no_plain_decimal(spark):
+    from docmart.functions.numeric import is_plain_decimal
+
+    df = spark.createDataFrame([("12.50",), ("12.50\n",), ("1.5\r\n",)], "t string")
+    assert [r[0] for r in df.select(is_plain_decimal(df.t)).collect()] == [True, False, False]
+
+
+def test_far_dates_keep_their_day(spark):
+    from docmart.operators.trading import utc_day
+
+    df = spark.sql("SELECT timestamp'9999-12-31 23:59:59.999999' AS t UNION ALL SELECT timestamp'1969-12-31 23:59:59.999999'")
+    assert [str(r[0]) for r in df.select(utc_day(df.t)).collect()] == ["9999-12-31", "1969-12-31"]
+
+
+def test_type_mismatch_in_one_of_many_files(spark, tmp_dir):
+    from docmart.sources.documents import SchemaMismatchError, read_documents
+
+    docs = spark.read.parquet(f"{data_dir('odd')}/txn_buckets.parquet")
+    docs.coalesce(1).write.parquet(f"{tmp_dir}/docs")
+    docs.withColumn("account_id", docs.account_id.cast("int")).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/docs")
+    with pytest.raises(SchemaMismatchError):
+        read_documents(spark, f"{tmp_dir}/docs")

@@ -115,14 +115,3 @@ def test_split_rank_equals_window_rank(spark, splits):
     got = ranking.split_rank_desc(df, "c", "v", splits=splits).select("c", "v", "rank").collect()
     want = ranking.rank_within(df, ["c"], [F.desc_nulls_last("v")]).select("c", "v", "rank").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
-
-
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_sql_form_equals_dataframe_form(spark, tables):
-    from docmart.plans import sales
-    from tests.conftest import data_dir
-
-    folder = data_dir(tables)
-    got = [tuple(r) for r in sales.top_products_sql(spark, folder).collect()]
-    want = [tuple(r) for r in sales.top_products_by_class(spark, folder).collect()]
-    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -6,12 +6,13 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from docmart import session
+from docmart import session, storage
 from docmart.plans import sales, text
 from docmart.plans.sql import oracle_queries
 from docmart.streaming import changes as cs
 from docmart.streaming import export as es
 from docmart.streaming import sales as ss
+from docmart.streaming import tables as stored_tables
 from docmart.streaming import text as ts
 from docmart.streaming.source import table_stream
 from tests import brute
@@ -83,7 +84,7 @@ def test_daily_units_stream_resumes(spark, tmp_dir):
         if f:
             arrive(f, tmp_dir, "sale_transaction")
         ss.start_daily_product_units(spark, table_stream(spark, tmp_dir, "sale_transaction"), home).awaitTermination()
-    got = spark.read.parquet(f"{home}/table").select("sale_date", "product_id", "lines", "units").collect()
+    got = stored_tables.read_or_empty(spark, f"{home}/table", ss.DAILY_UNITS).select("sale_date", "product_id", "lines", "units").collect()
     assert_same_rows(got, duck(src).execute(DAILY_SQL).fetchall(), "daily units")
 
 
@@ -95,7 +96,7 @@ def test_hourly_counts_stream_resumes(spark, tmp_dir):
         if f:
             arrive(f, tmp_dir, "bucket_changes")
         cs.start_hourly_change_counts(spark, table_stream(spark, tmp_dir, "bucket_changes"), home).awaitTermination()
-    got = spark.read.parquet(f"{home}/table").select("window_start", "window_end", "operation_type", "events").collect()
+    got = stored_tables.read_or_empty(spark, f"{home}/table", cs.HOURLY).select("window_start", "window_end", "operation_type", "events").collect()
     assert_same_rows(got, duck(src).execute(SQL["hourly_change_counts"]).fetchall(), "hourly counts")
 
 
@@ -157,7 +158,7 @@ def test_export_ingest_matches_python_parse(spark, tmp_dir, tables):
         if f:
             arrive(f, tmp_dir, "bucket_export")
         es.start_export_ingest(spark, table_stream(spark, tmp_dir, "bucket_export"), home).awaitTermination()
-    got = spark.read.parquet(f"{home}/documents").select(*es.DOCUMENT.fieldNames()).collect()
+    got = stored_tables.read_or_empty(spark, f"{home}/documents", es.DOCUMENT).collect()
     best = {}
     bad = []
     for row in brute.load(src, "bucket_export"):
@@ -221,3 +222,66 @@ def test_streams_over_empty_tables(spark, tmp_dir):
     assert cs.hourly_change_counts(spark, tmp_dir).count() == 0
     assert cs.bucket_version_history(spark, tmp_dir).count() == 0
     assert cs.bucket_change_upsert(spark, tmp_dir).count() == pq.read_metadata(f"{src}/txn_buckets.parquet").num_rows
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def test_stop_before_publishing_loses_nothing(spark, tmp_dir, monkeypatch):
+    """Data written but not published does not count; the next run finishes it."""
+    src = data_dir("odd")
+    copy_static(src, tmp_dir, "txn_buckets")
+    files = split_table(src, "bucket_changes", tmp_dir, 2)
+    home, docs = f"{tmp_dir}/home", session.read_table(spark, tmp_dir, "txn_buckets")
+
+    def run():
+        stream = table_stream(spark, tmp_dir, "bucket_changes")
+        cs.start_fact_incremental_merge(spark, stream, docs, home).awaitTermination()
+
+    publish, calls = storage.publish_text, []
+
+    def stop_at(n):
+        def publish_or_stop(*args):
+            calls.append(args)
+            if len(calls) == n:
+                raise Stopped
+            publish(*args)
+
+        calls.clear()
+        monkeypatch.setattr(storage, "publish_text", publish_or_stop)
+
+    arrive(files[0], tmp_dir, "bucket_changes")
+    stop_at(1)  # half-way through the first seed
+    with pytest.raises(Stopped):
+        run()
+    stop_at(4)  # collection merged, facts written but not published
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(storage, "publish_text", publish)
+    arrive(files[1], tmp_dir, "bucket_changes")
+    run()
+    coll = brute.apply_changes(brute.load(src, "txn_buckets"), brute.load(src, "bucket_changes"))
+    assert_same_rows(cs.current_collection(spark, f"{home}/collection").collect(), _collection_rows(coll), "collection")
+    facts = [(k, *t.values()) for k, d in coll.items() for t in (d["transactions"] or [])]
+    assert_same_rows(cs.current_facts(spark, f"{home}/facts").collect(), facts, "facts")
+
+
+def test_merge_leaves_other_buckets_alone(spark, tmp_dir):
+    path, ids = f"{tmp_dir}/table", spark.range(1000).withColumn("bucket", stored_tables.bucket_of("id"))
+    stored_tables.write_buckets(ids, path)
+    before = stored_tables._current(spark, path)
+    stored_tables.upsert_replace(spark, ids.where("id = 7"), path, ["id"])
+    after = stored_tables._current(spark, path)
+    assert len([part for part in after if after[part] != before[part]]) == 1
+    assert stored_tables.read_or_empty(spark, path, ids.schema).count() == 1000
+
+
+def test_replaced_file_starts_anew(spark, tmp_dir):
+    sales_table = pq.read_table(f"{data_dir('sf0.001')}/sale_transaction.parquet")
+    pq.write_table(sales_table.slice(0, 9), f"{tmp_dir}/sale_transaction.parquet")
+    ss.daily_product_units_stream(spark, tmp_dir).collect()
+    pq.write_table(sales_table, f"{tmp_dir}/sale_transaction.parquet")
+    got = ss.daily_product_units_stream(spark, tmp_dir).collect()
+    assert_same_rows(got, duck(data_dir("sf0.001")).execute(DAILY_SQL).fetchall(), "after replacement")
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
