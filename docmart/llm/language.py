@@ -107,8 +107,14 @@ def fit_languages(
     if len(aside):
         logits = shares[aside] @ table + bias
         held = np.arange(len(aside)), target[aside]
-        choices = np.geomspace(0.05, 20, 60)
-        temperature = float(min(choices, key=lambda t: -np.log(softmax(logits / t)[held] + 1e-12).mean()))
+        # One more row, counted as wrong, keeps chances below certainty when all rows are right.
+        doubt = 1 / (len(aside) + 2)
+
+        def loss(t: float) -> float:
+            logs = np.log(softmax(logits / t) + 1e-12)
+            return -((1 - doubt) * logs[held] + doubt * logs.mean(1)).mean()
+
+        temperature = float(min(np.geomspace(0.05, 50, 80), key=loss))
         chances = softmax(logits / temperature)
         best, right = chances.max(1), chances.argmax(1) == target[aside]
         falling = np.argsort(-best)
