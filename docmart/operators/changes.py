@@ -157,3 +157,29 @@ def version_history(changes: DataFrame) -> DataFrame:
         "account_id",
         "transaction_count",
     )
+
+
+def fact_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Documents whose array elements differ between two states of a collection.
+
+    Equal elements pair off one to one, whatever their order: they are counted
+    on both sides, and only the surplus of a side differs.
+    """
+    def elements(docs: DataFrame, was: int, is_now: int) -> DataFrame:
+        return docs.select("_id", F.explode("transactions").alias("element")).select(
+            "_id", "element", F.lit(was).alias("was"), F.lit(is_now).alias("is_now")
+        )
+
+    both = elements(before, 1, 0).unionByName(elements(after, 0, 1))
+    equal = both.groupBy("_id", "element").agg(F.sum("was").alias("was"), F.sum("is_now").alias("is_now"))
+    surplus = F.col("is_now") - F.col("was")
+    return (
+        equal.groupBy("_id")
+        .agg(
+            F.sum("was").alias("rows_before"),
+            F.sum("is_now").alias("rows_after"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
+        )
+        .where("rows_added + rows_removed > 0")
+    )

@@ -6,7 +6,7 @@ account or symbol is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +134,39 @@ def frequent_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
     total = counts.select(F.sum("approx_lines")).scalar()
     return counts.where(F.col("product_id").isNotNull() & (F.col("approx_lines") >= F.lit(min_share) * total))
+
+
+def monthly_trend(sales: DataFrame, product: DataFrame, product_class: DataFrame) -> DataFrame:
+    """Lines and sales value per class name and UTC month, months without lines
+    included, with the change from the calendar month before.
+
+    Lines are summed per product and month before any join.
+    """
+    value = T.DecimalType(38, 2)
+    month = F.trunc(utc_day(F.col("sold_at")), "month").alias("month")
+    units = sales.where(F.col("sold_at").isNotNull()).groupBy("product_id", month).agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units")
+    )
+    monthly = (
+        units.join(product.select("product_id", "retail_price", "product_class_id"), "product_id", "left")
+        .join(product_class, "product_class_id", "left")
+        .groupBy("product_class_name", "month")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.coalesce(F.sum(F.col("retail_price") * F.col("units")), F.lit(0)).cast(value).alias("sales_value"),
+        )
+    )
+    by_name = Window.partitionBy("product_class_name").orderBy("month")
+    # A row per class and month: each one also gives the empty months up to the next.
+    following = F.coalesce(F.lead("month").over(by_name), F.add_months("month", 1))
+    months = monthly.withColumn("following", following).select(
+        "product_class_name", "lines", "sales_value", F.col("month").alias("own"),
+        F.explode(F.sequence("month", F.add_months("following", -1), F.expr("interval 1 month"))).alias("month"),
+    )
+    filled = months.select(
+        "product_class_name",
+        "month",
+        F.when(F.col("month") == F.col("own"), F.col("lines")).otherwise(0).alias("lines"),
+        F.when(F.col("month") == F.col("own"), F.col("sales_value")).otherwise(F.lit(0).cast(value)).alias("sales_value"),
+    )
+    return filled.withColumn("change", (F.col("sales_value") - F.lag("sales_value").over(by_name)).cast(value))

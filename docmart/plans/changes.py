@@ -27,3 +27,9 @@ def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the change upsert: the collection after every event."""
     return changes.apply_changes(session.read_table(spark, tables_dir, "txn_buckets"), _changes(spark, tables_dir))
+
+
+def refresh_difference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows that the change feed adds to and removes from each document."""
+    before = session.read_table(spark, tables_dir, "txn_buckets")
+    return changes.fact_differences(before, apply_changes(spark, tables_dir))

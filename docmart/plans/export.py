@@ -42,3 +42,12 @@ def export_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run_etl(spark, export.first_per_id(export.typed_documents(lines)), wh)
     return spark.table(warehouse.qualified(wh.database, schemas.FACT_TABLE))
+
+
+def infer_document_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field the exported documents hold and the kinds of its values, found
+    from the documents alone; also writes them as a table with a column per key."""
+    found = export.top_level_values(_lines(spark, tables_dir))
+    path = session.job_path(spark, "infer_document_schema", tables_dir, "documents")
+    export.wide_documents(found).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return export.field_kinds(found)

@@ -65,3 +65,8 @@ def product_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products holding at least one percent of all sale lines."""
     return trading.frequent_products(_sales(spark, tables_dir))
+
+
+def monthly_class_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales value per class name and month, with the change from the month before."""
+    return trading.monthly_trend(_sales(spark, tables_dir), _product(spark, tables_dir), _product_class(spark, tables_dir))

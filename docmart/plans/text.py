@@ -143,3 +143,17 @@ def write_sanitized_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ts.write_texts(sanitized, path, text_col="sanitized_text")
     return ts.read_texts(spark, path)
+
+
+def corpus_character_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which characters the .txt files hold, how often, and in how many files.
+
+    Fails on text that is not valid UTF-8. Characters are summed per file before
+    they are shuffled.
+    """
+    files = ts.txt_files(_sources(spark, tables_dir)).where(F.col("text").isNotNull())
+    characters = files.select("source_id", F.explode(F.split(F.validate_utf8("text"), "")).alias("c")).where("c <> ''")
+    by_file = characters.groupBy("source_id", "c").agg(F.count("*").alias("n"))
+    return by_file.groupBy(F.ascii("c").alias("code_point")).agg(
+        F.sum("n").alias("occurrences"), F.count("*").alias("files")
+    )

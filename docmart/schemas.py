@@ -112,6 +112,7 @@ TABLES = {
     "txn_buckets": BUCKET,
     "bucket_export": EXPORT_LINE,
     "bucket_changes": BUCKET_CHANGE,
+    "bucket_changes_burst": BUCKET_CHANGE,
     "sale_transaction": SALE,
     "product": PRODUCT,
     "product_class": PRODUCT_CLASS,

@@ -152,3 +152,61 @@ def first_per_id(docs: DataFrame) -> DataFrame:
 def parse_export(lines: DataFrame) -> DataFrame:
     """Typed documents, one per ``_id`` from its first line; broken lines left out."""
     return first_per_id(typed_documents(parse_lines(lines)))
+
+
+def top_level_values(lines: DataFrame) -> DataFrame:
+    """``line_id, field, value`` of every top-level key of every document, read
+    without a declared schema."""
+    text = strip_whitespace(F.col("line"))
+    docs = lines.where(F.coalesce(_is_one_object(text), F.lit(False)))
+    keys = docs.select("line_id", F.explode(F.from_json(text, "map<string,variant>", _STRICT)).alias("field", "value"))
+    return keys.withColumn("value", F.coalesce("value", F.parse_json(F.lit("null"))))
+
+
+def wide_documents(values: DataFrame) -> DataFrame:
+    """One row per document with a column per key found, as JSON text; keys that a
+    document lacks are null. The keys become columns, so the driver lists them."""
+    keys = sorted(row[0] for row in values.select("field").distinct().collect())
+    return values.select("line_id", "field", F.to_json("value").alias("value")).groupBy("line_id").pivot("field", keys).agg(
+        F.first("value")
+    )
+
+
+def _kind(value: Column) -> Column:
+    """Name of the kind of a value, Extended JSON wrappers included."""
+    kind = F.schema_of_variant(value)
+    wrapper = F.regexp_extract(kind, r"^OBJECT<`?\$(oid|date|numberInt|numberLong)`?: [^,]*>$", 1)
+    return (
+        F.when(wrapper == "oid", "objectId")
+        .when(kind.rlike(r"^OBJECT<`?\$date`?: "), "date")
+        .when(wrapper.isin("numberInt", "numberLong") | (kind == "BIGINT"), "integer")
+        # Whole numbers beyond 64 bits are decimals without decimal places.
+        .when(kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
+        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "double")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(F.startswith(kind, F.lit("ARRAY")), "array")
+        .otherwise("object")
+    )
+
+
+def field_kinds(values: DataFrame) -> DataFrame:
+    """``field, kind, occurrences, documents``: how often each field holds each
+    kind of value. Fields of objects inside arrays are named ``array.field``."""
+    top = values.withColumn("kind", _kind(F.col("value")))
+    elements = top.where("kind = 'array'").select(
+        "line_id", "field", F.explode(F.col("value").cast("array<variant>")).alias("value")
+    )
+    objects = elements.where(_kind(F.col("value")) == "object").select(
+        "line_id", F.col("field").alias("array"), F.explode(F.col("value").cast("map<string,variant>")).alias("field", "value")
+    )
+    inner = objects.select(
+        "line_id", F.concat_ws(".", "array", "field").alias("field"),
+        _kind(F.coalesce("value", F.parse_json(F.lit("null")))).alias("kind"),
+    )
+    # First per document, so that documents are counted without keeping their ids.
+    by_document = top.select("line_id", "field", "kind").unionByName(inner).groupBy("line_id", "field", "kind").agg(
+        F.count("*").alias("n")
+    )
+    return by_document.groupBy("field", "kind").agg(F.sum("n").alias("occurrences"), F.count("*").alias("documents"))

@@ -275,6 +275,7 @@ VERSION = T.StructType(
 # Stored events are partitioned by key bucket and a 30-day period of their
 # start time, so a batch rewrites only the periods it changes.
 PERIOD_US = 30 * changes.DAY_US
+MINUTE_US = 60_000_000
 PERIOD = "period"
 
 EVENTS_STORED = T.StructType(
@@ -372,8 +373,10 @@ def start_bucket_version_history(
         redo = stored.join(affected, doc_bucket_period, "left_semi").drop("valid_to", "is_current")
         keep = stored.join(affected, doc_bucket_period, "left_anti")
         events = redo.unionByName(new).dropDuplicates(["change_id"])
-        # By day slots: a document changed very often in a period still spreads over tasks.
-        in_period = changes.next_time_within_key(events, ["document_key", PERIOD], "valid_from", "change_id", "_next_in")
+        # By minutes: a document whose changes crowd into a few hours still spreads over tasks.
+        in_period = changes.next_time_within_key(
+            events, ["document_key", PERIOD], "valid_from", "change_id", "_next_in", slot_us=MINUTE_US
+        )
         recomputed = (
             in_period
             .join(index_links.select("document_key", PERIOD, "_next_first"), ["document_key", PERIOD], "left")
@@ -404,8 +407,13 @@ def stored_versions(spark: SparkSession, home: str) -> DataFrame:
     )
 
 
-def bucket_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bucket_version_history(spark: SparkSession, tables_dir: str, table: str = "bucket_changes") -> DataFrame:
     """Run the version-history stream over the events available now; read the versions."""
-    home = job_home(spark, "bucket_version_history", tables_dir, "bucket_changes")
-    start_bucket_version_history(spark, table_stream(spark, tables_dir, "bucket_changes"), home).awaitTermination()
+    home = job_home(spark, f"version_history_{table}", tables_dir, table)
+    start_bucket_version_history(spark, table_stream(spark, tables_dir, table), home).awaitTermination()
     return stored_versions(spark, home)
+
+
+def bucket_version_history_burst(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version history over a feed in which one document's changes crowd into a day."""
+    return bucket_version_history(spark, tables_dir, "bucket_changes_burst")
