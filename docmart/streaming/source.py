@@ -13,18 +13,17 @@ def table_stream(
     tables_dir: str,
     table: str,
     schema: T.StructType | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Stream the files of one table of a tables folder.
 
     A table stored as a folder is streamed as it is; a table stored as one
     file is streamed from the tables folder filtered to that file name. New
-    files are picked up as they arrive.
+    files are picked up as they arrive. A backlog is taken in batches of
+    ``max_files_per_trigger`` files, which bounds what a merge holds at a time.
     """
     schema = schema or schemas.TABLES[table]
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     path = session.table_path(tables_dir, table)
     if storage.is_dir(spark, path):
         return reader.parquet(path)
