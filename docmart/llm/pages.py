@@ -122,12 +122,19 @@ def _bucket(name: str) -> int:
 def describe(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
     """One feature row per block."""
     rows = np.zeros((len(blocks), WIDTH), np.float32)
+    if not blocks:
+        return rows
     for row, (path, text) in zip(rows, blocks):
         for name in path:
             row[_bucket(name)] = 1
-        words = word_hashes(text)
-        row[PATH:PATH + WORDS] = np.sqrt(np.bincount((words % np.uint64(WORDS)).astype(np.int64), minlength=WORDS) / len(words))
-        row[-3:] = np.log1p(len(words)) / 4, text[-1] in ".!?:\"'", 1
+        row[-2:] = text[-1] in ".!?:\"'", 1
+    # Single spaces part a block's words, so those of the whole page are hashed together.
+    sizes = np.array([text.count(" ") + 1 for _, text in blocks])
+    words = (word_hashes(" ".join(text for _, text in blocks)) % np.uint64(WORDS)).astype(np.int64)
+    places = np.repeat(np.arange(len(blocks)), sizes) * WORDS + words
+    counts = np.bincount(places, minlength=len(blocks) * WORDS).reshape(-1, WORDS)
+    rows[:, PATH:PATH + WORDS] = np.sqrt(counts / sizes[:, None])
+    rows[:, -3] = np.log1p(sizes) / 4
     return rows
 
 
