@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # Optional minus, digits, optionally a point and more digits; nothing else.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
+# Digits, optionally a point and more digits; nothing else.
+PRICE = r"^[0-9]+(\.[0-9]+)?\z"
+
 # Exact type for parsed money text: 20 integer digits, 18 decimal places.
 MONEY = T.DecimalType(38, 18)
 
@@ -25,3 +28,8 @@ def parse_plain_decimal(c: Column, dtype: T.DecimalType = MONEY) -> Column:
     gives null.
     """
     return F.when(is_plain_decimal(c), c.try_cast(dtype))
+
+
+def parse_price(c: Column) -> Column:
+    """Price text without a sign as a double; other text gives null."""
+    return F.when(c.rlike(PRICE), c.try_cast(T.DoubleType()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart import schemas, session, storage
-from docmart.operators import checks, nested, trading
+from docmart.operators import checks, nested, portfolio, trading
 from docmart.plans.etl import Warehouse, load_dim_fact, run_etl
 from docmart.sources import documents, warehouse
 
@@ -188,3 +188,13 @@ def approx_accounts_per_symbol(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amount per symbol."""
     return trading.approx_amount_quantiles(buckets(spark, tables_dir))
+
+
+def yearly_realized_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and proceeds of units bought and sold, first in, first out, per account, symbol and year."""
+    return portfolio.realized_gains(buckets(spark, tables_dir))
+
+
+def monthly_account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end value of each account's holdings at latest traded prices."""
+    return portfolio.monthly_statements(buckets(spark, tables_dir))
