@@ -1,9 +1,9 @@
 """Group documents whose sets of word shingles are nearly the same.
 
-1. Every text gets a MinHash signature of one byte per hash function.
+1. Every text gets a MinHash signature of 16 bits per hash function.
 2. Signatures are cut into chunks. Two signatures that differ in at most
-   ``distance`` bytes have, by the pigeonhole principle, a chunk that differs in
-   at most ``distance // chunks`` of them. Each way of leaving out so many bytes
+   ``distance`` places have, by the pigeonhole principle, a chunk that differs in
+   at most ``distance // chunks`` of them. Each way of leaving out so many places
    of a chunk is a key, so all such pairs share a key.
 3. All documents of a key are tied to its least one, unless their signatures are
    far apart: as many rows as keys, however large a group is. The connected
@@ -40,7 +40,10 @@ TASK_SHINGLES = 2_000_000
 class Signatures:
     """How signatures are made and searched.
 
-    At a similarity of 0.8 a byte differs with a chance of 0.2: 12 of 60 on
+    A key holds four places: 64 bits, so that unrelated texts do not share one by
+    chance in a corpus of billions.
+
+    At a similarity of 0.8 a place differs with a chance of 0.2: 12 of 60 on
     average, and over ``distance`` in two of 10,000 pairs. Those, too, share a
     key in all but one of a million cases. ``related`` is the larger distance up
     to which a document is tied to the least one of its key; half of all shingles
@@ -67,20 +70,20 @@ class Signatures:
 
 
 def sign(shingles: np.ndarray, size: int) -> np.ndarray:
-    """The low byte of the least value of each of ``size`` hash functions."""
+    """The low 16 bits of the least value of each of ``size`` hash functions."""
     factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     least = np.full(size, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         values = shingles[start:start + 4096, None] * factors
         least = np.minimum(least, (values ^ (values >> np.uint64(32))).min(0))
-    return mix(least).astype(np.uint8)
+    return mix(least).astype(np.uint16)
 
 
 def keys_of(signatures: np.ndarray, places: np.ndarray) -> np.ndarray:
     """One 64-bit key for each row of signatures and each row of places."""
     keys = np.broadcast_to(np.arange(len(places), dtype=np.uint64), (len(signatures), len(places)))
     for i in range(places.shape[1]):
-        keys = keys * np.uint64(257) + signatures[:, places[:, i]].astype(np.uint64)
+        keys = keys * np.uint64(65537) + signatures[:, places[:, i]].astype(np.uint64)
     return mix(keys).astype(np.int64)
 
 
@@ -113,12 +116,12 @@ def related_pairs(sets: DataFrame, signatures: Signatures) -> DataFrame:
     def keys(column: pd.Series) -> pd.Series:
         if not len(column):
             return pd.Series(dtype=object)
-        found = np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
+        found = np.frombuffer(b"".join(column), np.uint16).reshape(len(column), -1)
         return pd.Series(list(keys_of(found, places)))
 
     @F.pandas_udf("long")
     def distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), signatures.size) for x in (a, b))
+        a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), signatures.size) for x in (a, b))
         return pd.Series((a != b).sum(1))
 
     keyed = sets.select("node", F.explode(keys("signature")).alias("key"))

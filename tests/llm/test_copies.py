@@ -126,3 +126,17 @@ def test_every_stage_reads_odd_and_empty_documents(spark):
             out = stage(spark, docs, folder)
             assert name == "packing" or out.columns == docs.columns
             out.collect()
+
+
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    """Many texts that are a third one passage come before the pairs, and share keys with them."""
+    rng = random.Random(5)
+    own = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = own(40)
+    rows = [(i, " ".join(passage + own(80))) for i in range(3000)]
+    for i in range(3000, 3200, 2):
+        words = passage + own(80)
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-10] + own(10)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(docs, words=2).collect()}
+    assert got == {i: i - i % 2 if i >= 3000 else i for i, _ in rows}
