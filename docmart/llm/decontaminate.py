@@ -1,14 +1,15 @@
 """Find benchmark questions and answers inside corpus documents.
 
-One Aho-Corasick automaton holds every window of the normalised benchmark
-texts. Each document is normalised and scanned once; what the automaton finds
-is mapped back to words, and from there to character offsets of the original.
+One Aho-Corasick automaton holds the normalised benchmark texts. Each document is
+normalised and scanned once; what the automaton finds is mapped back to words,
+and from there to character offsets of the original.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -29,42 +30,70 @@ def lower_ascii(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def benchmark_windows(items: list[tuple[str, str]], window: int) -> dict[str, set[str]]:
-    """Each normalised window with the ids of the items that hold it. An item
-    shorter than a window is one window; an item without words has none."""
-    windows: dict[str, set[str]] = {}
-    for item_id, text in items:
-        words = WORD.findall(lower_ascii(text or ""))
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            windows.setdefault(" ".join(words[i:i + window]), set()).add(item_id)
-    return windows
-
-
-def build_automaton(windows: dict[str, set[str]]) -> ahocorasick.Automaton:
-    """Windows are delimited by spaces, so that only whole words match."""
-    automaton = ahocorasick.Automaton()
-    for text, ids in windows.items():
-        automaton.add_word(f" {text} ", (len(text) + 2, text.count(" ") + 1, tuple(sorted(ids))))
-    if windows:
-        automaton.make_automaton()
-    return automaton
+class BenchmarkIndex:
+    """An automaton over the benchmark, and the items' words.
 
+    Of each item it holds the blocks of ``block`` words that follow one another,
+    so it grows with the benchmark's text alone: every window holds a whole block,
+    from which a match is extended word by word. An item shorter than a window is
+    one block; an item without words has none.
+    """
 
-def scan_text(automaton: ahocorasick.Automaton, text: str | None) -> tuple[int, int, list[str], list[tuple[int, int]]]:
+    def __init__(self, items: list[tuple[str, str]], window: int):
+        self.window, block = window, (window + 1) // 2
+        # Items of the same words, such as short answers, are looked for once.
+        ids: dict[tuple[str, ...], set[str]] = {}
+        for item_id, text in items:
+            ids.setdefault(tuple(map(sys.intern, WORD.findall(lower_ascii(text or "")))), set()).add(item_id)
+        self.words, self.ids = list(ids), list(ids.values())
+        places: dict[str, list[tuple[int, int]]] = {}
+        for item, words in enumerate(self.words):
+            n = block if len(words) >= window else len(words)
+            for at in range(0, len(words) - n + 1, n or 1):
+                if n:
+                    places.setdefault(f" {' '.join(words[at:at + n])} ", []).append((item, at))
+        # Blocks are delimited by spaces, so that only whole words match.
+        self.automaton = ahocorasick.Automaton()
+        for text, own in places.items():
+            self.automaton.add_word(text, (len(text), own))
+        if places:
+            self.automaton.make_automaton()
+
+    def matches(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Item, first word and end of every longest run of words that a text
+        shares with an item and that holds a window."""
+        if not words or not len(self.automaton):
+            return
+        starts, ends = None, {}
+        for last, (length, places) in self.automaton.iter(f" {' '.join(words)} "):
+            if starts is None:
+                starts = np.cumsum([0] + [len(w) + 1 for w in words])
+            found = int(np.searchsorted(starts, last - length + 1))
+            for item, at in places:
+                own, shift = self.words[item], found - at
+                if found < ends.get((item, shift), 0):
+                    continue  # within a run already followed
+                first, end = found, found
+                while first > max(0, shift) and words[first - 1] == own[first - 1 - shift]:
+                    first -= 1
+                while end < min(len(words), shift + len(own)) and words[end] == own[end - shift]:
+                    end += 1
+                ends[item, shift] = end
+                if end - first >= min(self.window, len(own)):
+                    yield item, first, end
+
+
+def scan_text(index: BenchmarkIndex, text: str | None) -> tuple[int, int, list[str], list[tuple[int, int]]]:
     """Words, words inside any window, items found, and their spans in ``text``."""
     lowered = lower_ascii(text or "")
     words = WORD.findall(lowered)
-    found = list(automaton.iter(f" {' '.join(words)} ")) if words and len(automaton) else []
+    found = list(index.matches(words))
     if not found:
         return len(words), 0, [], []
-    starts = np.cumsum([0] + [len(w) + 1 for w in words])
     covered = np.zeros(len(words) + 1, dtype=np.int64)
-    items: set[str] = set()
-    for end, (length, n, ids) in found:
-        first = int(np.searchsorted(starts, end - length + 1))
+    for _, first, end in found:
         covered[first] += 1
-        covered[first + n] -= 1
-        items.update(ids)
+        covered[end] -= 1
     hit = np.cumsum(covered[:-1]) > 0
     spans: list[tuple[int, int]] = []
     for i, word in enumerate(WORD.finditer(lowered)):
@@ -73,7 +102,7 @@ def scan_text(automaton: ahocorasick.Automaton, text: str | None) -> tuple[int,
                 spans[-1] = (spans[-1][0], word.end())
             else:
                 spans.append(word.span())
-    return len(words), int(hit.sum()), sorted(items), spans
+    return len(words), int(hit.sum()), sorted(set().union(*(index.ids[item] for item, _, _ in found))), spans
 
 
 def read_benchmark(items: DataFrame, id_col: str, text_col: str, max_chars: int) -> list[tuple[str, str]]:
@@ -93,7 +122,7 @@ def find_contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     window: int = 13,
-    max_chars: int = 50_000_000,
+    max_chars: int = 10_000_000,
 ) -> DataFrame:
     """Per document: its words, those inside benchmark windows, and where.
 
@@ -101,17 +130,17 @@ def find_contamination(
     row; spans are character offsets into the original text, end exclusive.
     A null or empty text has no words; an empty benchmark finds nothing; rows
     that repeat are each reported; an item without an id counts under the id "".
-    Other columns of ``docs`` are not read. The benchmark is sent to every task,
-    so one of more than ``max_chars`` characters is refused.
+    Other columns of ``docs`` are not read. Every task holds the whole benchmark, at
+    about 60 bytes a character, so one of more than ``max_chars`` is refused.
     """
-    windows = benchmark_windows(read_benchmark(benchmark, item_id_col, item_text_col, max_chars), window)
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
+    items = read_benchmark(benchmark, item_id_col, item_text_col, max_chars)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def make() -> Callable[[pd.DataFrame], pd.DataFrame]:
-        automaton = build_automaton(shared.value)
+        index = BenchmarkIndex(shared.value, window)
 
         def scan(batch: pd.DataFrame) -> pd.DataFrame:
-            rows = [scan_text(automaton, text) for text in batch["text"]]
+            rows = [scan_text(index, text) for text in batch["text"]]
             return pd.DataFrame({
                 "id": batch["id"],
                 "n_words": [r[0] for r in rows],
