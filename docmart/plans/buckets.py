@@ -116,7 +116,6 @@ def declared_schema_load_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.for_job(spark, "declared_load", tables_dir)
     warehouse.ensure_database(spark, wh.database, wh.database_path)
     warehouse.load_declared(
-        spark,
         nested.dimension_rows(buckets(spark, tables_dir)),
         wh.database,
         schemas.DIM_TABLE,

@@ -1,11 +1,14 @@
 """Warehouse tables in the session catalog: full-replace loads and declared tables.
 
-Tables are external (explicit location), so a rerun in a new session can
-replace a table whose files already exist.
+Tables are external. Each load writes its rows to a folder of its own and then
+points the table there, so a load that fails leaves the table as it was. Folders
+of earlier loads stay for readers that are still on them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +25,20 @@ def qualified(database: str, table: str) -> str:
 
 
 def truncate_load(df: DataFrame, database: str, table: str, location: str) -> None:
-    """Replace a table's rows and schema with ``df`` (the staged file's types win)."""
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(qualified(database, table))
+    """Replace a table's rows and schema with ``df`` (the staged file's types win).
+
+    The rows go to a new folder under ``location``.
+    """
+    spark, name = df.sparkSession, qualified(database, table)
+    folder = f"{location}/load-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, folder, "parquet", stored)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -31,17 +46,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_declared(
-    spark: SparkSession, df: DataFrame, database: str, table: str, schema: T.StructType, location: str
-) -> None:
-    """Create the table with its declared schema if absent, then replace its rows.
+def load_declared(df: DataFrame, database: str, table: str, schema: T.StructType, location: str) -> None:
+    """Replace the rows of a table with a declared schema, and create it if absent.
 
     The table keeps its declared types: input columns are cast to them.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    name = qualified(database, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'")
-    conform(df, schema).write.insertInto(name, overwrite=True)
+    truncate_load(conform(df, schema), database, table, location)
 
 
 def row_counts(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
@@ -56,5 +66,3 @@ def row_counts(spark: SparkSession, database: str, tables: list[str]) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docmart import schemas
 from docmart.operators import nested
@@ -86,6 +87,19 @@ def test_truncate_load_keeps_only_last_input(spark, tmp_dir):
     assert [r.amount for r in spark.table("t_load.transactions_FACT").collect()] == [5]
 
 
+def test_failed_load_keeps_the_table(spark, tmp_dir):
+    warehouse.ensure_database(spark, "t_failed", f"{tmp_dir}/wh")
+    rows = spark.range(3).selectExpr("id", "cast(id as string) AS name")
+    warehouse.truncate_load(rows, "t_failed", "t", f"{tmp_dir}/wh/t")
+    broken = rows.withColumn("name", F.when(F.col("id") == 2, F.raise_error(F.lit("stopped"))).otherwise("new"))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.truncate_load(broken, "t_failed", "t", f"{tmp_dir}/wh/t")
+    assert sorted(r.name for r in spark.table("t_failed.t").collect()) == ["0", "1", "2"]
+    declared = StructType.fromDDL("name string, id string")
+    warehouse.load_declared(rows, "t_failed", "t", declared, f"{tmp_dir}/wh/t")
+    assert spark.table("t_failed.t").dtypes == [("name", "string"), ("id", "string")]
+
+
 def test_etl_rerun_and_staging(spark, tmp_dir):
     docs = docs_df(spark, [("a", 1, 2, T0, T0, [tx(1), tx(2)]), ("b", 1, 0, T0, T0, [])])
     wh = Warehouse.under(tmp_dir, "t_etl")
