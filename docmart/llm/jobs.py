@@ -94,7 +94,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines its source repeats on over a tenth of its documents."""
+    """Every document without the lines its source repeats: on over a tenth of its
+    documents, or a thousandth for long lines."""
     return lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 
