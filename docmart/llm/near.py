@@ -6,8 +6,9 @@
    at most ``distance // chunks`` of them. Each way of leaving out so many places
    of a chunk is a key, so all such pairs share a key.
 3. All documents of a key are tied to its least one, unless their signatures are
-   far apart: as many rows as keys, however large a group is. The connected
-   documents are a family.
+   far apart: as many rows as keys, however large a group is. Where some are, as
+   with a short text that many longer ones hold, all documents of the key are
+   compared by their signatures. The connected documents are a family.
 4. Each family's whole shingle sets are compared exactly, by a search that never
    looks at a document again once it is linked. What is linked is a group.
 
@@ -34,6 +35,8 @@ from docmart.llm.tables import if_small, map_rows, store
 
 # Shingles whose sets one task compares at a time: 8 bytes each.
 TASK_SHINGLES = 2_000_000
+# Signatures that one task compares at a time.
+TASK_SIGNATURES = 10_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,7 @@ class Signatures:
     At a similarity of 0.8 a place differs with a chance of 0.2: 12 of 60 on
     average, and over ``distance`` in two of 10,000 pairs. Those, too, share a
     key in all but one of a million cases. ``related`` is the larger distance up
-    to which a document is tied to the least one of its key; half of all shingles
-    in common is about 30.
+    to which documents of a key are tied; half of all shingles in common is about 30.
     """
 
     chunks: int = 12
@@ -107,9 +109,56 @@ def profiles(docs: DataFrame, words: int, signatures: Signatures) -> DataFrame:
     return map_rows(docs, make, "id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
+def deal(members: DataFrame, most: int, name: str) -> DataFrame:
+    """``node, family, task, block, other``: where the members of each family meet.
+
+    ``members`` has ``node, family, size``. Small families share a task. One of
+    more than ``most`` in sum is dealt into blocks, and each two blocks meet.
+    """
+    volume = members.groupBy("family").agg(F.sum("size").alias("volume"))
+    total = volume.agg(F.sum("volume")).first()[0] or 0
+    blocks = F.ceil(F.col("volume") / most).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.struct(
+            F.col("family").alias("task"), F.least(own, other).alias("block"), F.greatest(own, other).alias("other")
+        ),
+    )
+    together = F.array(F.struct(
+        F.pmod(F.xxhash64("family"), F.lit(total // most + 1)).alias("task"),
+        F.lit(-1).alias("block"), F.lit(-1).alias("other"),
+    ))
+    dealt = members.join(volume.select("family", blocks.alias("blocks")), "family").select(
+        "node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(together)).alias("at")
+    )
+    return store(dealt.select("node", "family", "at.*"), name)
+
+
+def tie_signatures(signatures: np.ndarray, related: int) -> list[tuple[int, int]]:
+    """Ties that connect all signatures which pairs of at most ``related``
+    different places connect: a breadth-first search, one column a signature."""
+    waiting, ties, found = np.arange(signatures.shape[1]), [], deque()
+    left = signatures
+    while len(waiting):
+        if not found:
+            found.append(int(waiting[0]))
+            waiting, left = waiting[1:], left[:, 1:]
+        at = found.popleft()
+        near = (left != signatures[:, at, None]).sum(0, dtype=np.uint16) <= related
+        if near.any():
+            ties += [(at, int(i)) for i in waiting[near]]
+            found.extend(int(i) for i in waiting[near])
+            waiting, left = waiting[~near], left[:, ~near]
+    return ties
+
+
 def related_pairs(sets: DataFrame, signatures: Signatures) -> DataFrame:
-    """Tie every set to the least one of each key it shares, if their signatures
-    are close enough."""
+    """Ties that connect all sets which share a key and whose signatures are close enough.
+
+    Every set is tied to the least one of each of its keys. Sets too far from that
+    one may still be close to others of the key, so these are all compared.
+    """
     places = signatures.kept_places
 
     @F.pandas_udf("array<long>")
@@ -124,16 +173,33 @@ def related_pairs(sets: DataFrame, signatures: Signatures) -> DataFrame:
         a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), signatures.size) for x in (a, b))
         return pd.Series((a != b).sum(1))
 
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("family", kind="stable")
+        nodes, families = group["node"].to_numpy(), group["family"].to_numpy()
+        columns = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), -1).T.copy()
+        edges = [0, *(np.flatnonzero(np.diff(families)) + 1).tolist(), len(group)]
+        ties = {
+            (nodes[start + b], nodes[start + a])
+            for start, end in zip(edges, edges[1:]) for a, b in tie_signatures(columns[:, start:end], signatures.related)
+        }
+        return pd.DataFrame(list(ties), columns=["node", "least"], dtype="int64")
+
     keyed = sets.select("node", F.explode(keys("signature")).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    ties = keyed.join(shared, "key").where("node <> least").select("node", "least").distinct()
+    members = store(keyed.join(shared, "key"), "near-keyed")
     signed = sets.select("node", "signature")
-    return (
-        ties.join(signed, "node")
+    ties = store(
+        members.where("node <> least").select("node", "least").distinct().join(signed, "node")
         .join(signed.select(F.col("node").alias("least"), F.col("signature").alias("least_signature")), "least")
-        .where(distance("signature", "least_signature") <= signatures.related)
-        .select("node", "least")
+        .select("node", "least", (distance("signature", "least_signature") <= signatures.related).alias("close")),
+        "near-ties",
     )
+    # With two sets in a key, there is no other to be close to.
+    apart = members.where("n > 2").join(ties.where("NOT close"), ["node", "least"]).select("key").distinct()
+    mixed = members.join(apart, "key", "left_semi").select("node", F.col("key").alias("family"), F.lit(1).alias("size"))
+    dealt = deal(mixed, TASK_SIGNATURES, "near-mixed")
+    more = dealt.join(signed, "node").groupBy("task", "block", "other").applyInPandas(compare, "node long, least long")
+    return ties.where("close").select("node", "least").union(more)
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -175,31 +241,9 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare the whole texts of each family; returns the links found.
-
-    Small families share a task. One with more shingles than a task takes is
-    dealt into blocks, and each two blocks are compared together.
-    """
-    volume = families.groupBy("family").agg(F.sum("n_shingles").alias("volume"))
-    total = volume.agg(F.sum("volume")).first()[0] or 0
-    blocks = F.ceil(F.col("volume") / TASK_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(
-            F.col("family").alias("task"), F.least(own, other).alias("block"), F.greatest(own, other).alias("other")
-        ),
-    )
-    together = F.array(F.struct(
-        F.pmod(F.xxhash64("family"), F.lit(total // TASK_SHINGLES + 1)).alias("task"),
-        F.lit(-1).alias("block"), F.lit(-1).alias("other"),
-    ))
-    dealt = store(
-        families.join(volume.select("family", blocks.alias("blocks")), "family").select(
-            "node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(together)).alias("at")
-        ),
-        "near-dealt",
-    )
+    """Compare the whole texts of each family; returns the links found."""
+    members = families.select("node", "family", F.col("n_shingles").alias("size"))
+    dealt = deal(members, TASK_SHINGLES, "near-dealt")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -210,7 +254,7 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     texts = docs.select(F.col("id").alias("node"), "text").join(if_small(dealt), "node")
-    return texts.select("node", "family", "text", "at.*").groupBy("task", "block", "other").applyInPandas(
+    return texts.select("node", "family", "text", "task", "block", "other").groupBy("task", "block", "other").applyInPandas(
         compare, "a long, b long"
     )
 

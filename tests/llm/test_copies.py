@@ -140,3 +140,20 @@ def test_near_duplicates_among_texts_that_share_a_passage(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.component_id for r in near.near_duplicates(docs, words=2).collect()}
     assert got == {i: i - i % 2 if i >= 3000 else i for i, _ in rows}
+
+
+@pytest.mark.parametrize("task_signatures", [10_000, 2])
+def test_close_signatures_are_tied_though_each_key_has_an_earlier_one_far_away(spark, monkeypatch, task_signatures):
+    """As with two short texts that stand inside many longer ones."""
+    monkeypatch.setattr(near, "TASK_SIGNATURES", task_signatures)  # the small one deals a key's sets into blocks
+    settings, rng = near.Signatures(), np.random.default_rng(2)
+    some = lambda *shape: rng.integers(0, 1 << 16, shape, dtype=np.uint16)
+    places = settings.kept_places
+    far, pair = some(len(places), settings.size), np.repeat(some(1, settings.size), 2, 0)
+    pair[1, rng.choice(settings.size, settings.distance, replace=False)] ^= np.uint16(1)
+    for own, kept in zip(far, places):
+        own[kept] = pair[0, kept]
+    rows = [(i, 9, bytearray(x.tobytes())) for i, x in enumerate([*far, *pair])]
+    sets = spark.createDataFrame(rows, "node long, n_shingles long, signature binary")
+    ties = {tuple(r) for r in near.related_pairs(sets, settings).select("least", "node").collect()}
+    assert ties == {(len(far), len(far) + 1)}
