@@ -4,13 +4,15 @@ Templates and texts are cut into runs of words, and of each few neighbouring
 runs only the one with the least hash is kept as a fingerprint (winnowing). An
 inverted index from fingerprints to their places in the templates names the
 templates a text may hold, and where. There the two are aligned word by word
-within a band, which tells how much of the template is there and its span.
+within a band, which tells how much of the template is there and its span. Words
+that tell licences apart, such as version numbers, must be the same in both.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -26,10 +28,6 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -41,11 +39,57 @@ TEMPLATES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("CC0-1.0", "Licensed under CC0."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons Zero v1.0 Universal License."),
+    ("CC0-1.0", "This work is marked with CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+                "to this work."),
+    ("Unlicense", "Released under the Unlicense."),
+    ("Unlicense", "Licensed under the Unlicense."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+for version in ("1.0", "2.0"):
+    TEMPLATES += [
+        (f"EPL-{version}", f"Licensed under the Eclipse Public License, version {version}."),
+        (f"EPL-{version}", f"Licensed under the Eclipse Public License v{version}."),
+        (f"EPL-{version}", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                           f"Public License v{version}"),
+    ]
+for short, title, versions in (
+    ("GPL", "General Public License", ("1", "2", "3")),
+    ("LGPL", "Library General Public License", ("2",)),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "Affero General Public License", ("3",)),
+):
+    # A notice that names its version has more words in common with that one's templates.
+    TEMPLATES += [(short, f"Licensed under the GNU {title}.")]
+    for version in versions:
+        name = f"{short}-{version if '.' in version else version + '.0'}"
+        TEMPLATES += [
+            (name, f"This work is licensed under the GNU {title}, version {version}."),
+            (name, f"Licensed under the GNU {title}, version {version}."),
+            (name, f"Licensed under the GNU {title} v{version}."),
+            (name, f"Licensed under the {short}v{version}."),
+            (name, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   f"{title} as published by the Free Software Foundation, either version {version} of the License, or "
+                   "(at your option) any later version."),
+        ]
+# The parts of a Creative Commons licence, as written in short and in full.
+PARTS = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share Alike"), "ND": ("NoDerivatives", "NoDerivs")}
+for parts, version in product(((), ("SA",), ("NC",), ("ND",), ("NC", "SA"), ("NC", "ND")), ("1.0", "2.0", "2.5", "3.0", "4.0")):
+    code = "-".join(("BY", *parts))
+    scope = {"3.0": " Unported", "4.0": " International"}.get(version, "")
+    TEMPLATES += [(f"CC-{code}-{version}", f"Licensed under CC {code} {version}.")] + [
+        (f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {'-'.join(('Attribution', *full))} {version}{scope} License.")
+        for full in product(*(PARTS[part] for part in parts))
+    ]
+
+# Words that tell licences apart; so do numbers, where the template has any.
+TELLING = frozenset(
+    "lesser affero nc nd sa noncommercial commercial sharealike alike noderivatives noderivs derivatives derivative".split()
+)
+NUMBERS = frozenset(f"{v}{i}" for v in ("", "v") for i in range(10))
 
 RUN, NEIGHBOURS = 3, 2
 
@@ -69,6 +113,7 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         self.words = [WORD.findall(lower_ascii(text)) for _, text in templates]
+        self.telling = [TELLING | NUMBERS if NUMBERS & set(words) else TELLING for words in self.words]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, (_, text) in enumerate(templates):
             # All runs, not only the winnowed: a template's edge then matches any text's choice.
@@ -88,19 +133,28 @@ class TemplateIndex:
         return found
 
 
-def align(template: list[str], words: list[str], start: int, band: int) -> tuple[int, int, int]:
+def align(
+    template: list[str], words: list[str], start: int, band: int, telling: frozenset[str] = frozenset()
+) -> tuple[int, int, int]:
     """Most template words found in order near ``start``, and the first and last
-    text word matched. Each may drift by up to ``band`` words."""
-    best = {}
+    text word matched. Each may drift by up to ``band`` words. A word of
+    ``telling`` may neither be missing from the text nor come on top, and it
+    follows a matched word: a number further on is no version."""
+    # By the last text word read; -1 is before the text.
+    best = {j: (0, 0, 0) for j in range(max(-1, start - band - 1), max(0, min(len(words), start + band)))}
     for i, word in enumerate(template):
         row = {}
-        for j in range(max(0, start + i - band), min(len(words), start + i + band + 1)):
-            options = [best.get(j, (0, 0, 0)), row.get(j - 1, (0, 0, 0))]
-            if words[j] == word:
+        for j in range(max(-1, start + i - band), max(0, min(len(words), start + i + band + 1))):
+            options = [best[j]] if j in best and word not in telling else []
+            if j - 1 in row and (not row[j - 1][0] or words[j] not in telling):
+                options.append(row[j - 1])
+            if j >= 0 and words[j] == word and j - 1 in best:
                 # Of alignments as good, the one that starts last is the tightest.
-                n, first, _ = best.get(j - 1, (0, 0, 0))
-                options.append((n + 1, first if n else j, -j))
-            row[j] = max(options)
+                n, first, last = best[j - 1]
+                if word not in telling or not n or -last == j - 1 or words[j - 1] in ("v", "version"):
+                    options.append((n + 1, first if n else j, -j))
+            if options:
+                row[j] = max(options)
         best = row
     n, first, last = max(best.values(), default=(0, 0, 0))
     return n, first, -last
@@ -116,7 +170,7 @@ def scan_licenses(index: TemplateIndex, text: str | None, coverage: float, band:
     words = [m.group() for m in found]
     notices = []
     for t, start in starts:
-        n, first, last = align(index.words[t], words, start, band)
+        n, first, last = align(index.words[t], words, start, band, index.telling[t])
         if n >= coverage * len(index.words[t]):
             notices.append((-n, -n / len(index.words[t]), first, last, index.names[t]))
     taken, kept = [], []
@@ -137,7 +191,8 @@ def find_licenses(
 ) -> DataFrame:
     """One row per licence notice: ``id_col, license, coverage, start, end``.
 
-    ``coverage`` is the least share of a template's words that must be there; the
+    ``coverage`` is the least share of a template's words that must be there, with
+    all that tell licences apart; the
     span is in characters, end exclusive. Texts that are null, empty or without a
     notice have no row; repeated rows have theirs each. Other columns are not read.
     """
