@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 # How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 
 PIECE = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
@@ -80,11 +81,16 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def load_encoder(tokenizer_dir: str) -> tiktoken.Encoding:
-    """The byte-level BPE of 50,257 ids; text that looks like a special token
-    is ordinary text."""
+    """The byte-level BPE of 50,257 ids, of which the last is the special token."""
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
+def encode(encoder: tiktoken.Encoding, text: str | None) -> list[int]:
+    """A text's ids. Where it quotes the special token, that is one id, as the
+    tokenizers library has it."""
+    return encoder.encode(text or "", allowed_special="all")
 
 
 def pack_documents(
@@ -124,7 +130,7 @@ def pack_documents(
         for batch in batches:
             task = int(batch["task"].iloc[0]) << 33 if len(batch) else 0
             for doc_id, text in zip(batch["id"], batch["text"]):
-                ids = np.array(encoder.encode_ordinary(text or "") + [end_id], dtype="<u4")
+                ids = np.array(encode(encoder, text) + [end_id], dtype="<u4")
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]
                     piece = (doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids))
