@@ -21,6 +21,7 @@ from docmart.llm import (
     pages,
     quality,
     secrets,
+    token_counts,
 )
 from docmart.llm.tables import in_fold
 from docmart.session import read_table
@@ -110,3 +111,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its coverage and span."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4096."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), model)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
