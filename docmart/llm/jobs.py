@@ -19,6 +19,7 @@ from docmart.llm import (
     near,
     packing,
     pages,
+    phrases,
     quality,
     secrets,
     token_counts,
@@ -118,3 +119,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), model)
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most often stand together only."""
+    return phrases.find_phrases(read_table(spark, tables_dir, "documents"))

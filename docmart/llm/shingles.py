@@ -30,14 +30,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _hash_segment(raw: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+def hash_words(raw: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash, the start and the end of every word of some bytes."""
     global _UP, _DOWN
     if len(raw) >= len(_UP):
         _UP, _DOWN = (_powers(int(p[1]), 2 * len(raw)) for p in (_UP, _DOWN))
     edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps[raw], [True]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _UP[:len(raw)])])
-    return mix((sums[ends] - sums[starts]) * _DOWN[starts])
+    return mix((sums[ends] - sums[starts]) * _DOWN[starts]), starts, ends
 
 
 def word_hashes(text: str | None, gaps: np.ndarray = WHITE_SPACE) -> np.ndarray:
@@ -50,9 +51,9 @@ def word_hashes(text: str | None, gaps: np.ndarray = WHITE_SPACE) -> np.ndarray:
         if not len(ends):  # one word of a megabyte or more: take the rest together
             break
         end = start + _SEGMENT + int(ends[0])
-        parts.append(_hash_segment(raw[start:end], gaps))
+        parts.append(hash_words(raw[start:end], gaps)[0])
         start = end
-    return np.concatenate([*parts, _hash_segment(raw[start:], gaps)])
+    return np.concatenate([*parts, hash_words(raw[start:], gaps)[0]])
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
