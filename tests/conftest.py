@@ -49,6 +49,15 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def many_parts(spark):
+    """Keep small shuffles in as many tasks as large ones have."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="docmart-run-")
