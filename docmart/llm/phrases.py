@@ -16,7 +16,6 @@ Words travel as 64-bit hashes; their texts are joined to the results.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,11 +34,13 @@ BREAKS[[*b".,;:!?", 10, 11, 12, 13]] = True
 GAPS = BREAKS.copy()
 GAPS[[9, 32]] = True
 
-# Words of one automaton, and bytes of text hashed at a time: they bound a task's memory.
+# Words of one automaton, and bytes of text whose runs one range holds: they bound a
+# task's memory. An automaton is cut into as many parts as there are ranges, so raise both
+# for corpora of many terabytes, lest the parts hold a few runs each.
 AUTOMATON_WORDS = 1_000_000
+RANGE_BYTES = 8 << 20
+# Bytes of text hashed at a time.
 SEGMENT = 1 << 20
-# Bytes of text whose runs one range holds.
-RANGE_BYTES = 16 << 20
 # Documents whose runs tell where ranges end. It only evens out their sizes.
 SAMPLED_DOCS = 2_000
 
@@ -75,15 +76,21 @@ class CountAutomaton:
     def pack(self) -> bytes:
         """The automaton in few bytes: words by their number in a list, small numbers as such."""
         words, numbers = np.unique(np.concatenate(self.labels), return_inverse=True)
-        ends = np.cumsum([len(x) for x in self.labels])[:-1]
-        small = [x.astype(np.min_scalar_type(int(x.max()))) for x in (numbers, *self.children, self.weights)]
-        return pickle.dumps((words, ends, small), protocol=5)
+        arrays = [words, *np.split(numbers, np.cumsum([len(x) for x in self.labels])[:-1]), *self.children, self.weights]
+        arrays = [x.astype(np.min_scalar_type(int(x.max()))) for x in arrays]
+        sizes = np.array([(x.itemsize, len(x)) for x in arrays], np.uint32)
+        return b"".join([sizes.tobytes(), *[x.tobytes() for x in arrays]])
 
     @classmethod
     def unpack(cls, data: bytes) -> CountAutomaton:
-        words, ends, (numbers, *children, weights) = pickle.loads(data)
+        n = 2 * LONGEST + 1
+        sizes, at, arrays = np.frombuffer(data, np.uint32, 2 * n).reshape(n, 2).tolist(), 8 * n, []
+        for itemsize, length in sizes:
+            arrays.append(np.frombuffer(data, f"u{itemsize}", length, at))
+            at += itemsize * length
         self = cls.__new__(cls)
-        self.labels, self.children, self.weights = np.split(words[numbers], ends), children, weights.astype(np.int64)
+        self.labels = [arrays[0].astype(np.uint64)[numbers] for numbers in arrays[1:LONGEST + 1]]
+        self.children, self.weights = arrays[LONGEST + 1:-1], arrays[-1].astype(np.int64)
         return self
 
     @classmethod
@@ -140,8 +147,8 @@ def runs_of(text: str) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, n
     return runs, segments
 
 
-def spell(hashes: np.ndarray, segments: list) -> dict[str, list | np.ndarray]:
-    """Every distinct word of some segments: its text, hash and count."""
+def spell(hashes: np.ndarray, segments: list) -> pd.DataFrame:
+    """``word, hash, n``: every distinct word of some segments, and its count."""
     edges = np.cumsum([0] + [len(starts) for _, starts, _ in segments])
     distinct, first, counts = np.unique(hashes, return_index=True, return_counts=True)
     words = []
@@ -149,7 +156,7 @@ def spell(hashes: np.ndarray, segments: list) -> dict[str, list | np.ndarray]:
         part, starts, ends = segments[at]
         i -= edges[at]
         words.append(part[starts[i]:ends[i]].tobytes().decode("utf-8", "surrogatepass"))
-    return {"word": words, "hash": distinct.astype(np.int64), "n": counts}
+    return pd.DataFrame({"word": pd.Series(words, dtype=object), "hash": distinct.astype(np.int64), "n": counts})
 
 
 def by_language(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
@@ -172,37 +179,50 @@ def range_borders(docs: DataFrame) -> np.ndarray:
     return np.unique(places[len(places) * np.arange(1, ranges) // ranges]) if len(places) else places
 
 
-def count_runs(docs: DataFrame, borders: np.ndarray) -> DataFrame:
-    """``lang, range, automaton, word, hash, n``: the automata of all tasks cut into
-    ranges, and, as range -1, lists of the words they hold with their counts."""
-
-    def build(lang: str, texts: list[str]) -> Iterator[pd.DataFrame]:
-        runs, segments = runs_of("\n".join(texts))
-        if not len(runs):
-            return
-        yield pd.DataFrame({"lang": [lang], "range": [-1], "automaton": [None]} | {k: [v] for k, v in spell(runs[:, 0], segments).items()})
-        for start in range(0, len(runs), AUTOMATON_WORDS):
-            part = runs[start:start + AUTOMATON_WORDS]
-            at = np.searchsorted(borders, place_of(part), side="right")
-            order = np.lexsort((*part.T[::-1], at))
-            ranges, starts = np.unique(at[order], return_index=True)
-            packed = [CountAutomaton(own, np.ones(len(own), np.int64)).pack() for own in np.split(part[order], starts[1:])]
-            yield pd.DataFrame({"lang": lang, "range": ranges, "automaton": packed, "word": None, "hash": None, "n": None})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts: dict[str, list[str]] = {}
-        sizes: dict[str, int] = {}
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                texts.setdefault(lang, []).append(text)
-                sizes[lang] = sizes.get(lang, 0) + len(text)
-                if sizes[lang] > 6 * AUTOMATON_WORDS:
-                    yield from build(lang, texts.pop(lang))
-                    del sizes[lang]
-        for lang, own in texts.items():
-            yield from build(lang, own)
+def lots_of_text(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
+    """A language and some of its texts together, enough for one automaton."""
+    texts: dict[str, list[str]] = {}
+    sizes: dict[str, int] = {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            texts.setdefault(lang, []).append(text)
+            sizes[lang] = sizes.get(lang, 0) + len(text)
+            if sizes[lang] > 6 * AUTOMATON_WORDS:
+                yield lang, "\n".join(texts.pop(lang))
+                del sizes[lang]
+    for lang, own in texts.items():
+        yield lang, "\n".join(own)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``lang, word, hash, f``: all words of each language and their counts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, text in lots_of_text(batches):
+            runs, segments = runs_of(text)
+            words = spell(runs[:, 0], segments)
+            yield words.assign(lang=np.full(len(words), lang, object))
+
+    counted = docs.mapInPandas(count, "word string, hash long, n long, lang string")
+    return counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("f"))
+
+
+def build_automata(docs: DataFrame, borders: np.ndarray) -> DataFrame:
+    """``lang, range, automaton``: the automata of all tasks, cut into ranges."""
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, text in lots_of_text(batches):
+            runs = runs_of(text)[0]
+            for start in range(0, len(runs), AUTOMATON_WORDS):
+                part = runs[start:start + AUTOMATON_WORDS]
+                at = np.searchsorted(borders, place_of(part), side="right")
+                order = np.lexsort((*part.T[::-1], at))
+                ranges, starts = np.unique(at[order], return_index=True)
+                cut = np.split(part[order], starts[1:])
+                packed = [CountAutomaton(own, np.ones(len(own), np.int64)).pack() for own in cut]
+                yield pd.DataFrame({"lang": lang, "range": ranges, "automaton": packed})
 
-    return docs.mapInPandas(run, "lang string, range int, automaton binary, word array<string>, hash array<long>, n array<long>")
+    return docs.mapInPandas(build, "lang string, range int, automaton binary")
 
 
 def count_phrases(automata: DataFrame, borders: np.ndarray, least: int) -> DataFrame:
@@ -225,8 +245,7 @@ def count_phrases(automata: DataFrame, borders: np.ndarray, least: int) -> DataF
         found.insert(0, "lang", group["lang"].iloc[0])
         return found
 
-    parts = automata.where("range >= 0").select("lang", "range", "automaton").groupBy("lang", "range")
-    counted = parts.applyInPandas(unite, "lang string, phrase array<long>, f long")
+    counted = automata.groupBy("lang", "range").applyInPandas(unite, "lang string, phrase array<long>, f long")
     return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
@@ -286,10 +305,8 @@ def find_phrases(
     """
     docs = by_language(docs, lang_col, text_col)
     borders = range_borders(docs)
-    automata = store(count_runs(docs, borders), "phrase-automata")
-    words = automata.where("range < 0").select("lang", F.explode(F.arrays_zip("word", "hash", "n")).alias("w"))
-    words = store(words.groupBy("lang", "w.word", "w.hash").agg(F.sum("w.n").alias("f")), "phrase-words")
-    phrases = store(count_phrases(automata, borders, least), "phrase-counts")
+    words = store(count_words(docs), "phrase-words")
+    phrases = store(count_phrases(build_automata(docs, borders), borders, least), "phrase-counts")
     common = words.where(F.col("f") >= least)
     counts = phrases.union(common.select("lang", F.array("hash"), "f"))
     kept = drop_parts(score_phrases(phrases, counts), phrases, inside_percent)
