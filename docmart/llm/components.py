@@ -10,9 +10,9 @@ from docmart.llm.tables import store
 
 def _with_least_neighbour(pairs: DataFrame) -> DataFrame:
     """Give every (node, other) the least of the node and all its others. The
-    least is combined before the shuffle, and a node with very many neighbours
-    can be split in the join."""
-    least = pairs.groupBy("node").agg(F.min("other").alias("least"))
+    least is combined before the shuffle and stored before the join, which lets Spark
+    split a node with very many neighbours there."""
+    least = store(pairs.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
     return pairs.join(least.select("node", F.least("node", "least").alias("least")), "node")
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.tables import column_type, map_rows
+from docmart.llm.tables import column_type, leave_out, map_rows
 
 # ASCII digits and letters (lower-cased before) and everything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -160,3 +160,14 @@ def find_contamination(
 def is_contaminated(min_share: int = 20) -> F.Column:
     """At least one word in ``min_share`` lies inside a benchmark window."""
     return (F.col("n_hit") > 0) & (F.col("n_hit") * min_share >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns.
+
+    A row goes by its id and its text, so one without an id goes too, and another text
+    of the same id stays.
+    """
+    row = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("text_hash"))
+    found = find_contamination(docs.select(row.alias("row"), F.col(f"`{text_col}`").alias("text")), benchmark, "row")
+    return leave_out(docs, found.where(is_contaminated()).select("row.*"), id_col, text_col)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docmart.llm.tables import store
+
 SALTS = 16
 
 
@@ -38,9 +40,13 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     texts = salted.groupBy("digest", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("size").alias("size"))
     collision = F.raise_error(F.lit("two texts share a digest"))
-    winners = texts.groupBy("digest").agg(
-        F.when(F.count("*") == 1, F.max("keep_id")).otherwise(collision).alias("keep_id"),
-        F.max("size").alias("group_size"),
+    # Stored, so that Spark can split a digest of very many rows in the join.
+    winners = store(
+        texts.groupBy("digest").agg(
+            F.when(F.count("*") == 1, F.max("keep_id")).otherwise(collision).alias("keep_id"),
+            F.max("size").alias("group_size"),
+        ),
+        "exact-winners",
     )
     same_row = Window.partitionBy("digest", "id").orderBy("digest")
     rows = keyed.select("id", "digest", F.row_number().over(same_row).alias("copy"))

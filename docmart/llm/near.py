@@ -6,9 +6,10 @@
    at most ``distance // chunks`` of them. Each way of leaving out so many places
    of a chunk is a key, so all such pairs share a key.
 3. All documents of a key are tied to its least one, unless their signatures are
-   far apart: as many rows as keys, however large a group is. Where some are, as
-   with a short text that many longer ones hold, all documents of the key are
-   compared by their signatures. The connected documents are a family.
+   far apart: as many rows as keys, however large a group is. The connected
+   documents are a family. Where a key is left with documents of several families,
+   as with a short text that many longer ones hold, those that may still be close
+   are compared by their signatures; if they are very many, they first get finer keys.
 4. Each family's whole shingle sets are compared exactly, by a search that never
    looks at a document again once it is linked. What is linked is a group.
 
@@ -31,11 +32,13 @@ from pyspark.sql import functions as F
 
 from docmart.llm.components import connected_components
 from docmart.llm.shingles import mix, shingle_set
-from docmart.llm.tables import if_small, map_rows, store
+from docmart.llm.tables import if_small, leave_out, map_rows, store
 
 # Shingles whose sets one task compares at a time: 8 bytes each.
 TASK_SHINGLES = 2_000_000
-# Signatures that one task compares at a time.
+# Rows without an id are named by numbers from here on.
+NAMELESS = 1 << 62
+# Signatures that one task compares at a time. A key with more gets finer keys.
 TASK_SIGNATURES = 10_000
 
 
@@ -64,10 +67,18 @@ class Signatures:
     @property
     def kept_places(self) -> np.ndarray:
         """The places of each key: chunk by chunk, all ways to leave out the allowed errors."""
-        kept = self.chunk_size - self.distance // self.chunks
+        return self._places(self.distance // self.chunks)
+
+    @property
+    def finer_places(self) -> np.ndarray:
+        """The same for two signatures that already share a key: a chunk other than
+        the key's differs in at most ``distance // (chunks - 1)`` places."""
+        return self._places(self.distance // (self.chunks - 1))
+
+    def _places(self, errors: int) -> np.ndarray:
         return np.array([
             [chunk * self.chunk_size + i for i in places]
-            for chunk in range(self.chunks) for places in combinations(range(self.chunk_size), kept)
+            for chunk in range(self.chunks) for places in combinations(range(self.chunk_size), self.chunk_size - errors)
         ])
 
 
@@ -90,8 +101,8 @@ def keys_of(signatures: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, words: int, signatures: Signatures) -> DataFrame:
-    """``id, n_shingles, set_a, set_b, signature``: a set's size, its digest as
-    two numbers, and its signature."""
+    """``id, text_hash, n_shingles, set_a, set_b, signature``: a set's size, its digest
+    as two numbers, and its signature."""
 
     def make() -> Callable[[pd.DataFrame], pd.DataFrame]:
         def profile(batch: pd.DataFrame) -> pd.DataFrame:
@@ -102,11 +113,12 @@ def profiles(docs: DataFrame, words: int, signatures: Signatures) -> DataFrame:
                 rows.append((len(shingles), *digest, sign(shingles, signatures.size).tobytes()))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "signature"])
             out.insert(0, "id", batch["id"].to_numpy())
+            out.insert(1, "text_hash", batch["text_hash"].to_numpy())
             return out
 
         return profile
 
-    return map_rows(docs, make, "id long, n_shingles long, set_a long, set_b long, signature binary")
+    return map_rows(docs, make, "id long, text_hash long, n_shingles long, set_a long, set_b long, signature binary")
 
 
 def deal(members: DataFrame, most: int, name: str) -> DataFrame:
@@ -153,13 +165,9 @@ def tie_signatures(signatures: np.ndarray, related: int) -> list[tuple[int, int]
     return ties
 
 
-def related_pairs(sets: DataFrame, signatures: Signatures) -> DataFrame:
-    """Ties that connect all sets which share a key and whose signatures are close enough.
-
-    Every set is tied to the least one of each of its keys. Sets too far from that
-    one may still be close to others of the key, so these are all compared.
-    """
-    places = signatures.kept_places
+def with_keys(sets: DataFrame, places: np.ndarray, signatures: Signatures) -> DataFrame:
+    """One row per set and key: the set's columns but the signature, the key, and
+    the ``chunk`` it is from."""
 
     @F.pandas_udf("array<long>")
     def keys(column: pd.Series) -> pd.Series:
@@ -168,11 +176,48 @@ def related_pairs(sets: DataFrame, signatures: Signatures) -> DataFrame:
         found = np.frombuffer(b"".join(column), np.uint16).reshape(len(column), -1)
         return pd.Series(list(keys_of(found, places)))
 
+    columns = [c for c in sets.columns if c != "signature"]
+    keyed = sets.select(*columns, F.posexplode(keys("signature")).alias("at", "key"))
+    return keyed.select(*columns, "key", F.expr(f"at DIV {len(places) // signatures.chunks}").alias("chunk"))
+
+
+def tie_to_least(keyed: DataFrame, signed: DataFrame) -> DataFrame:
+    """``node, key, chunk, least, apart``: every set of each key that several have, and in
+    how many places its signature differs from that of the key's least set."""
+
     @F.pandas_udf("long")
     def distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), signatures.size) for x in (a, b))
+        a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (a, b)) if len(a) else (np.zeros((0, 1)),) * 2
         return pd.Series((a != b).sum(1))
 
+    shared = store(keyed.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1"), "near-keys")
+    members = store(keyed.join(shared.drop("n"), "key"), "near-keyed")
+    distances = store(
+        members.where("node <> least").select("node", "least").distinct().join(signed, "node")
+        .join(signed.select(F.col("node").alias("least"), F.col("signature").alias("least_signature")), "least")
+        .select("node", "least", distance("signature", "least_signature").alias("apart")),
+        "near-distances",
+    )
+    return store(members.join(distances, ["node", "least"], "left").fillna(0, ["apart"]), "near-apart")
+
+
+def unsettled(members: DataFrame, families: DataFrame, signatures: Signatures) -> DataFrame:
+    """``node, key, chunk, n``: sets that may be close to one of the same key but of
+    another family; ``n`` counts them.
+
+    Whatever is close to a set near enough to the least one was tied to that, too.
+    """
+    open_ = members.where(F.col("apart") > signatures.related - signatures.distance)
+    named = store(
+        open_.join(families, "node", "left").select("node", "key", "chunk", F.coalesce("component", "node").alias("family")), "near-open"
+    )
+    keys = named.groupBy("key").agg(F.count("*").alias("n"), F.min("family").alias("a"), F.max("family").alias("b"))
+    return store(named.join(store(keys.where("a <> b").select("key", "n"), "near-mixed-keys"), "key").drop("family"), "near-mixed")
+
+
+def compare_signatures(mixed: DataFrame, signed: DataFrame, signatures: Signatures) -> DataFrame:
+    """Ties between all close sets of each key."""
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("family", kind="stable")
         nodes, families = group["node"].to_numpy(), group["family"].to_numpy()
@@ -184,22 +229,34 @@ def related_pairs(sets: DataFrame, signatures: Signatures) -> DataFrame:
         }
         return pd.DataFrame(list(ties), columns=["node", "least"], dtype="int64")
 
-    keyed = sets.select("node", F.explode(keys("signature")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = store(keyed.join(shared, "key"), "near-keyed")
+    dealt = deal(mixed.select("node", F.col("key").alias("family"), F.lit(1).alias("size")), TASK_SIGNATURES, "near-dealt-keys")
+    return dealt.join(signed, "node").groupBy("task", "block", "other").applyInPandas(compare, "node long, least long")
+
+
+def related_pairs(sets: DataFrame, signatures: Signatures) -> DataFrame:
+    """Ties that connect all sets which share a key and whose signatures are close enough.
+
+    Every set is tied to the least one of each of its keys. That leaves sets too far
+    from it, which may still be close to others of the key.
+    """
     signed = sets.select("node", "signature")
-    ties = store(
-        members.where("node <> least").select("node", "least").distinct().join(signed, "node")
-        .join(signed.select(F.col("node").alias("least"), F.col("signature").alias("least_signature")), "least")
-        .select("node", "least", (distance("signature", "least_signature") <= signatures.related).alias("close")),
-        "near-ties",
-    )
-    # With two sets in a key, there is no other to be close to.
-    apart = members.where("n > 2").join(ties.where("NOT close"), ["node", "least"]).select("key").distinct()
-    mixed = members.join(apart, "key", "left_semi").select("node", F.col("key").alias("family"), F.lit(1).alias("size"))
-    dealt = deal(mixed, TASK_SIGNATURES, "near-mixed")
-    more = dealt.join(signed, "node").groupBy("task", "block", "other").applyInPandas(compare, "node long, least long")
-    return ties.where("close").select("node", "least").union(more)
+    close = F.col("apart") <= signatures.related
+    tie = ["node", "least"]
+
+    members = tie_to_least(with_keys(signed, signatures.kept_places, signatures), signed)
+    ties = store(members.where(close & (F.col("node") != F.col("least"))).select(*tie).distinct(), "near-ties")
+    mixed = unsettled(members, connected_components(ties, "near-tied"), signatures)
+
+    many = mixed.where(F.col("n") > TASK_SIGNATURES)
+    if not many.isEmpty():
+        within = many.select("node", F.struct("key", "chunk").alias("within")).join(signed, "node")
+        finer = with_keys(within, signatures.finer_places, signatures).where("chunk <> within.chunk")
+        members = tie_to_least(finer.select("node", F.xxhash64("within.key", "key").alias("key"), "chunk"), signed)
+        more = members.where(close & (F.col("node") != F.col("least"))).select(*tie).distinct()
+        ties = store(ties.union(more), "near-finer-ties")
+        rest = unsettled(members, connected_components(ties, "near-finer-tied"), signatures)
+        mixed = mixed.where(F.col("n") <= TASK_SIGNATURES).union(rest)
+    return ties.union(compare_signatures(mixed, signed, signatures))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -259,6 +316,33 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
     )
 
 
+def grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, signatures: Signatures) -> DataFrame:
+    """``id, text_hash, n_shingles, component, kept``: ``near_duplicates`` with the hash
+    of each text. Rows without an id are named by it, by numbers from ``NAMELESS`` on."""
+    text_hash = F.xxhash64(text_col)
+    own_id = F.coalesce(F.col(id_col).cast("long"), F.shiftrightunsigned(text_hash, 2) + NAMELESS)
+    docs = docs.select(own_id.alias("id"), F.col(text_col).alias("text"), text_hash.alias("text_hash"))
+    profiled = store(profiles(docs, words, signatures), "near-profiles")
+    same = store(profiled.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("node")), "near-sets")
+    nodes = store(
+        profiled.join(same, ["set_a", "set_b"], "left")
+        .select("id", "text_hash", "n_shingles", "signature", F.coalesce("node", "id").alias("node")),
+        "near-nodes",
+    )
+    sets = nodes.where("id = node AND n_shingles > 0").select("node", "n_shingles", "signature")
+    families = connected_components(related_pairs(sets, signatures), "near-families")
+    members = store(
+        sets.select("node", "n_shingles")
+        .join(families.select("node", F.col("component").alias("family")), "node"),
+        "near-members",
+    )
+    groups = connected_components(exact_links(docs, members, words, percent), "near-groups")
+    component = F.coalesce("component", "node")
+    return nodes.join(groups, "node", "left").select(
+        "id", "text_hash", "n_shingles", component.alias("component"), (F.col("id") == component).alias("kept")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -274,31 +358,25 @@ def near_duplicates(
     that document. Words are split at ASCII white space, with A-Z lower-cased.
 
     A text of fewer than ``words`` words is one shingle. Null and empty texts, and
-    those of white space only, link with nothing. Ids are whole numbers; rows that
-    repeat an id are each grouped by their own text; rows without an id take their
-    group from equal texts that have one, and else link with nothing. Other columns
-    are not read.
+    those of white space only, link with nothing. Ids are whole numbers below 2**62; rows
+    that repeat an id are each grouped by their own text. Rows without an id stay only
+    where no row of their group has one; a group of such rows alone has no
+    ``component_id``. Other columns are not read.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiled = store(profiles(docs, words, signatures), "near-profiles")
-    same = profiled.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("node"))
-    nodes = store(
-        profiled.join(same, ["set_a", "set_b"], "left")
-        .select("id", "n_shingles", "signature", F.coalesce("node", "id").alias("node")),
-        "near-nodes",
-    )
-    sets = nodes.where("id = node AND n_shingles > 0").select("node", "n_shingles", "signature")
-    families = connected_components(related_pairs(sets, signatures), "near-families")
-    members = store(
-        sets.select("node", "n_shingles")
-        .join(families.select("node", F.col("component").alias("family")), "node"),
-        "near-members",
-    )
-    groups = connected_components(exact_links(docs, members, words, percent), "near-groups")
-    component = F.coalesce("component", "node")
-    return nodes.join(groups, "node", "left").select(
-        F.col("id").alias(id_col),
-        "n_shingles",
-        component.alias("component_id"),
-        (component.isNull() | F.col("id").eqNullSafe(component)).alias("kept"),
+    named = lambda c: F.when(F.col(c) < NAMELESS, F.col(c))
+    return grouped(docs, id_col, text_col, words, percent, signatures).select(
+        named("id").alias(id_col), "n_shingles", named("component").alias("component_id"), "kept"
     )
+
+
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    A row goes by its id and its text, so another text of the same id stays, and a
+    near copy without an id goes. Rows that repeat both share one decision.
+    """
+    found = grouped(docs, id_col, text_col, words, percent, Signatures())
+    own_id = F.when(F.col("id") < NAMELESS, F.col("id")).alias("id")
+    return leave_out(docs, found.where("NOT kept").select(own_id, "text_hash"), id_col, text_col)

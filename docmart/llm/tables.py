@@ -57,3 +57,11 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """The ``rows`` rows with the lowest hash of ``key``: a repeatable sample
     whose size does not grow with the table."""
     return df.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows)
+
+
+def leave_out(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``dropped``, a table of ``id, text_hash``, does not
+    list; null ids are compared like others."""
+    dropped = if_small(store(dropped, "dropped"))
+    same_id = docs[f"`{id_col}`"].eqNullSafe(dropped["id"])
+    return docs.join(dropped, same_id & (F.xxhash64(docs[f"`{text_col}`"]) == dropped["text_hash"]), "left_anti")

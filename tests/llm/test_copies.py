@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from docmart.llm import exact, near
 from docmart.llm.components import connected_components
@@ -157,3 +158,49 @@ def test_close_signatures_are_tied_though_each_key_has_an_earlier_one_far_away(s
     sets = spark.createDataFrame(rows, "node long, n_shingles long, signature binary")
     ties = {tuple(r) for r in near.related_pairs(sets, settings).select("least", "node").collect()}
     assert ties == {(len(far), len(far) + 1)}
+
+
+def test_sets_that_share_a_key_by_chance_are_parted_not_compared(spark, monkeypatch):
+    """As with texts that share one phrase: what is compared must not grow with their number."""
+    compared = []
+    compare = near.compare_signatures
+    monkeypatch.setattr(near, "TASK_SIGNATURES", 50)
+    monkeypatch.setattr(near, "compare_signatures", lambda mixed, *args: compared.append(mixed.count()) or compare(mixed, *args))
+    settings, rng = near.Signatures(), np.random.default_rng(3)
+    for n in (100, 400):
+        signatures = rng.integers(0, 1 << 16, (n, settings.size), dtype=np.uint16)
+        signatures[:, :settings.chunk_size] = 7
+        signatures[n - 1, 10:] = signatures[n - 2, 10:]
+        sets = spark.createDataFrame([(i, 9, bytearray(x.tobytes())) for i, x in enumerate(signatures)], "node long, n_shingles long, signature binary")
+        ties = {tuple(r) for r in near.related_pairs(sets, settings).select("least", "node").collect()}
+        assert ties == {(n - 2, n - 1)}
+    assert compared == [0, 0]
+
+
+def test_a_hot_key_is_split_in_joins_with_stored_sums(spark, monkeypatch):
+    from docmart.llm import components
+
+    conf = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        pairs = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("node"), F.col("id").alias("other"))
+        joined = components._with_least_neighbour(pairs)
+        assert joined.collect() and "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in conf:
+            spark.conf.unset(name)
+
+
+def test_stages_decide_by_row_where_ids_are_missing_or_shared(spark):
+    from docmart.llm import decontaminate
+
+    words = [f"w{i}" for i in range(60)]
+    text, near_copy = " ".join(words), " ".join(words[:58] + ["x", "y"])
+    rows = [(1, text, "a"), (None, near_copy, "b"), (1, "something else", "c"), (None, "nameless", "d"), (None, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string")
+    assert {r["_id"] for r in near.drop_near_copies(docs).collect()} == set("acde")
+    benchmark = spark.createDataFrame([("q", " ".join(words[20:40]))], "item_id string, text string")
+    docs = docs.withColumnRenamed("_id", "tag")
+    assert {r.tag for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == set("cde")
