@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart.llm import decontaminate, exact, near, packing, quality
-from docmart.llm.tables import if_small, store
+from docmart.llm.tables import store
 from docmart.session import read_table
 
 
@@ -32,15 +32,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80% of its five-word shingles."""
-    dropped = near.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(if_small(store(dropped, "near-dropped")), "doc_id", "left_anti")
+    return near.drop_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is benchmark text."""
-    found = decontaminate.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    dropped = found.where(decontaminate.is_contaminated()).select("doc_id")
-    return docs.join(if_small(store(dropped, "contaminated")), "doc_id", "left_anti")
+    return decontaminate.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
