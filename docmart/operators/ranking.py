@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docmart.operators.running import PART, SUM, in_parts, running
+
 VALUE = T.DecimalType(38, 2)
 UNITS = T.DecimalType(38, 0)
 
@@ -147,3 +149,46 @@ def top_products_from_units(units: DataFrame, product: DataFrame, product_class:
     return ranked.select("product_class_name", "rank", "product_name", "sales_value").orderBy(
         F.asc_nulls_first("product_class_name"), F.desc_nulls_last("sales_value")
     )
+
+
+def value_grades(sales: DataFrame, product: DataFrame) -> DataFrame:
+    """Products by their part in total sales value: 'A' brings the first 80%, 'B' the
+    next 15%, 'C' the rest and whatever has no positive value.
+
+    ``value_before`` sums the larger values. It is a running sum over all products
+    in order of value, which are split over tasks.
+    """
+    order = [F.desc_nulls_last("sales_value")]
+    gain = F.greatest(F.coalesce("sales_value", F.lit(0)), F.lit(0)).cast(VALUE)
+    graded = product_sales(sales, product).withColumn("gain", gain).withColumn("all", F.lit(0))
+    parts = in_parts(graded, ["all"], order)
+    total = parts.select(F.sum("gain")).scalar()
+    with_equals = lambda w: w.rangeBetween(Window.unboundedPreceding, 0)
+    summed = running(parts, ["all"], order, {"through": F.col("gain")}, SUM, with_equals)
+    equals = F.sum("gain").over(Window.partitionBy(PART, "sales_value"))
+    before = summed.withColumn("value_before", (F.col("through") - equals).cast(VALUE))
+    grade = F.when(F.col("value_before") * 5 < total * 4, "A").when(F.col("value_before") * 20 < total * 19, "B")
+    return before.select(
+        "product_class_id", "product_name", "sales_value", "value_before", grade.otherwise("C").alias("grade")
+    )
+
+
+def value_sample(sales: DataFrame, product: DataFrame, size: int = 1_000, seed: int = 0) -> DataFrame:
+    """A repeatable sample of ``size`` sale lines per class, larger values likelier,
+    whose ``estimate`` sums to the sales value of any part of a class without bias.
+
+    Priority sampling: a line's priority is its value divided by a random number in
+    (0, 1] that only depends on the line and the seed. The highest stay, and each stands for
+    at least the highest priority that did not. Tasks keep ``size + 1`` lines a class.
+    """
+    lines = line_revenue(sales, product).where("total > 0").select("sale_id", "product_class_id", F.col("total").alias("value")).distinct()
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "sale_id", "product_class_id", "value"), 11) + 1) / F.lit(float(1 << 53))
+    by_class = Window.partitionBy("product_class_id")
+    order = by_class.orderBy(F.desc("priority"), "sale_id", "value")
+    first = (
+        lines.withColumn("priority", F.col("value").cast("double") / chance)
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= size + 1)
+    )
+    threshold = F.coalesce(F.max(F.when(F.col("place") > size, F.col("priority"))).over(by_class), F.lit(0.0))
+    estimate = F.greatest(F.col("value").cast("double"), threshold).alias("estimate")
+    return first.select("sale_id", "product_class_id", "value", estimate, "place").where(F.col("place") <= size).drop("place")

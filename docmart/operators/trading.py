@@ -6,6 +6,7 @@ account or symbol is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,3 +171,23 @@ def monthly_trend(sales: DataFrame, product: DataFrame, product_class: DataFrame
         F.when(F.col("month") == F.col("own"), F.col("sales_value")).otherwise(F.lit(0).cast(value)).alias("sales_value"),
     )
     return filled.withColumn("change", (F.col("sales_value") - F.lag("sales_value").over(by_name)).cast(value))
+
+
+def symbols_together(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Sets of two or more symbols that at least ``min_share`` of all accounts trade.
+
+    Frequent-pattern trees find them. ``lift`` compares the share of accounts that hold
+    the set with what it would be if they chose each symbol by itself.
+    """
+    baskets = (
+        trades(docs, ["symbol"], ["account_id"]).where("account_id IS NOT NULL AND symbol IS NOT NULL")
+        .groupBy("account_id").agg(F.collect_set("symbol").alias("items"))
+    )
+    model = FPGrowth(minSupport=min_share).fit(baskets)
+    found = model.freqItemsets.select(F.sort_array("items").alias("symbols"), F.col("freq").alias("accounts"))
+    n = baskets.select(F.count("*")).scalar()
+    single = found.where("size(symbols) = 1").select(F.col("symbols")[0].alias("symbol"), (F.col("accounts") / n).alias("share"))
+    members = found.where("size(symbols) > 1").select("symbols", "accounts", F.explode("symbols").alias("symbol"))
+    return members.join(single, "symbol").groupBy("symbols", "accounts").agg(
+        (F.first("accounts") / n / F.product("share")).alias("lift")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docmart import schemas, session, storage
-from docmart.operators import checks, nested, portfolio, trading
+from docmart.operators import checks, nested, overlaps, portfolio, prices, trading
 from docmart.plans.etl import Warehouse, load_dim_fact, run_etl
 from docmart.sources import documents, warehouse
 
@@ -197,3 +197,23 @@ def yearly_realized_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-end value of each account's holdings at latest traded prices."""
     return portfolio.monthly_statements(buckets(spark, tables_dir))
+
+
+def trade_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade's price beside the latest earlier price of its symbol in any account."""
+    return prices.price_moves(buckets(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades whose price lies far from the median of their symbol."""
+    return prices.price_outliers(buckets(spark, tables_dir))
+
+
+def overlapping_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buckets whose date range overlaps others of the same account."""
+    return overlaps.overlapping_buckets(buckets(spark, tables_dir))
+
+
+def symbols_traded_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of symbols that at least half of the accounts trade."""
+    return trading.symbols_together(buckets(spark, tables_dir))

@@ -70,3 +70,13 @@ def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_class_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales value per class name and month, with the change from the month before."""
     return trading.monthly_trend(_sales(spark, tables_dir), _product(spark, tables_dir), _product_class(spark, tables_dir))
+
+
+def product_value_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products graded by their part in total sales value."""
+    return ranking.value_grades(_sales(spark, tables_dir), _product(spark, tables_dir))
+
+
+def sales_value_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sample of sale lines per product class that estimates sales totals."""
+    return ranking.value_sample(_sales(spark, tables_dir), _product(spark, tables_dir))

@@ -55,6 +55,9 @@ JOBS = {
     "hourly_change_counts": change_streams.hourly_change_counts,
     "bucket_change_upsert": change_streams.bucket_change_upsert,
     "fact_incremental_merge": change_streams.fact_incremental_merge,
+    "trade_price_moves": buckets.trade_price_moves,
+    "overlapping_buckets": buckets.overlapping_buckets,
+    "product_value_grades": sales.product_value_grades,
     "bucket_version_history": change_streams.bucket_version_history,
 }
 
