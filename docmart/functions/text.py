@@ -9,11 +9,12 @@ full Unicode rules (final sigma, dotted capital I) with no locale rule.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 import pandas as pd
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,3 +126,24 @@ def python_step(fn: Callable[[str], str]) -> TextStep:
         return s.map(lambda v: None if v is None else fn(v))
 
     return _apply
+
+
+def find_spans(df: DataFrame, step: Callable[[str], Iterable[tuple[int, str]]], text_col: str = "text") -> DataFrame:
+    """Add ``start`` and ``span`` of everything that ``step`` finds in a text, one row each.
+
+    ``step`` takes a text as it is stored and yields (start, span) any number of times.
+    Texts in which it finds nothing, and nulls, give no row.
+    """
+
+    class Spans:
+        def eval(self, text: str):
+            if text is not None:
+                yield from step(text)
+
+    spans = F.udtf(Spans, returnType="start long, span string", useArrow=True)
+    return df.lateralJoin(spans(F.col(text_col).outer()))
+
+
+def digit_runs(text: str) -> Iterable[tuple[int, str]]:
+    """Every longest run of ASCII digits."""
+    return ((m.start(), m.group()) for m in re.finditer("[0-9]+", text))

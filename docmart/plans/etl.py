@@ -55,12 +55,17 @@ class Warehouse:
 def load_dim_fact(spark: SparkSession, flat: DataFrame, wh: Warehouse, staging_dir: str) -> dict[str, int]:
     """Stage the dimension and fact tables, replace both, then count them.
 
-    Both loads finish before either table is counted.
+    Both are written before either table changes, so a failed write leaves both
+    tables as they were, from one run.
     """
     staged = documents.stage_tables({"table_DIM": dimension(flat), "table_FACT": fact(flat)}, staging_dir)
     warehouse.ensure_database(spark, wh.database, wh.database_path)
+    written = []
     for staged_name, table in (("table_DIM", schemas.DIM_TABLE), ("table_FACT", schemas.FACT_TABLE)):
-        warehouse.truncate_load(spark.read.parquet(staged[staged_name]), wh.database, table, wh.table_path(table))
+        rows = spark.read.parquet(staged[staged_name])
+        written.append((warehouse.write_load(rows, wh.table_path(table)), rows.schema, wh.database, table))
+    for load in written:
+        warehouse.show_load(spark, *load)
     counted = warehouse.row_counts(spark, wh.database, [schemas.DIM_TABLE, schemas.FACT_TABLE]).collect()
     return {r.table_name: r.row_count for r in counted}
 

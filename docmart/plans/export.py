@@ -47,7 +47,12 @@ def export_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_document_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field the exported documents hold and the kinds of its values, found
     from the documents alone; also writes them as a table with a column per key."""
-    found = export.top_level_values(_lines(spark, tables_dir))
+    found = export.document_fields(_lines(spark, tables_dir))
     path = session.job_path(spark, "infer_document_schema", tables_dir, "documents")
     export.wide_documents(found).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return export.field_kinds(found)
+
+
+def export_path_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value of the exported documents, at any depth, with its path."""
+    return export.path_values(_lines(spark, tables_dir))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docmart.operators import checks, ranking, trading
+from docmart import session
+from docmart.operators import checks, profiles, ranking, trading
 from docmart.session import read_table
 
 
@@ -80,3 +82,13 @@ def product_value_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_value_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sample of sale lines per product class that estimates sales totals."""
     return ranking.value_sample(_sales(spark, tables_dir), _product(spark, tables_dir))
+
+
+def yearly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every column of the sale lines per year and overall, merged from the
+    stored profiles of the monthly loads."""
+    sales = _sales(spark, tables_dir)
+    values = {c: F.unix_micros(c) if c == "sold_at" else F.col(c) for c in ["sale_id", "product_id", "quantity", "sold_at"]}
+    path = session.new_run_path(spark, "sales-profiles")
+    profiles.store_profiles(sales, values, F.trunc(trading.utc_day(F.col("sold_at")), "month"), path)
+    return profiles.yearly_profiles(profiles.read_profiles(spark, path), {"p50": 0.5, "p90": 0.9, "p99": 0.99})

@@ -157,3 +157,8 @@ def corpus_character_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_file.groupBy(F.ascii("c").alias("code_point")).agg(
         F.sum("n").alias("occurrences"), F.count("*").alias("files")
     )
+
+
+def find_text_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of digits in the corpus's files, to check before texts are passed on."""
+    return tf.find_spans(_sources(spark, tables_dir).select("source_id", "text"), tf.digit_runs).drop("text")

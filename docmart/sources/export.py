@@ -13,11 +13,17 @@ is one JSON object is asked apart from that: odd values give nulls, not a refusa
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docmart import schemas
+from docmart.functions import json_values
+from docmart.functions.json_values import fields, parse_object
 from docmart.functions.text import strip_whitespace
 
 _RAW_TRANSACTION = T.StructType([T.StructField(n, T.StringType()) for n in schemas.CHILD_COLUMNS])
@@ -154,59 +160,43 @@ def parse_export(lines: DataFrame) -> DataFrame:
     return first_per_id(typed_documents(parse_lines(lines)))
 
 
-def top_level_values(lines: DataFrame) -> DataFrame:
-    """``line_id, field, value`` of every top-level key of every document, read
-    without a declared schema."""
-    text = strip_whitespace(F.col("line"))
-    docs = lines.where(F.coalesce(_is_one_object(text), F.lit(False)))
-    keys = docs.select("line_id", F.explode(F.from_json(text, "map<string,variant>", _STRICT)).alias("field", "value"))
-    return keys.withColumn("value", F.coalesce("value", F.parse_json(F.lit("null"))))
+def _from_documents(lines: DataFrame, read: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
+    """``line_id`` and the rows that ``read`` gives for each line's document."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            documents = ((i, parse_object(text)) for i, text in zip(batch["line_id"], batch["text"]))
+            rows = ((i, *row) for i, document in documents if document is not None for row in read(document))
+            while some := list(islice(rows, 10_000)):
+                yield pd.DataFrame(some, columns=names)
 
-def wide_documents(values: DataFrame) -> DataFrame:
-    """One row per document with a column per key found, as JSON text; keys that a
-    document lacks are null. The keys become columns, so the driver lists them."""
-    keys = sorted(row[0] for row in values.select("field").distinct().collect())
-    return values.select("line_id", "field", F.to_json("value").alias("value")).groupBy("line_id").pivot("field", keys).agg(
-        F.first("value")
-    )
+    names = ["line_id", *(column.split()[0] for column in schema.split(", "))]
+    return lines.select("line_id", strip_whitespace(F.col("line")).alias("text")).mapInPandas(run, f"line_id long, {schema}")
 
 
-def _kind(value: Column) -> Column:
-    """Name of the kind of a value, Extended JSON wrappers included."""
-    kind = F.schema_of_variant(value)
-    wrapper = F.regexp_extract(kind, r"^OBJECT<`?\$(oid|date|numberInt|numberLong)`?: [^,]*>$", 1)
-    return (
-        F.when(wrapper == "oid", "objectId")
-        .when(kind.rlike(r"^OBJECT<`?\$date`?: "), "date")
-        .when(wrapper.isin("numberInt", "numberLong") | (kind == "BIGINT"), "integer")
-        # Whole numbers beyond 64 bits are decimals without decimal places.
-        .when(kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), "integer")
-        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "double")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(F.startswith(kind, F.lit("ARRAY")), "array")
-        .otherwise("object")
-    )
+def document_fields(lines: DataFrame) -> DataFrame:
+    """``line_id, field, kind, value`` of every top-level key of every document, read
+    without a declared schema, and of the keys of objects in its arrays, which have
+    no ``value``. Of a repeated key one value counts."""
+    return _from_documents(lines, fields, "field string, kind string, value string")
+
+
+def path_values(lines: DataFrame) -> DataFrame:
+    """``line_id, path, kind, value``: everything that documents of any shape hold, one
+    row per value, with the keys and places that lead to it."""
+    return _from_documents(lines, json_values.path_values, "path string, kind string, value string")
+
 
+def wide_documents(found: DataFrame) -> DataFrame:
+    """One row per document with a column per top-level key found, as JSON text; keys
+    that a document lacks are null. The keys become columns, so the driver lists them;
+    Spark refuses more than ``spark.sql.pivotMaxValues``."""
+    return found.where("value IS NOT NULL").groupBy("line_id").pivot("field").agg(F.first("value"))
 
-def field_kinds(values: DataFrame) -> DataFrame:
+
+def field_kinds(found: DataFrame) -> DataFrame:
     """``field, kind, occurrences, documents``: how often each field holds each
     kind of value. Fields of objects inside arrays are named ``array.field``."""
-    top = values.withColumn("kind", _kind(F.col("value")))
-    elements = top.where("kind = 'array'").select(
-        "line_id", "field", F.explode(F.col("value").cast("array<variant>")).alias("value")
-    )
-    objects = elements.where(_kind(F.col("value")) == "object").select(
-        "line_id", F.col("field").alias("array"), F.explode(F.col("value").cast("map<string,variant>")).alias("field", "value")
-    )
-    inner = objects.select(
-        "line_id", F.concat_ws(".", "array", "field").alias("field"),
-        _kind(F.coalesce("value", F.parse_json(F.lit("null")))).alias("kind"),
-    )
     # First per document, so that documents are counted without keeping their ids.
-    by_document = top.select("line_id", "field", "kind").unionByName(inner).groupBy("line_id", "field", "kind").agg(
-        F.count("*").alias("n")
-    )
+    by_document = found.groupBy("line_id", "field", "kind").agg(F.count("*").alias("n"))
     return by_document.groupBy("field", "kind").agg(F.sum("n").alias("occurrences"), F.count("*").alias("documents"))

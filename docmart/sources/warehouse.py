@@ -24,15 +24,18 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
-def truncate_load(df: DataFrame, database: str, table: str, location: str) -> None:
-    """Replace a table's rows and schema with ``df`` (the staged file's types win).
-
-    The rows go to a new folder under ``location``.
-    """
-    spark, name = df.sparkSession, qualified(database, table)
+def write_load(df: DataFrame, location: str) -> str:
+    """Write a load's rows to a new folder under ``location`` and return it. No table
+    shows them yet."""
     folder = f"{location}/load-{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    stored = spark.read.schema(df.schema).parquet(folder).schema
+    return folder
+
+
+def show_load(spark: SparkSession, folder: str, schema: T.StructType, database: str, table: str) -> None:
+    """Let a table have the rows and types of a written load, in place of its own."""
+    name = qualified(database, table)
+    stored = spark.read.schema(schema).parquet(folder).schema
     if spark.catalog.tableExists(name) and spark.table(name).schema == stored:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(name)
@@ -41,6 +44,14 @@ def truncate_load(df: DataFrame, database: str, table: str, location: str) -> No
         spark.catalog.createTable(name, folder, "parquet", stored)
 
 
+def truncate_load(df: DataFrame, database: str, table: str, location: str) -> None:
+    """Replace a table's rows and schema with ``df`` (the staged file's types win).
+
+    The rows go to a new folder under ``location``.
+    """
+    show_load(df.sparkSession, write_load(df, location), df.schema, database, table)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast and order columns to a declared schema (bigint to decimal text, etc.)."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -392,3 +392,26 @@ def test_type_mismatch_in_one_of_many_files(spark, tmp_dir):
     docs.withColumn("account_id", docs.account_id.cast("int")).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/docs")
     with pytest.raises(SchemaMismatchError):
         read_documents(spark, f"{tmp_dir}/docs")
+
+
+def test_a_failed_fact_load_leaves_both_tables_as_they_were(spark, tmp_dir, monkeypatch):
+    from docmart import schemas
+    from docmart.operators.nested import flatten_records
+    from docmart.plans.etl import Warehouse, load_dim_fact
+    from docmart.sources import warehouse
+
+    wh = Warehouse.under(tmp_dir, "t_both")
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/txn_buckets.parquet")
+    counts = load_dim_fact(spark, flatten_records(docs), wh, f"{tmp_dir}/staging-1")
+    write = warehouse.write_load
+
+    def fail_on_facts(rows, location):
+        if schemas.FACT_TABLE.lower() in location:
+            raise OSError("made up for the test: no space left")
+        return write(rows, location)
+
+    monkeypatch.setattr(warehouse, "write_load", fail_on_facts)
+    with pytest.raises(OSError):
+        load_dim_fact(spark, flatten_records(docs.limit(3)), wh, f"{tmp_dir}/staging-2")
+    tables = [schemas.DIM_TABLE, schemas.FACT_TABLE]
+    assert {r.table_name: r.row_count for r in warehouse.row_counts(spark, wh.database, tables).collect()} == counts
