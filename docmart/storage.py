@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -44,32 +42,3 @@ def version_of(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_path(spark, path)
     status = fs.getFileStatus(hpath)
     return f"{status.getLen()}-{status.getModificationTime()}"
-
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """Full paths that match a glob pattern."""
-    fs, hpath = _fs_path(spark, pattern)
-    return [s.getPath().toString() for s in (fs.globStatus(hpath) or [])]
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """A small text file."""
-    fs, hpath = _fs_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file that appears under its name only when complete."""
-    fs, hpath = _fs_path(spark, path)
-    _, unfinished = _fs_path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
-    stream = fs.create(unfinished, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if not fs.rename(unfinished, hpath):
-        raise FileExistsError(path)

@@ -1,30 +1,22 @@
 """Streaming jobs over the change feed of the bucket collection.
 
-Change events are merged per document key in (cluster_time, change_id)
-order whatever their arrival order. Each stored row remembers the event
-that set it, so a late event only wins when it is newer, and a replayed
-event changes nothing.
+Change events apply per document key in (cluster_time, change_id) order whatever
+their arrival order. Each stored row remembers the event that set it, so a late
+event only wins when it is newer, and a replayed event changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docmart import schemas, session
-from docmart.functions.times import slot_of
 from docmart.operators import changes
-from docmart.operators.nested import flatten_records
 from docmart.streaming import tables
 from docmart.streaming.source import job_home, table_stream
 
-# Order of rows no event has set yet: before every event.
-_EPOCH = "0001-01-01 00:00:00"
-_FIRST_ID = -(2**63)
-
-
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
@@ -42,8 +34,8 @@ def start_hourly_change_counts(
     watermark is set: arrival order is not guaranteed, and a watermark would
     drop events that arrive out of order. The dedup state therefore grows
     with the number of events; use the RocksDB state store provider at scale.
-    Hour counts update in place, so a late event updates its own hour.
-    Changed hours are merged into the stored table.
+    Each batch stores the hours whose counts it changed, so a late event updates
+    its own hour.
     """
     counts = (
         change_stream.select("change_id", "cluster_time", "operation_type")
@@ -52,11 +44,9 @@ def start_hourly_change_counts(
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operation_type", "events")
     )
-    table_path = f"{home}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(tables.BUCKET, tables.bucket_of("window_start", "operation_type"))
-        tables.upsert_replace(spark, rows, table_path, ["window_start", "operation_type"])
+        tables.write_batch(batch, f"{home}/table", batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
     return _trigger(writer, available_now).start()
@@ -72,110 +62,75 @@ HOURLY = T.StructType(
 )
 
 
+def stored_hourly_counts(spark: SparkSession, home: str) -> DataFrame:
+    """The latest count of every hour and operation."""
+    stored = tables.read_batches(spark, f"{home}/table", HOURLY)
+    return tables.newest(stored, ["window_start", "operation_type"]).select(*HOURLY.fieldNames())
+
+
 def hourly_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly-counts stream over the events available now; read the stored counts."""
     home = job_home(spark, "hourly_change_counts", tables_dir, "bucket_changes")
     start_hourly_change_counts(spark, table_stream(spark, tables_dir, "bucket_changes"), home).awaitTermination()
-    return tables.read_or_empty(spark, f"{home}/table", HOURLY).select(*HOURLY.fieldNames())
+    return stored_hourly_counts(spark, home)
 
 
 # ------------------------------------------------------------ collection upsert
 
 _DOC_COLS = schemas.BUCKET.fieldNames()
 
-
-def _event_order() -> Column:
-    return F.struct(
-        F.coalesce(F.col("event_time"), F.lit(_EPOCH).cast(T.TimestampType())),
-        F.coalesce(F.col("event_id"), F.lit(_FIRST_ID).cast(T.LongType())),
-    )
-
-
-# Stored collection: the documents, the event that set each (null for rows
-# not set by any event yet), a delete mark, and the hash bucket.
-COLLECTION_STORED = T.StructType(
-    schemas.BUCKET.fields
-    + [
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("deleted", T.BooleanType()),
-        T.StructField(tables.BUCKET, T.IntegerType()),
-    ]
-)
-
-# Stored facts: fact rows plus one placeholder per document without elements.
-FACTS_STORED = T.StructType(
-    schemas.FACT_DECLARED.fields
-    + [T.StructField("_placeholder", T.BooleanType()), T.StructField(tables.BUCKET, T.IntegerType())]
-)
+# The event that set a row; null for rows from before the first event.
+_EVENT = [T.StructField("event_time", T.TimestampType()), T.StructField("event_id", T.LongType())]
+COLLECTION_STORED = T.StructType(schemas.BUCKET.fields + _EVENT + [T.StructField("deleted", T.BooleanType())])
+# Fact rows, and one row without a trade for each document that has none.
+FACTS_STORED = T.StructType(schemas.FACT_DECLARED.fields + _EVENT + [T.StructField("is_empty", T.BooleanType())])
 
 
 def collection_rows(docs: DataFrame) -> DataFrame:
     """Stored collection rows for documents not set by any event yet."""
     return docs.select(
-        *_DOC_COLS,
-        F.lit(None).cast(T.TimestampType()).alias("event_time"),
-        F.lit(None).cast(T.LongType()).alias("event_id"),
-        F.lit(False).alias("deleted"),
-        tables.bucket_of("_id").alias(tables.BUCKET),
+        *_DOC_COLS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in _EVENT], F.lit(False).alias("deleted")
     )
 
 
 def event_rows(events: DataFrame) -> DataFrame:
     """Stored collection rows for each key's last effective event in ``events``."""
-    last = changes.last_effective_events(events)
-    return last.select(
+    return changes.last_effective_events(events).select(
         *changes.document_columns(F.col("doc"), F.col("document_key")),
         F.col("event_at.cluster_time").alias("event_time"),
         F.col("event_at.change_id").alias("event_id"),
-        F.col("deleted"),
-        tables.bucket_of("document_key").alias(tables.BUCKET),
+        "deleted",
     )
 
 
-def bootstrap(spark: SparkSession, table_path: str, docs: DataFrame) -> None:
-    """Seed the stored collection from the documents, once."""
-    if not tables.table_exists(spark, table_path):
-        tables.write_buckets(collection_rows(docs), table_path)
-
-
-def merge_events(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:
-    """Merge a batch of change events into the stored collection.
-
-    Returns the batch's candidate rows (one per key with an effective event,
-    persisted; the caller unpersists). A candidate older than the stored row
-    leaves that row as it was.
-    """
-    rows = event_rows(events).persist()
-    tables.upsert_latest(spark, rows, table_path, ["_id"], _event_order())
-    return rows
+def _seed(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    if not tables.is_seeded(spark, path):
+        tables.write_batch(rows, path, tables.SEED)
 
 
 def start_bucket_change_upsert(
-    spark: SparkSession,
-    change_stream: DataFrame,
-    docs: DataFrame,
-    home: str,
-    available_now: bool = True,
-    on_merged=None,
+    spark: SparkSession, change_stream: DataFrame, docs: DataFrame, home: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the collection current by merging the change stream into it by ``_id``."""
-    table_path = f"{home}/collection"
-    bootstrap(spark, table_path, docs)
+    """Keep the collection current by merging the change stream into it by ``_id``.
+
+    Each batch stores the documents it changes. Readers take a document's last event
+    by source time, so one that arrives late, or twice, undoes nothing.
+    """
+    _seed(spark, collection_rows(docs), f"{home}/collection")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = merge_events(spark, batch, table_path)
-        if on_merged is not None:
-            on_merged(rows, batch_id)
-        rows.unpersist()
+        tables.write_batch(event_rows(batch), f"{home}/collection", batch_id)
 
     writer = change_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
     return _trigger(writer, available_now).start()
 
 
 def current_collection(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored collection without deleted documents."""
-    return tables.read_or_empty(spark, table_path, COLLECTION_STORED).where(~F.col("deleted")).select(*_DOC_COLS)
+    """The stored collection: documents as their last event left them."""
+    stored = tables.read_batches(spark, table_path, COLLECTION_STORED)
+    changed = tables.newest(stored.where(F.col(tables.BATCH) > tables.SEED), ["_id"], F.struct("event_time", "event_id"))
+    unchanged = stored.where(F.col(tables.BATCH) == tables.SEED).join(changed.select("_id"), "_id", "left_anti")
+    return unchanged.unionByName(changed.where("NOT deleted")).select(*_DOC_COLS)
 
 
 def bucket_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,57 +147,48 @@ def bucket_change_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fact merge
 
-def fact_rows(collection_rows_df: DataFrame) -> DataFrame:
-    """Stored fact rows of collection rows: one per element of live documents,
-    and one placeholder per document without elements (kept so its bucket can
-    still be rewritten when it empties)."""
-    live = collection_rows_df.where(~F.col("deleted"))
-    facts = (
-        flatten_records(live.select(*_DOC_COLS))
-        .select(*schemas.FACT_COLUMNS)
-        .withColumn("_placeholder", F.lit(False))
-    )
-    empty = collection_rows_df.where(F.col("deleted") | (F.coalesce(F.size("transactions"), F.lit(0)) <= 0)).select(
-        "_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRANSACTION.fields],
-        F.lit(True).alias("_placeholder"),
+
+def fact_rows(documents: DataFrame) -> DataFrame:
+    """Stored fact rows of stored collection rows: one per trade, and one for a document
+    that is deleted or has none, which tells readers that its earlier rows are gone."""
+    trades = F.when(~F.col("deleted"), F.col(schemas.RECORD_PATH))
+    is_empty = F.coalesce(F.size(trades), F.lit(0)) <= 0
+    rows = documents.select(
+        "_id", "event_time", "event_id", F.explode_outer(trades).alias("t"), is_empty.alias("is_empty")
     )
-    both = facts.unionByName(empty)
-    return both.withColumn(tables.BUCKET, tables.bucket_of("_id"))
+    return rows.select("_id", "t.*", "event_time", "event_id", "is_empty").select(*FACTS_STORED.fieldNames())
 
 
 def start_fact_incremental_merge(
     spark: SparkSession, change_stream: DataFrame, docs: DataFrame, home: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the fact table in step with the change stream.
+    """Keep the collection and its fact table in step with the change stream.
 
-    Each batch first merges into the stored collection, then rewrites only
-    the fact rows of documents whose stored row changed: their old rows go,
-    their current elements come in.
+    Each batch stores the fact rows of the documents it changes, and no others.
     """
-    fact_path = f"{home}/facts"
-    collection_path = f"{home}/collection"
-    if not tables.table_exists(spark, fact_path):
-        bootstrap(spark, collection_path, docs)
-        tables.write_buckets(fact_rows(tables.read_or_empty(spark, collection_path, COLLECTION_STORED)), fact_path)
-
-    def rewrite_facts(rows: DataFrame, batch_id: int) -> None:
-        changed = rows.select("_id", tables.BUCKET).distinct()
-        current = tables.touched(spark, collection_path, changed, COLLECTION_STORED).join(
-            changed, ["_id", tables.BUCKET], "left_semi"
-        )
-        new_facts = fact_rows(current)
-        stored = tables.touched(spark, fact_path, changed, FACTS_STORED)
-        kept = stored.join(changed, ["_id", tables.BUCKET], "left_anti")
-        tables.write_buckets(kept.unionByName(new_facts), fact_path)
+    _seed(spark, collection_rows(docs), f"{home}/collection")
+    _seed(spark, fact_rows(collection_rows(docs)), f"{home}/facts")
 
-    return start_bucket_change_upsert(spark, change_stream, docs, home, available_now, on_merged=rewrite_facts)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = event_rows(batch).persist()
+        tables.write_batch(rows, f"{home}/collection", batch_id)
+        tables.write_batch(fact_rows(rows), f"{home}/facts", batch_id)
+        rows.unpersist()
+
+    writer = change_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
+    return _trigger(writer, available_now).start()
 
 
 def current_facts(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The stored fact rows, without placeholders."""
-    return tables.read_or_empty(spark, fact_path, FACTS_STORED).where(~F.col("_placeholder")).select(
-        *schemas.FACT_COLUMNS
-    )
+    """The stored fact rows of every document's last event."""
+    stored = tables.read_batches(spark, fact_path, FACTS_STORED)
+    changed = stored.where(F.col(tables.BATCH) > tables.SEED)
+    # An event that was delivered twice may stand in two batches.
+    version = ["event_time", "event_id", tables.BATCH]
+    last = changed.groupBy("_id").agg(F.max(F.struct(*version)).alias("last")).select("_id", "last.*")
+    unchanged = stored.where(F.col(tables.BATCH) == tables.SEED).join(last.select("_id"), "_id", "left_anti")
+    now = unchanged.unionByName(changed.join(last, ["_id", *version], "left_semi"))
+    return now.where("NOT is_empty").select(*schemas.FACT_COLUMNS)
 
 
 def fact_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,141 +216,39 @@ VERSION = T.StructType(
         T.StructField("transaction_count", T.LongType()),
     ]
 )
-
-
-# Stored events are partitioned by key bucket and a 30-day period of their
-# start time, so a batch rewrites only the periods it changes.
-PERIOD_US = 30 * changes.DAY_US
+_OPENED = ["document_key", "change_id", "valid_from", "account_id", "transaction_count"]
+EVENTS_STORED = T.StructType([VERSION[c] for c in _OPENED] + [T.StructField("is_delete", T.BooleanType())])
 MINUTE_US = 60_000_000
-PERIOD = "period"
-
-EVENTS_STORED = T.StructType(
-    [
-        T.StructField("document_key", T.StringType()),
-        T.StructField("change_id", T.LongType()),
-        T.StructField("valid_from", T.TimestampType()),
-        T.StructField("is_delete", T.BooleanType()),
-        T.StructField("account_id", T.LongType()),
-        T.StructField("transaction_count", T.LongType()),
-        T.StructField("valid_to", T.TimestampType()),
-        T.StructField("is_current", T.BooleanType()),
-        T.StructField(tables.BUCKET, T.IntegerType()),
-        T.StructField(PERIOD, T.IntegerType()),
-    ]
-)
-
-# Index of the stored events: one row per document and non-empty period with
-# the period's first start time, partitioned by bucket.
-PERIODS_STORED = T.StructType(
-    [
-        T.StructField("document_key", T.StringType()),
-        T.StructField(PERIOD, T.IntegerType()),
-        T.StructField("first_time", T.TimestampType()),
-        T.StructField(tables.BUCKET, T.IntegerType()),
-    ]
-)
-
-
-def _period(ts: Column) -> Column:
-    return slot_of(ts, PERIOD_US).cast(T.IntegerType())
 
 
 def start_bucket_version_history(
     spark: SparkSession, change_stream: DataFrame, home: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep a history of document versions with validity intervals.
-
-    The stored table holds every effective event (versions and deletes) with
-    the start of the next one, partitioned by (key bucket, 30-day period),
-    plus a small index of each document's non-empty periods and their first
-    start time. A new event can only change the intervals of its own period
-    and of the document's previous non-empty period, so a batch rereads and
-    rewrites just those partitions: a document with a long history costs a
-    few periods per batch, not its whole history. Interval ends that cross a
-    period boundary come from the index. Replayed events collapse by
-    ``change_id``.
+    """Keep a history of document versions.
+
+    Each batch stores the versions that its events open, and its deletes. A version
+    ends where the document's next one begins, which readers work out, so a batch costs
+    the same however long a document's history is.
     """
-    events_path = f"{home}/events"
-    index_path = f"{home}/periods"
-    doc_bucket_period = ["document_key", tables.BUCKET, PERIOD]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         op, doc = F.col("operation_type"), F.col("full_document")
-        new = (
-            batch.where(changes.is_effective(op, doc))
-            .select(
-                "document_key",
-                "change_id",
-                F.col("cluster_time").alias("valid_from"),
-                (op == "delete").alias("is_delete"),
-                doc["account_id"].alias("account_id"),
-                doc["transaction_count"].alias("transaction_count"),
-            )
-            .distinct()
-            .withColumn(tables.BUCKET, tables.bucket_of("document_key"))
-            .withColumn(PERIOD, _period(F.col("valid_from")))
-            .persist()
+        opened = batch.where(changes.is_effective(op, doc)).select(
+            "document_key", "change_id", F.col("cluster_time").alias("valid_from"), doc["account_id"].alias("account_id"),
+            doc["transaction_count"].alias("transaction_count"), (op == "delete").alias("is_delete"),
         )
-        keys = new.select("document_key", tables.BUCKET).distinct()
-        index_all = tables.touched(spark, index_path, keys, PERIODS_STORED).persist()
-        index_old = index_all.join(keys, ["document_key", tables.BUCKET], "left_semi")
-        index_new = new.groupBy(*doc_bucket_period).agg(F.min("valid_from").alias("first_time"))
-        index = (
-            index_old.unionByName(index_new)
-            .groupBy(*doc_bucket_period)
-            .agg(F.min("first_time").alias("first_time"))
-        )
-        by_period = Window.partitionBy("document_key").orderBy(PERIOD)
-        index_links = index.select(
-            *doc_bucket_period,
-            "first_time",
-            F.lead("first_time").over(by_period).alias("_next_first"),
-            F.lag(PERIOD).over(by_period).alias("_prev_period"),
-        ).persist()
-        new_periods = index_new.select(*doc_bucket_period)
-        previous = (
-            index_links.join(new_periods, doc_bucket_period, "left_semi")
-            .where(F.col("_prev_period").isNotNull())
-            .select("document_key", tables.BUCKET, F.col("_prev_period").alias(PERIOD))
-        )
-        affected = new_periods.unionByName(previous).distinct().persist()
-
-        stored = tables.partition_rows(spark, events_path, affected, [tables.BUCKET, PERIOD], EVENTS_STORED)
-        redo = stored.join(affected, doc_bucket_period, "left_semi").drop("valid_to", "is_current")
-        keep = stored.join(affected, doc_bucket_period, "left_anti")
-        events = redo.unionByName(new).dropDuplicates(["change_id"])
-        # By minutes: a document whose changes crowd into a few hours still spreads over tasks.
-        in_period = changes.next_time_within_key(
-            events, ["document_key", PERIOD], "valid_from", "change_id", "_next_in", slot_us=MINUTE_US
-        )
-        recomputed = (
-            in_period
-            .join(index_links.select("document_key", PERIOD, "_next_first"), ["document_key", PERIOD], "left")
-            .withColumn("valid_to", F.coalesce("_next_in", "_next_first"))
-            .withColumn("is_current", F.col("valid_to").isNull())
-            .drop("_next_in", "_next_first")
-        )
-        rows = recomputed.unionByName(keep)
-        tables.write_buckets(rows, events_path, [tables.BUCKET, PERIOD])
-
-        index_rows = index_all.join(keys, ["document_key", tables.BUCKET], "left_anti").unionByName(
-            index_links.select(*PERIODS_STORED.fieldNames())
-        )
-        tables.write_buckets(index_rows, index_path)
-        for df in (new, index_all, index_links, affected):
-            df.unpersist()
+        tables.write_batch(opened.distinct(), f"{home}/events", batch_id)
 
     writer = change_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
     return _trigger(writer, available_now).start()
 
 
 def stored_versions(spark: SparkSession, home: str) -> DataFrame:
-    """The stored versions (deletes left out)."""
-    return (
-        tables.read_or_empty(spark, f"{home}/events", EVENTS_STORED)
-        .where(~F.col("is_delete"))
-        .select(*VERSION.fieldNames())
-    )
+    """Every version with its validity interval; events delivered twice count once."""
+    events = tables.read_batches(spark, f"{home}/events", EVENTS_STORED).drop(tables.BATCH).distinct()
+    # By minutes: a document whose changes crowd into a few hours still spreads over tasks.
+    closed = changes.next_time_within_key(events, "document_key", "valid_from", "change_id", "valid_to", slot_us=MINUTE_US)
+    return closed.where("NOT is_delete").withColumn("is_current", F.col("valid_to").isNull()).select(*VERSION.fieldNames())
 
 
 def bucket_version_history(spark: SparkSession, tables_dir: str, table: str = "bucket_changes") -> DataFrame:

@@ -18,23 +18,14 @@ DOCUMENT = T.StructType([T.StructField("line_id", T.LongType())] + schemas.BUCKE
 def start_export_ingest(
     spark: SparkSession, line_stream: DataFrame, home: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Merge parsed documents by ``_id`` (smallest line wins); quarantine broken lines.
-
-    Quarantined lines of a batch are written to that batch's own partition,
-    so a replayed batch overwrites rather than repeats them.
-    """
-    doc_path = f"{home}/documents"
-    quarantine_path = f"{home}/quarantine"
+    """Store parsed documents, of which readers take one per ``_id`` (smallest line
+    wins), and set broken lines aside."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = export.parse_lines(batch).persist()
-        broken = (
-            parsed.where(~F.col("is_document"))
-            .select("line_id", "file_name", "line", F.lit(batch_id).alias("batch_id"))
-        )
-        tables.write_buckets(broken, quarantine_path, ["batch_id"])
-        docs = export.typed_documents(parsed).withColumn(tables.BUCKET, tables.bucket_of("_id"))
-        tables.upsert_latest(spark, docs, doc_path, ["_id"], F.col("line_id"), keep="min")
+        broken = parsed.where(~F.col("is_document")).select("line_id", "file_name", "line")
+        tables.write_batch(broken, f"{home}/quarantine", batch_id)
+        tables.write_batch(export.typed_documents(parsed), f"{home}/documents", batch_id)
         parsed.unpersist()
 
     writer = line_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
@@ -46,9 +37,15 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the export ingest over the lines available now; read the stored documents."""
     home = job_home(spark, "export_ingest", tables_dir, "bucket_export")
     start_export_ingest(spark, table_stream(spark, tables_dir, "bucket_export"), home).awaitTermination()
-    return tables.read_or_empty(spark, f"{home}/documents", DOCUMENT).select(*DOCUMENT.fieldNames())
+    return ingested_documents(spark, home)
+
+
+def ingested_documents(spark: SparkSession, home: str) -> DataFrame:
+    """One document per ``_id``, from the first line that holds it."""
+    stored = tables.read_batches(spark, f"{home}/documents", DOCUMENT)
+    return tables.newest(stored, ["_id"], -F.col("line_id")).select(*DOCUMENT.fieldNames())
 
 
 def quarantined_lines(spark: SparkSession, home: str) -> DataFrame:
     """Every line the ingest set aside so far."""
-    return tables.read_or_empty(spark, f"{home}/quarantine", schemas.EXPORT_LINE).select("line_id", "file_name", "line")
+    return tables.read_batches(spark, f"{home}/quarantine", schemas.EXPORT_LINE).select("line_id", "file_name", "line")

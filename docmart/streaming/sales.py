@@ -107,8 +107,7 @@ def start_daily_product_units(
 
     Lines are deduplicated by ``sale_id`` in the state store with no
     watermark, so no line is ever dropped for lateness; a late line updates
-    its own day. Each batch's changed (day, product) rows are merged into the
-    stored table, replacing their earlier values.
+    its own day. Each batch stores the rows that it changed.
     """
     daily = (
         sales_stream.dropDuplicates(["sale_id"])
@@ -116,11 +115,9 @@ def start_daily_product_units(
         .groupBy(utc_day(F.col("sold_at")).alias("sale_date"), "product_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
     )
-    table_path = f"{home}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(tables.BUCKET, tables.bucket_of("sale_date", "product_id"))
-        tables.upsert_replace(spark, rows, table_path, ["sale_date", "product_id"])
+        tables.write_batch(batch, f"{home}/table", batch_id)
 
     writer = daily.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{home}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -131,4 +128,10 @@ def daily_product_units_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Run the daily units stream over the sale lines available now; read the stored table."""
     home = job_home(spark, "daily_product_units", tables_dir, "sale_transaction")
     start_daily_product_units(spark, table_stream(spark, tables_dir, "sale_transaction"), home).awaitTermination()
-    return tables.read_or_empty(spark, f"{home}/table", DAILY_UNITS).select(*DAILY_UNITS.fieldNames())
+    return stored_daily_units(spark, home)
+
+
+def stored_daily_units(spark: SparkSession, home: str) -> DataFrame:
+    """The latest row of every day and product."""
+    stored = tables.read_batches(spark, f"{home}/table", DAILY_UNITS)
+    return tables.newest(stored, ["sale_date", "product_id"]).select(*DAILY_UNITS.fieldNames())

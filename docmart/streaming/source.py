@@ -32,7 +32,7 @@ def table_stream(
 
 # Layout version of stream checkpoints and stored tables; a new layout starts
 # from fresh folders instead of reading state written by an older one.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def job_home(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:

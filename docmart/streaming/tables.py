@@ -1,175 +1,50 @@
-"""Keyed Parquet tables merged batch by batch.
+"""Stored results of streams: one Parquet partition per micro-batch.
 
-A table is partitioned by ``bucket`` = hash of its key modulo a fixed count.
-A merge reads only the buckets that the batch touches, resolves every key, and
-writes those buckets into a new version folder. A manifest, written last, then
-names the folder that holds each partition now. Readers follow the newest
-manifest only, so a job that stops at any point leaves the table as it was, and
-a table whose first write never finished does not exist.
+A batch writes the rows it changes to a partition of its own, and a batch that is
+run again after a stop replaces just that one. Nothing stored before is read or
+rewritten. Readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docmart import storage
 
-BUCKET = "bucket"
-# Hash buckets of a stored table, read from the session setting
-# ``docmart.streaming.buckets``. A merge rewrites whole buckets, so size the
-# count so that one bucket stays a few hundred MB (for a 10 TB collection, a
-# few tens of thousands). The count is fixed for the life of a table.
-BUCKETS_CONF = "docmart.streaming.buckets"
-DEFAULT_BUCKETS = 64
+BATCH = "batch_id"
+# Rows that were there before the first event.
+SEED = -1
 
 
-def bucket_count() -> int:
-    """Bucket count of stored stream tables for the active session."""
-    spark = SparkSession.getActiveSession()
-    value = spark.conf.get(BUCKETS_CONF, None) if spark is not None else None
-    return int(value) if value else DEFAULT_BUCKETS
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one batch in place of what an earlier try of it stored."""
+    stored = rows.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance")
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
 
-def bucket_of(*keys: Column | str, buckets: int | None = None) -> Column:
-    """Stable bucket number of a key (null keys hash too)."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets or bucket_count())).cast("int")
+def is_seeded(spark: SparkSession, path: str) -> bool:
+    """Whether the rows from before the first event are stored."""
+    return storage.exists(spark, f"{path}/{BATCH}={SEED}")
 
 
-# Version folders that this process wrote, by table: it may remove these again.
-_WRITTEN: dict[str, list[str]] = {}
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All stored rows and their ``batch_id``; none if nothing was stored yet."""
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(path)
 
 
-def _manifests(spark: SparkSession, table_path: str) -> list[str]:
-    return sorted(n for n in storage.child_names(spark, f"{table_path}/_manifests") if n.endswith(".json"))
+def newest(rows: DataFrame, keys: Sequence[str], order: Column | str = BATCH) -> DataFrame:
+    """Of each key the row with the largest ``order``. A null key is a key.
 
-
-def _current(spark: SparkSession, table_path: str) -> dict[str, str]:
-    """Each partition (``bucket=3``) with the version folder that holds it."""
-    names = _manifests(spark, table_path)
-    return json.loads(storage.read_text(spark, f"{table_path}/_manifests/{names[-1]}")) if names else {}
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a write to ``path`` has been published."""
-    return bool(_manifests(spark, path))
-
-
-def write_buckets(rows: DataFrame, table_path: str, parts: Sequence[str] = (BUCKET,)) -> None:
-    """Replace the partitions that ``rows`` hold with ``rows``; others stay.
-
-    ``rows`` may be computed from the table itself. They are written once, into
-    a folder of their own, and count from the moment the manifest is there.
-    """
-    spark = rows.sparkSession
-    version = f"version=v{uuid.uuid4().hex}"
-    folder = f"{table_path}/{version}"
-    rows.repartition(*parts).write.partitionBy(*parts).parquet(folder)
-    written = ["/".join(p.split("/")[-len(parts):]) for p in storage.matching(spark, folder + "/*=*" * len(parts))]
-    names, before = _manifests(spark, table_path), _current(spark, table_path)
-    now = {**before, **dict.fromkeys(written, version)}
-    number = int(names[-1].split(".")[0]) + 1 if names else 0
-    storage.publish_text(spark, f"{table_path}/_manifests/{number:012d}.json", json.dumps(now))
-    # Readers may still be on the manifest before: keep what it names.
-    mine, named = _WRITTEN.setdefault(table_path, []), {*before.values(), *now.values()}
-    for old in [v for v in mine if v not in named]:
-        storage.delete(spark, f"{table_path}/{old}")
-        mine.remove(old)
-    mine.append(version)
-
-
-def _read(spark: SparkSession, table_path: str, found: dict[str, str], schema) -> DataFrame:
-    if not found:
-        return spark.createDataFrame([], schema)
-    paths = [f"{table_path}/{version}/{part}" for part, version in sorted(found.items())]
-    rows = spark.read.schema(schema).option("basePath", table_path).parquet(*paths)
-    return rows.select(*schema.fieldNames())
-
-
-def read_partitions(
-    spark: SparkSession, table_path: str, parts: Sequence[str], values: Sequence[tuple], schema
-) -> DataFrame:
-    """Rows of the listed partitions only (``values`` are tuples of ``parts`` values).
-
-    The manifest says where they are, so no other partition is read or listed; a
-    listed partition that does not exist yet is skipped.
-    """
-    wanted = {"/".join(f"{c}={v}" for c, v in zip(parts, vals)) for vals in values}
-    current = _current(spark, table_path)
-    return _read(spark, table_path, {part: current[part] for part in wanted & current.keys()}, schema)
-
-
-def touched(spark: SparkSession, table_path: str, batch: DataFrame, schema) -> DataFrame:
-    """Rows of the stored table in the buckets that ``batch`` touches.
-
-    The touched bucket numbers are collected (at most the bucket count, a
-    fixed bound) and only those bucket folders are read. (Dynamic partition
-    pruning would need a selective filter on the batch side, which a
-    micro-batch does not have.)
-    """
-    buckets = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-    return read_partitions(spark, table_path, [BUCKET], [(b,) for b in buckets], schema)
-
-
-def partition_rows(
-    spark: SparkSession, table_path: str, wanted: DataFrame, parts: Sequence[str], schema
-) -> DataFrame:
-    """Rows of the stored table in the partitions listed by ``wanted`` (values of ``parts``).
-
-    The wanted partition values are collected (bounded by the number of
-    partitions) and only those folders are read.
+    An aggregate, so a key that very many batches changed is combined in each task.
     """
-    values = sorted({tuple(r) for r in wanted.select(*parts).distinct().collect()})
-    return read_partitions(spark, table_path, parts, values, schema)
-
-
-def null_safe_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys where null equals null (null is a group value)."""
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys])
-    return left.join(r, cond, how).select(*left.columns)
-
-
-def upsert_latest(
-    spark: SparkSession,
-    batch: DataFrame,
-    table_path: str,
-    keys: Sequence[str],
-    order: Column,
-    keep: str = "max",
-    schema=None,
-) -> None:
-    """Merge ``batch`` into the table keeping, per key, the row with the largest
-    (or, with ``keep='min'``, smallest) ``order``.
-
-    ``batch`` carries the table's columns including ``bucket``. Replaying a
-    batch leaves the table as it was.
-    """
-    combined = touched(spark, table_path, batch, schema or batch.schema).unionByName(batch)
-    cols = [c for c in batch.columns if c not in keys]
-    pick = F.max_by if keep == "max" else F.min_by
-    resolved = combined.groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_row")).select(
-        *keys, *[F.col(f"_row.{c}").alias(c) for c in cols]
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row")).select(
+        *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]
     )
-    write_buckets(resolved, table_path)
-
-
-def upsert_replace(
-    spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], schema=None
-) -> None:
-    """Merge ``batch`` into the table; rows of ``batch`` replace stored rows with equal keys."""
-    batch = batch.persist()
-    current = touched(spark, table_path, batch, schema or batch.schema)
-    kept = null_safe_key_join(current, batch, keys, "left_anti")
-    write_buckets(kept.unionByName(batch), table_path)
-    batch.unpersist()
-
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a stored table, or an empty frame with ``schema`` when nothing was stored yet."""
-    return _read(spark, path, _current(spark, path), schema)

@@ -5,8 +5,9 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from docmart import session, storage
+from docmart import session
 from docmart.plans import sales, text
 from docmart.plans.sql import oracle_queries
 from docmart.streaming import changes as cs
@@ -84,7 +85,7 @@ def test_daily_units_stream_resumes(spark, tmp_dir):
         if f:
             arrive(f, tmp_dir, "sale_transaction")
         ss.start_daily_product_units(spark, table_stream(spark, tmp_dir, "sale_transaction"), home).awaitTermination()
-    got = stored_tables.read_or_empty(spark, f"{home}/table", ss.DAILY_UNITS).select("sale_date", "product_id", "lines", "units").collect()
+    got = ss.stored_daily_units(spark, home).collect()
     assert_same_rows(got, duck(src).execute(DAILY_SQL).fetchall(), "daily units")
 
 
@@ -96,7 +97,7 @@ def test_hourly_counts_stream_resumes(spark, tmp_dir):
         if f:
             arrive(f, tmp_dir, "bucket_changes")
         cs.start_hourly_change_counts(spark, table_stream(spark, tmp_dir, "bucket_changes"), home).awaitTermination()
-    got = stored_tables.read_or_empty(spark, f"{home}/table", cs.HOURLY).select("window_start", "window_end", "operation_type", "events").collect()
+    got = cs.stored_hourly_counts(spark, home).collect()
     assert_same_rows(got, duck(src).execute(SQL["hourly_change_counts"]).fetchall(), "hourly counts")
 
 
@@ -158,7 +159,7 @@ def test_export_ingest_matches_python_parse(spark, tmp_dir, tables):
         if f:
             arrive(f, tmp_dir, "bucket_export")
         es.start_export_ingest(spark, table_stream(spark, tmp_dir, "bucket_export"), home).awaitTermination()
-    got = stored_tables.read_or_empty(spark, f"{home}/documents", es.DOCUMENT).collect()
+    got = es.ingested_documents(spark, home).collect()
     best = {}
     bad = []
     for row in brute.load(src, "bucket_export"):
@@ -228,8 +229,9 @@ class Stopped(Exception):
     """Stands for a job that is killed."""
 
 
-def test_stop_before_publishing_loses_nothing(spark, tmp_dir, monkeypatch):
-    """Data written but not published does not count; the next run finishes it."""
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_stop_between_writes_loses_and_repeats_nothing(spark, tmp_dir, monkeypatch, stored):
+    """A job that ends before or after a write is finished by the next run."""
     src = data_dir("odd")
     copy_static(src, tmp_dir, "txn_buckets")
     files = split_table(src, "bucket_changes", tmp_dir, 2)
@@ -239,26 +241,27 @@ def test_stop_before_publishing_loses_nothing(spark, tmp_dir, monkeypatch):
         stream = table_stream(spark, tmp_dir, "bucket_changes")
         cs.start_fact_incremental_merge(spark, stream, docs, home).awaitTermination()
 
-    publish, calls = storage.publish_text, []
+    write, calls = stored_tables.write_batch, []
 
     def stop_at(n):
-        def publish_or_stop(*args):
+        def write_or_stop(*args):
             calls.append(args)
+            if len(calls) < n or stored:
+                write(*args)
             if len(calls) == n:
                 raise Stopped
-            publish(*args)
 
         calls.clear()
-        monkeypatch.setattr(storage, "publish_text", publish_or_stop)
+        monkeypatch.setattr(stored_tables, "write_batch", write_or_stop)
 
     arrive(files[0], tmp_dir, "bucket_changes")
     stop_at(1)  # half-way through the first seed
     with pytest.raises(Stopped):
         run()
-    stop_at(4)  # collection merged, facts written but not published
+    stop_at(3 if stored else 4)  # at the facts of the first batch
     with pytest.raises(Exception):
         run()
-    monkeypatch.setattr(storage, "publish_text", publish)
+    monkeypatch.setattr(stored_tables, "write_batch", write)
     arrive(files[1], tmp_dir, "bucket_changes")
     run()
     coll = brute.apply_changes(brute.load(src, "txn_buckets"), brute.load(src, "bucket_changes"))
@@ -267,14 +270,14 @@ def test_stop_before_publishing_loses_nothing(spark, tmp_dir, monkeypatch):
     assert_same_rows(cs.current_facts(spark, f"{home}/facts").collect(), facts, "facts")
 
 
-def test_merge_leaves_other_buckets_alone(spark, tmp_dir):
-    path, ids = f"{tmp_dir}/table", spark.range(1000).withColumn("bucket", stored_tables.bucket_of("id"))
-    stored_tables.write_buckets(ids, path)
-    before = stored_tables._current(spark, path)
-    stored_tables.upsert_replace(spark, ids.where("id = 7"), path, ["id"])
-    after = stored_tables._current(spark, path)
-    assert len([part for part in after if after[part] != before[part]]) == 1
-    assert stored_tables.read_or_empty(spark, path, ids.schema).count() == 1000
+def test_a_batch_that_is_run_again_replaces_only_itself(spark, tmp_dir):
+    path, rows = f"{tmp_dir}/table", spark.range(1000).withColumn("n", F.lit(0))
+    for batch_id, n in ((0, 0), (1, 5), (1, 6)):
+        stored_tables.write_batch(rows.where("id = 7 OR n < 1 - %d" % batch_id).withColumn("n", F.lit(n)), path, batch_id)
+    stored = stored_tables.read_batches(spark, path, rows.schema)
+    assert stored.count() == 1001
+    latest = {r.id: r.n for r in stored_tables.newest(stored, ["id"]).collect()}
+    assert latest == {i: 6 if i == 7 else 0 for i in range(1000)}
 
 
 def test_replaced_file_starts_anew(spark, tmp_dir):
