@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmart.llm.tables import column_type, leave_out, map_rows
+from docmart.llm.tables import column_type, leave_out, map_rows, store
 
 # ASCII digits and letters (lower-cased before) and everything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -83,35 +83,36 @@ class BenchmarkIndex:
                     yield item, first, end
 
 
-def scan_text(index: BenchmarkIndex, text: str | None) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-    """Words, words inside any window, items found, and their spans in ``text``."""
-    lowered = lower_ascii(text or "")
-    words = WORD.findall(lowered)
+def scan_text(
+    index: BenchmarkIndex, text: str | None, earlier: Iterable[int] = (), named: Iterable[str] = ()
+) -> tuple[int, int, list[str], list[int]]:
+    """Words of ``text``, those inside any window, the items found, and the runs of words
+    inside windows as first, end, first, end and so on. ``earlier`` runs and items ``named`` before are added."""
+    words = WORD.findall(lower_ascii(text or ""))
     found = list(index.matches(words))
-    if not found:
-        return len(words), 0, [], []
-    covered = np.zeros(len(words) + 1, dtype=np.int64)
-    for _, first, end in found:
-        covered[first] += 1
-        covered[end] -= 1
-    hit = np.cumsum(covered[:-1]) > 0
-    spans: list[tuple[int, int]] = []
-    for i, word in enumerate(WORD.finditer(lowered)):
-        if hit[i]:
-            if i and hit[i - 1]:
-                spans[-1] = (spans[-1][0], word.end())
-            else:
-                spans.append(word.span())
-    return len(words), int(hit.sum()), sorted(set().union(*(index.ids[item] for item, _, _ in found))), spans
-
-
-def read_benchmark(items: DataFrame, id_col: str, text_col: str, max_chars: int) -> list[tuple[str, str]]:
-    """The benchmark on the driver, after a check of its size."""
-    size = items.agg(F.sum(F.length(text_col) + 16)).first()[0] or 0
-    if size > max_chars:
-        raise ValueError(f"the benchmark holds {size} characters, over max_chars={max_chars}: pass it in parts")
-    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col)).collect()
-    return [(row[0], row[1]) for row in rows]
+    runs = sorted([*zip(*[iter(earlier)] * 2), *((first, end) for _, first, end in found)])
+    merged: list[int] = []
+    for first, end in runs:
+        if merged and first <= merged[-1]:
+            merged[-1] = max(merged[-1], end)
+        else:
+            merged += [first, end]
+    items = sorted(set(named).union(*(index.ids[item] for item, _, _ in found)))
+    return len(words), sum(merged[1::2]) - sum(merged[::2]), items, merged
+
+
+def spans_of(text: str | None, runs: list[int]) -> list[dict[str, int]]:
+    """Where runs of words stand in the original text."""
+    places = [m.span() for m in WORD.finditer(lower_ascii(text))] if runs else []
+    return [{"start": places[first][0], "end": places[end - 1][1]} for first, end in zip(runs[::2], runs[1::2])]
+
+
+def benchmark_parts(items: DataFrame, id_col: str, text_col: str, max_chars: int) -> Iterator[list[tuple[str, str]]]:
+    """The benchmark on the driver, in parts of about ``max_chars`` characters."""
+    n = (items.agg(F.sum(F.length(text_col) + 16)).first()[0] or 0) // max_chars + 1
+    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.col(text_col).alias("text"))
+    for part in range(n):
+        yield [tuple(row) for row in rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == part).collect()]
 
 
 def find_contamination(
@@ -130,31 +131,48 @@ def find_contamination(
     row; spans are character offsets into the original text, end exclusive.
     A null or empty text has no words; an empty benchmark finds nothing; rows
     that repeat are each reported; an item without an id counts under the id "".
-    Other columns of ``docs`` are not read. Every task holds the whole benchmark, at
-    about 60 bytes a character, so one of more than ``max_chars`` is refused.
+    Other columns of ``docs`` are not read.
+
+    Tasks hold the benchmark at about 60 bytes a character. One of more than
+    ``max_chars`` is looked for in parts, each of which reads all documents once more.
     """
-    items = read_benchmark(benchmark, item_id_col, item_text_col, max_chars)
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def make() -> Callable[[pd.DataFrame], pd.DataFrame]:
-        index = BenchmarkIndex(shared.value, window)
-
-        def scan(batch: pd.DataFrame) -> pd.DataFrame:
-            rows = [scan_text(index, text) for text in batch["text"]]
-            return pd.DataFrame({
-                "id": batch["id"],
-                "n_words": [r[0] for r in rows],
-                "n_hit": [r[1] for r in rows],
-                "n_items": [len(r[2]) for r in rows],
-                "items": [r[2] for r in rows],
-                "spans": [[{"start": a, "end": b} for a, b in r[3]] for r in rows],
-            })
-
-        return scan
-
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = map_rows(source, make, f"id {column_type(docs, id_col)}, {FOUND}")
-    return found.withColumnRenamed("id", id_col)
+    context = docs.sparkSession.sparkContext
+    id_type = column_type(docs, id_col)
+    none = F.array()
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+        none.cast("array<int>").alias("runs"), none.cast("array<string>").alias("items"),
+    )
+
+    def scan_with(items: list[tuple[str, str]], report: bool) -> Callable[[], Callable[[pd.DataFrame], pd.DataFrame]]:
+        shared = context.broadcast(items)
+
+        def make() -> Callable[[pd.DataFrame], pd.DataFrame]:
+            index = BenchmarkIndex(shared.value, window)
+
+            def scan(batch: pd.DataFrame) -> pd.DataFrame:
+                texts = batch["text"].tolist()
+                found = [scan_text(index, *row) for row in zip(texts, batch["runs"], batch["items"])]
+                out = {"id": batch["id"], "items": [f[2] for f in found]}
+                if not report:
+                    return pd.DataFrame(out | {"text": texts, "runs": [f[3] for f in found]})
+                return pd.DataFrame(out | {
+                    "n_words": [f[0] for f in found],
+                    "n_hit": [f[1] for f in found],
+                    "n_items": [len(f[2]) for f in found],
+                    "spans": [spans_of(text, f[3]) for text, f in zip(texts, found)],
+                })
+
+            return scan
+
+        return make
+
+    parts = benchmark_parts(benchmark, item_id_col, item_text_col, max_chars)
+    part = next(parts)
+    for following in parts:
+        found = map_rows(rows, scan_with(part, False), f"id {id_type}, text string, runs array<int>, items array<string>")
+        rows, part = store(found, "benchmark-part"), following
+    return map_rows(rows, scan_with(part, True), f"id {id_type}, {FOUND}").withColumnRenamed("id", id_col)
 
 
 def is_contaminated(min_share: int = 20) -> F.Column:

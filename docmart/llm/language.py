@@ -9,21 +9,21 @@ and those documents also say below which chance a prediction is unsafe.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docmart.llm.tables import bounded_sample, column_type, map_rows
+from docmart.llm.tables import column_type, map_rows
 
 BUCKETS = 4096
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def subwords(raw: np.ndarray) -> np.ndarray:
@@ -127,10 +127,16 @@ def fit_languages(
 def train_languages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_rows: int = 3000
 ) -> LanguageModel:
-    """Fit on at most ``max_rows`` documents with a language and a letter, chosen
-    by a hash of the id; their whole texts are read."""
+    """Fit on at most ``max_rows`` documents with a language and a letter; their whole
+    texts are read. A hash of the id chooses them, as many of each language as there
+    are while the others have enough, so that a rare one is learned, too. Rows that repeat
+    an id are learned from together; rows without one are not, nor are other columns read.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    chosen = bounded_sample(known.select(F.col(id_col).alias("id")).where("id IS NOT NULL"), "id", max_rows)
+    ids = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).where("id IS NOT NULL")
+    by_language = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    placed = ids.withColumn("place", F.row_number().over(by_language)).where(F.col("place") <= max_rows)
+    chosen = placed.orderBy("place", "lang").limit(max_rows).select("id")
     texts = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
 
     @F.pandas_udf("binary")

@@ -13,7 +13,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 # How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,6 +95,23 @@ def encode(encoder: tiktoken.Encoding, text: str | None) -> list[int]:
     return encoder.encode(text or "", allowed_special="all")
 
 
+def text_encoder(tokenizer_dir: str) -> Callable[[str | None], list[int]]:
+    """``encode`` for texts of any kind."""
+    encoder = load_encoder(tokenizer_dir)
+
+    @cache
+    def slower() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+
+    def encode_any(text: str | None) -> list[int]:
+        try:
+            return encode(encoder, text)
+        except ValueError:  # its expression gives up on a million spaces in a row
+            return slower().encode(text, add_special_tokens=False).ids
+
+    return encode_any
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_dir: str,
@@ -126,11 +145,11 @@ def pack_documents(
         return out[[f.name for f in fields]]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, pieces, first = load_encoder(tokenizer_dir), [], 0
+        to_ids, pieces, first, task = text_encoder(tokenizer_dir), [], 0, 0
         for batch in batches:
-            task = int(batch["task"].iloc[0]) << 33 if len(batch) else 0
+            task = int(batch["task"].iloc[0]) << 33 if len(batch) else task
             for doc_id, text in zip(batch["id"], batch["text"]):
-                ids = np.array(encode(encoder, text) + [end_id], dtype="<u4")
+                ids = np.array(to_ids(text) + [end_id], dtype="<u4")
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]
                     piece = (doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids))
