@@ -37,7 +37,7 @@ GAPS[[9, 32]] = True
 # Words of one automaton, and bytes of text whose runs one range holds: they bound a
 # task's memory. An automaton is cut into as many parts as there are ranges, so raise both
 # for corpora of many terabytes, lest the parts hold a few runs each.
-AUTOMATON_WORDS = 1_000_000
+AUTOMATON_WORDS = 300_000
 RANGE_BYTES = 8 << 20
 # Bytes of text hashed at a time.
 SEGMENT = 1 << 20
