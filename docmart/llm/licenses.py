@@ -5,11 +5,12 @@ runs only the one with the least hash is kept as a fingerprint (winnowing). An
 inverted index from fingerprints to their places in the templates names the
 templates a text may hold, and where. There the two are aligned word by word
 within a band, which tells how much of the template is there and its span. Words
-that tell licences apart, such as version numbers, must be the same in both.
+that tell licences apart, such as names and version numbers, must be the same in both.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from itertools import product
@@ -38,6 +39,8 @@ TEMPLATES = [
             "that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD", "Released under the BSD 3-Clause License."),
+    ("BSD", "Released under the BSD 2-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("CC0-1.0", "Licensed under CC0."),
@@ -49,13 +52,23 @@ TEMPLATES = [
     ("Unlicense", "Licensed under the Unlicense."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
-for version in ("1.0", "2.0"):
+TEMPLATES += [(f"EPL-{version}", "This program and the accompanying materials are made available under the terms of the "
+                                 f"Eclipse Public License v{version}") for version in ("1.0", "2.0")]
+for short, title, versions in (
+    ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+    ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("EDL", "Eclipse Distribution License", ("1.0",)),
+    ("CPL", "Common Public License", ("1.0",)),
+    ("CDDL", "Common Development and Distribution License", ("1.0", "1.1")),
+    ("Artistic", "Artistic License", ("1.0", "2.0")),
+    ("EUPL", "European Union Public License", ("1.1", "1.2")),
+    ("BSL", "Boost Software License", ("1.0",)),
+):
     TEMPLATES += [
-        (f"EPL-{version}", f"Licensed under the Eclipse Public License, version {version}."),
-        (f"EPL-{version}", f"Licensed under the Eclipse Public License v{version}."),
-        (f"EPL-{version}", "This program and the accompanying materials are made available under the terms of the Eclipse "
-                           f"Public License v{version}"),
+        (f"{short}-{version}", f"Licensed under the {title}{mark}{version}.") for version in versions for mark in (", version ", " v")
     ]
+for short in ("BSD", "ISC", "zlib"):
+    TEMPLATES += [(short, f"{verb} under the {short} License.") for verb in ("Released", "Licensed")]
 for short, title, versions in (
     ("GPL", "General Public License", ("1", "2", "3")),
     ("LGPL", "Library General Public License", ("2",)),
@@ -76,7 +89,7 @@ for short, title, versions in (
                    "(at your option) any later version."),
         ]
 # The parts of a Creative Commons licence, as written in short and in full.
-PARTS = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share Alike"), "ND": ("NoDerivatives", "NoDerivs")}
+PARTS = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share Alike"), "ND": ("NoDerivatives", "NoDerivs", "No Derivatives")}
 for parts, version in product(((), ("SA",), ("NC",), ("ND",), ("NC", "SA"), ("NC", "ND")), ("1.0", "2.0", "2.5", "3.0", "4.0")):
     code = "-".join(("BY", *parts))
     scope = {"3.0": " Unported", "4.0": " International"}.get(version, "")
@@ -85,10 +98,7 @@ for parts, version in product(((), ("SA",), ("NC",), ("ND",), ("NC", "SA"), ("NC
         for full in product(*(PARTS[part] for part in parts))
     ]
 
-# Words that tell licences apart; so do numbers, where the template has any.
-TELLING = frozenset(
-    "lesser affero nc nd sa noncommercial commercial sharealike alike noderivatives noderivs derivatives derivative".split()
-)
+# Version numbers tell licences apart, too, where the template has any.
 NUMBERS = frozenset(f"{v}{i}" for v in ("", "v") for i in range(10))
 
 RUN, NEIGHBOURS = 3, 2
@@ -107,13 +117,34 @@ def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[at], at
 
 
+def telling_words(names: list[str], templates: list[list[str]], apart: int = 2) -> frozenset[str]:
+    """Words by which the notices of two licences differ that are otherwise alike.
+
+    Such are all but ``apart`` words, versions aside. A word that the other licence
+    has in another of its notices tells nothing.
+    """
+    # Versions of one licence differ by their numbers.
+    families = [re.sub(r"-[0-9.]+$", "", name) for name in names]
+    vocabulary: dict[str, set[str]] = defaultdict(set)
+    for family, words in zip(families, templates):
+        vocabulary[family].update(words)
+    notices = {(family, frozenset(words) - NUMBERS) for family, words in zip(families, templates)}
+    return frozenset(
+        word
+        for family, words in notices for other, others in notices
+        if family != other and len(words ^ others) <= apart
+        for word in words - vocabulary[other]
+    )
+
+
 class TemplateIndex:
     """Where each fingerprint stands in the templates."""
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         self.words = [WORD.findall(lower_ascii(text)) for _, text in templates]
-        self.telling = [TELLING | NUMBERS if NUMBERS & set(words) else TELLING for words in self.words]
+        telling = telling_words(self.names, self.words)
+        self.telling = [telling | NUMBERS if NUMBERS & set(words) else telling for words in self.words]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, (_, text) in enumerate(templates):
             # All runs, not only the winnowed: a template's edge then matches any text's choice.
@@ -138,8 +169,8 @@ def align(
 ) -> tuple[int, int, int]:
     """Most template words found in order near ``start``, and the first and last
     text word matched. Each may drift by up to ``band`` words. A word of
-    ``telling`` may neither be missing from the text nor come on top, and it
-    follows a matched word: a number further on is no version."""
+    ``telling`` may neither be missing from the text nor come on top, and a number
+    follows a matched word: one further on is no version."""
     # By the last text word read; -1 is before the text.
     best = {j: (0, 0, 0) for j in range(max(-1, start - band - 1), max(0, min(len(words), start + band)))}
     for i, word in enumerate(template):
@@ -151,7 +182,7 @@ def align(
             if j >= 0 and words[j] == word and j - 1 in best:
                 # Of alignments as good, the one that starts last is the tightest.
                 n, first, last = best[j - 1]
-                if word not in telling or not n or -last == j - 1 or words[j - 1] in ("v", "version"):
+                if word not in NUMBERS or not n or -last == j - 1 or words[j - 1] in ("v", "version"):
                     options.append((n + 1, first if n else j, -j))
             if options:
                 row[j] = max(options)

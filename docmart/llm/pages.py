@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -142,8 +142,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _read_one_way(x: np.ndarray, mask: np.ndarray, wx: np.ndarray, wh: np.ndarray) -> tuple[np.ndarray, list]:
-    """Run an LSTM over (time, page, feature); padding leaves its state alone."""
+def _read_one_way(
+    x: np.ndarray, mask: np.ndarray, wx: np.ndarray, wh: np.ndarray, learning: bool
+) -> tuple[np.ndarray, list]:
+    """Run an LSTM over (time, page, feature); padding leaves its state alone.
+    Only learning needs the steps' inner values afterwards."""
     steps, pages, _ = x.shape
     width = wh.shape[0]
     h, c = np.zeros((pages, width), x.dtype), np.zeros((pages, width), x.dtype)
@@ -154,7 +157,8 @@ def _read_one_way(x: np.ndarray, mask: np.ndarray, wx: np.ndarray, wh: np.ndarra
         g = np.tanh(z[:, 3 * width:])
         m = mask[t][:, None]
         new_c = f * c + i * g
-        past.append((h, c, i, f, o, g, new_c, m))
+        if learning:
+            past.append((h, c, i, f, o, g, new_c, m))
         c = np.where(m, new_c, c)
         h = np.where(m, o * np.tanh(new_c), h)
         out[t] = h
@@ -185,20 +189,23 @@ class BlockLabeller:
 
     weights: list[np.ndarray]
 
-    def _read(self, x: np.ndarray, mask: np.ndarray) -> tuple:
+    def _read(self, x: np.ndarray, mask: np.ndarray, learning: bool = False) -> tuple:
         wx, wh, back_wx, back_wh, out, bias = self.weights
-        there, past = _read_one_way(x, mask, wx, wh)
-        back, back_past = _read_one_way(x[::-1], mask[::-1], back_wx, back_wh)
+        there, past = _read_one_way(x, mask, wx, wh, learning)
+        back, back_past = _read_one_way(x[::-1], mask[::-1], back_wx, back_wh, learning)
         both = np.concatenate([there, back[::-1]], 2)
         return _sigmoid(both @ out + bias), both, past, back_past
 
-    def label(self, pages: list[np.ndarray], together: int = 64) -> list[np.ndarray]:
+    def label(self, pages: list[np.ndarray], together: int = 64, most_blocks: int = 1 << 15) -> list[np.ndarray]:
         """Which blocks of each page belong to the article. Pages of like length
-        are read together."""
+        are read together, up to ``together`` pages and ``most_blocks`` blocks with
+        their padding; a longer page is read alone."""
         labels = [np.zeros(0, bool)] * len(pages)
-        order = [i for i in sorted(range(len(pages)), key=lambda i: len(pages[i])) if len(pages[i])]
-        for start in range(0, len(order), together):
-            chosen = order[start:start + together]
+        # Longest first: the first page of a group tells how long its padded rows are.
+        order = [i for i in sorted(range(len(pages)), key=lambda i: -len(pages[i])) if len(pages[i])]
+        while order:
+            fitting = max(1, min(together, most_blocks // len(pages[order[0]])))
+            chosen, order = order[:fitting], order[fitting:]
             chance = self._read(*_padded([pages[i] for i in chosen]))[0]
             for k, i in enumerate(chosen):
                 labels[i] = chance[:len(pages[i]), k] >= 0.5
@@ -229,7 +236,7 @@ def fit_labeller(
             target = np.zeros(mask.shape, np.float32)
             for k, i in enumerate(chosen):
                 target[:len(labels[i]), k] = labels[i]
-            chance, both, past, back_past = model._read(x, mask)
+            chance, both, past, back_past = model._read(x, mask, learning=True)
             d = (chance - target) * mask / mask.sum()
             d_both = d[..., None] * weights[4]
             there, back = d_both[..., :width], d_both[::-1, :, width:]
@@ -325,6 +332,20 @@ def train_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
     return fit_labeller(seen, labels)
 
 
+def in_groups(htmls: Iterable[str | None], most: int = 512, characters: int = 1 << 22) -> Iterator[list[str | None]]:
+    """Pages in order, in groups of bounded number and length; a longer page is alone."""
+    group, size = [], 0
+    for html in htmls:
+        length = len(html or "")
+        if group and (len(group) == most or size + length > characters):
+            yield group
+            group, size = [], 0
+        group.append(html)
+        size += length
+    if group:
+        yield group
+
+
 def extract_text(
     pages: DataFrame, model: BlockLabeller, id_col: str = "page_id", html_col: str = "html"
 ) -> DataFrame:
@@ -338,8 +359,8 @@ def extract_text(
     def make() -> Callable[[pd.DataFrame], pd.DataFrame]:
         def extract(batch: pd.DataFrame) -> pd.DataFrame:
             texts = []
-            for start in range(0, len(batch), 512):
-                pages_here = [read_blocks(html) for html in batch["html"].iloc[start:start + 512]]
+            for group in in_groups(batch["html"]):
+                pages_here = [read_blocks(html) for html in group]
                 for blocks, labels in zip(pages_here, model.label([describe(blocks) for blocks in pages_here])):
                     texts.append("\n\n".join(text for (_, text), keep in zip(blocks, labels) if keep))
             return pd.DataFrame({"id": batch["id"], "text": texts})

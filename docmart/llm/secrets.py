@@ -9,7 +9,7 @@ without mandatory trigrams searches all texts.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _parser as regex_parser
 
@@ -48,6 +48,7 @@ MORE_RULES = [
 ]
 
 SPAN = "struct<start:bigint,place:int,end:bigint,kind:string>"
+SLICE = 256
 
 
 def _texts_of(nodes: list, most: int) -> list[str] | None:
@@ -127,26 +128,51 @@ def candidates(docs: DataFrame, queries: dict[str, list[list[set[str]]]], id_col
     return rules.groupBy("key").agg(F.collect_set("rule").alias("rules"))
 
 
+def _bound(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)`` with ``value`` worked out once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def rule_spans(text: F.Column, rule: Rule, place: int) -> F.Column:
     """Spans of all matches, leftmost first and not overlapping. What lies
-    between the matches and the matches themselves add up to their places."""
+    between the matches and the matches themselves add up to their places.
+
+    Appending copies a list, so the spans are gathered in lists of ``SLICE`` at
+    most: a text with very many matches takes time in proportion to them.
+    """
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), lambda s: F.length(s)).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda s: F.length(s)).alias("match"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda s: F.length(s)).alias("value"),
     )
+    nothing = F.array().cast(f"array<{SPAN}>")
+
+    def in_slices(all_pieces: F.Column) -> F.Column:
+        starts = F.sequence(F.lit(1), F.size(all_pieces), F.lit(SLICE))
+        return F.transform(starts, lambda k: F.slice(all_pieces, k, F.lit(SLICE)))
+
+    def end_of(at: F.Column, piece: F.Column) -> F.Column:
+        return at + piece["gap"] + F.coalesce(piece["match"], F.lit(0))
 
     def add(done: F.Column, piece: F.Column) -> F.Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.coalesce(piece["match"], F.lit(0))
+        start, end = done["at"] + piece["gap"], end_of(done["at"], piece)
         span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.name).alias("kind"))
         spans = F.when(piece["value"] >= rule.least, F.array_append(done["spans"], span)).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    nothing = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, start, add, lambda done: done["spans"])).otherwise(nothing)
+    def spans_of(part: F.Column, at: F.Column) -> F.Column:
+        return F.aggregate(part, F.struct(at.alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
+
+    def spans_in(parts: F.Column) -> F.Column:
+        zero = F.lit(0).cast("long")
+        lengths = F.transform(parts, lambda part: F.aggregate(part, zero, end_of))
+        # Where each slice starts, and last where the text ends.
+        starts = F.aggregate(lengths, F.array(zero), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+        return F.flatten(F.zip_with(parts, F.slice(starts, 1, F.size(parts)), spans_of))
+
+    spans = _bound(_bound(pieces, in_slices), spans_in)
+    return F.when(text.rlike(rule.pattern), spans).otherwise(nothing)
 
 
 def find_secrets(
@@ -181,12 +207,3 @@ def find_secrets(
 def span_list(spans: F.Column) -> F.Column:
     """Spans as text: kind:start:end, comma-joined."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-
-
-def python_spans(text: str, rules: list[Rule]) -> list[tuple[int, int, int, str]]:
-    """The same spans for one text, by plain search."""
-    return sorted(
-        (m.start(), place, m.end(), rule.name)
-        for place, rule in enumerate(rules) for m in re.finditer(rule.pattern, text)
-        if len(m.group(rule.group)) >= rule.least
-    )
