@@ -1,13 +1,13 @@
-"""Compare trades' prices across all accounts: moves from the price before, and outliers."""
+"""Compare trades' prices across all accounts: moves, outliers, and symbols that move together."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmart.functions.numeric import parse_price
 from docmart.operators.running import MAX, SUM, in_parts, running, strictly_before
-from docmart.operators.trading import child_fields
+from docmart.operators.trading import child_fields, utc_day
 
 
 def priced_trades(docs: DataFrame) -> DataFrame:
@@ -63,3 +63,39 @@ def price_outliers(docs: DataFrame, factor: float = 5.0) -> DataFrame:
     return centred.join(spread, "symbol").where(apart > factor * F.col("deviation")).select(
         "_id", "position", "symbol", "price", "median", "deviation"
     )
+
+
+def monthly_returns(docs: DataFrame) -> DataFrame:
+    """``symbol, month, return``: the change of each symbol's last price from one UTC
+    month to the next. ``month`` counts months; one without trades has no return, and
+    neither has the one after it."""
+    day = utc_day(F.col("date"))
+    last = F.max(F.struct("date", "price"))["price"]
+    closing = priced_trades(docs).where("date IS NOT NULL AND price > 0").groupBy(
+        "symbol", (F.year(day) * 12 + F.month(day)).alias("month")
+    ).agg(last.alias("price"))
+    # One row per symbol and month: few for any symbol.
+    by_month = Window.partitionBy("symbol").orderBy("month")
+    before = F.when(F.lag("month").over(by_month) == F.col("month") - 1, F.lag("price").over(by_month))
+    return closing.select("symbol", "month", (F.col("price") / before - 1).alias("return")).where("return IS NOT NULL")
+
+
+def return_correlation(docs: DataFrame, min_months: int = 12) -> DataFrame:
+    """``symbol_a, symbol_b, months, correlation`` of the monthly returns of every two
+    symbols with at least ``min_months`` months in common.
+
+    Null if one of them had the same return in all these months. Trades are reduced to
+    one row per symbol and month first, so only these are paired.
+    """
+    returns = monthly_returns(docs)
+    a = returns.select("month", F.col("symbol").alias("symbol_a"), F.col("return").alias("a"))
+    b = returns.select("month", F.col("symbol").alias("symbol_b"), F.col("return").alias("b"))
+    pairs = a.join(b, "month").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("months"), F.covar_pop("a", "b").alias("both"),
+        *[f(c).alias(f"{name}_{c}") for c in "ab" for name, f in (("min", F.min), ("max", F.max), ("sd", F.stddev_pop))],
+    )
+    varied = F.expr("min_a < max_a AND min_b < max_b AND sd_a * sd_b > 0")
+    share = F.when(varied, F.try_divide("both", F.col("sd_a") * F.col("sd_b")))
+    # Rounding can lead just beyond 1.
+    bounded = F.when(share.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), share)))
+    return pairs.where(F.col("months") >= min_months).select("symbol_a", "symbol_b", "months", bounded.alias("correlation"))

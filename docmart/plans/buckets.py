@@ -217,3 +217,13 @@ def overlapping_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def symbols_traded_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of symbols that at least half of the accounts trade."""
     return trading.symbols_together(buckets(spark, tables_dir))
+
+
+def misplaced_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades dated outside their own bucket, each with the bucket it belongs in."""
+    return overlaps.misplaced_trades(buckets(spark, tables_dir))
+
+
+def symbol_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the monthly returns of every two symbols move together."""
+    return prices.return_correlation(buckets(spark, tables_dir))

@@ -57,6 +57,7 @@ JOBS = {
     "fact_incremental_merge": change_streams.fact_incremental_merge,
     "trade_price_moves": buckets.trade_price_moves,
     "overlapping_buckets": buckets.overlapping_buckets,
+    "misplaced_trades": buckets.misplaced_trades,
     "product_value_grades": sales.product_value_grades,
     "bucket_version_history": change_streams.bucket_version_history,
 }

@@ -1,14 +1,15 @@
 """Price outliers, symbol sets and value samples against plain Python."""
 
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
-from statistics import median
+from statistics import correlation, median
 
 import pytest
 
-from docmart.operators import ranking
+from docmart.operators import prices, ranking
 from docmart.plans import buckets, sales
 from tests import brute
 from tests.conftest import data_dir
@@ -18,13 +19,13 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_price_outliers(spark, many_parts, folder):
-    prices = defaultdict(list)
+    found = defaultdict(list)
     for doc in brute.load(data_dir(folder), "txn_buckets"):
         for at, t in enumerate(doc["transactions"] or [], 1):
             if t["symbol"] is not None and re.fullmatch(r"[0-9]+(\.[0-9]+)?", t["price"] or ""):
-                prices[t["symbol"]].append((doc["_id"], at, float(t["price"])))
+                found[t["symbol"]].append((doc["_id"], at, float(t["price"])))
     want = {}
-    for symbol, own in prices.items():
+    for symbol, own in found.items():
         middle = median(p for *_, p in own)
         spread = median(abs(p - middle) for *_, p in own)
         want |= {(i, at): (symbol, p, middle, spread) for i, at, p in own if abs(p - middle) > 5 * spread}
@@ -33,6 +34,33 @@ def test_price_outliers(spark, many_parts, folder):
     assert all(got[k][0] == want[k][0] and got[k][1:] == pytest.approx(want[k][1:]) for k in want)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_symbol_return_correlation(spark, folder):
+    closing = defaultdict(dict)
+    for doc in brute.load(data_dir(folder), "txn_buckets"):
+        for t in doc["transactions"] or []:
+            if t["symbol"] is not None and t["date"] and re.fullmatch(r"[0-9]+(\.[0-9]+)?", t["price"] or "") and float(t["price"]):
+                month = t["date"].year * 12 + t["date"].month
+                latest = closing[t["symbol"]].get(month)
+                closing[t["symbol"]][month] = max(filter(None, (latest, (t["date"], float(t["price"])))))
+    returns = {s: {m: p[m][1] / p[m - 1][1] - 1 for m in p if m - 1 in p} for s, p in closing.items()}
+    want = {}
+    for a, b in combinations(sorted(returns), 2):
+        months = sorted(returns[a].keys() & returns[b].keys())
+        if len(months) >= 12:
+            want[a, b] = (len(months), correlation([returns[a][m] for m in months], [returns[b][m] for m in months]))
+    got = {(r.symbol_a, r.symbol_b): (r.months, r.correlation) for r in buckets.symbol_return_correlation(spark, data_dir(folder)).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_equal_returns_have_no_correlation(spark):
+    days = [dt.datetime(2020 + m // 12, m % 12 + 1, 3) for m in range(14)]
+    trades = [(day, s, str(price)) for m, day in enumerate(days) for s, price in (("up", 2 ** m), ("a", 5 + m % 3), ("b", 10 + 2 * (m % 3)))]
+    docs = spark.createDataFrame([("x", trades)], "_id string, transactions array<struct<date:timestamp,symbol:string,price:string>>")
+    got = {(r.symbol_a, r.symbol_b): r.correlation for r in prices.return_correlation(docs).collect()}
+    assert got == {("a", "up"): None, ("b", "up"): None, ("a", "b"): pytest.approx(1)}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_symbols_traded_together(spark, folder):
     held = defaultdict(set)
