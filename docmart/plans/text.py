@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docmart import session
 from docmart.functions import text as tf
+from docmart.sources import files
 from docmart.sources import text as ts
 
 TABLE = "text_sources"
@@ -145,14 +146,29 @@ def write_sanitized_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.read_texts(spark, path)
 
 
+def export_sanitized_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each .txt file's sanitized text to a file of its own; report size and digest.
+
+    Every run fills a new folder, so its files never mix with those of an earlier run.
+    """
+    path = session.new_run_path(spark, "sanitized-files")
+    named = ts.txt_files(_sources(spark, tables_dir)).where(F.col("text").isNotNull()).select(
+        F.concat(F.col("source_id").cast("string"), F.lit(".txt")).alias("name"), tf.sanitize("text").alias("text")
+    )
+    files.write_files(named, path)
+    return files.file_digests(named, path).select(
+        F.substring_index("name", ".", 1).cast("long").alias("source_id"), "bytes", "sha256"
+    )
+
+
 def corpus_character_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which characters the .txt files hold, how often, and in how many files.
 
     Fails on text that is not valid UTF-8. Characters are summed per file before
     they are shuffled.
     """
-    files = ts.txt_files(_sources(spark, tables_dir)).where(F.col("text").isNotNull())
-    characters = files.select("source_id", F.explode(F.split(F.validate_utf8("text"), "")).alias("c")).where("c <> ''")
+    texts = ts.txt_files(_sources(spark, tables_dir)).where(F.col("text").isNotNull())
+    characters = texts.select("source_id", F.explode(F.split(F.validate_utf8("text"), "")).alias("c")).where("c <> ''")
     by_file = characters.groupBy("source_id", "c").agg(F.count("*").alias("n"))
     return by_file.groupBy(F.ascii("c").alias("code_point")).agg(
         F.sum("n").alias("occurrences"), F.count("*").alias("files")
