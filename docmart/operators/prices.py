@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmart.functions.numeric import parse_price
-from docmart.operators.running import MAX, SUM, in_parts, running, strictly_before
+from docmart.operators.running import MAX, PART, SUM, in_parts, running, strictly_before
 from docmart.operators.trading import child_fields, utc_day
 
 
@@ -36,33 +36,40 @@ def price_moves(docs: DataFrame) -> DataFrame:
     )
 
 
-def group_medians(df: DataFrame, group: str, value: Column, name: str) -> DataFrame:
+def group_medians(counts: DataFrame, group: list[str], name: str) -> DataFrame:
     """``group, name``: the exact median of each group's values, the mean of the middle
     two if their number is even.
 
-    Equal values are counted first. Running counts then tell which values stand in
-    the middle, so no task sorts a whole group.
+    ``counts`` comes from ``in_parts`` by ``group`` and ``v``; a row stands for ``n``
+    values ``v``. Running counts tell which values stand in the middle, so no task sorts
+    a whole group. The result is checkpointed, so that a join on it can split a large group.
     """
-    counts = in_parts(df.groupBy(group, value.alias("v")).agg(F.count("*").alias("n")), [group], ["v"])
-    sizes = counts.groupBy(group).agg(F.sum("n").alias("size"))
-    placed = running(counts, [group], ["v"], {"end": F.col("n")}, SUM).join(sizes, group)
+    # A group has one row per part here: few for any group.
+    sizes = counts.groupBy(*group, PART).agg(F.sum("n").alias("size")).withColumn(
+        "size", F.sum("size").over(Window.partitionBy(*group))
+    )
+    placed = running(counts, group, ["v"], {"end": F.col("n")}, SUM).join(sizes, [*group, PART])
     # The middle places are equal where the size is odd.
     low, high = F.expr("(size + 1) DIV 2"), F.expr("size DIV 2 + 1")
     holds = lambda place: (place <= F.col("end")) & (place > F.col("end") - F.col("n"))
     middle = placed.where(holds(low) | holds(high))
-    return middle.groupBy(group).agg(((F.min("v") + F.max("v")) / 2).alias(name))
+    return middle.groupBy(*group).agg(((F.min("v") + F.max("v")) / 2).alias(name)).checkpoint()
 
 
 def price_outliers(docs: DataFrame, factor: float = 5.0) -> DataFrame:
     """Trades whose price differs from their symbol's median by more than ``factor``
-    times the median difference."""
+    times the median difference.
+
+    Equal prices are counted first. Their differences are not grouped again: after the
+    join, that would put all prices of a symbol into one task.
+    """
     trades = priced_trades(docs).drop("date")
-    centred = trades.join(group_medians(trades, "symbol", F.col("price"), "median"), "symbol")
-    apart = F.abs(F.col("price") - F.col("median"))
-    spread = group_medians(centred, "symbol", apart, "deviation")
-    return centred.join(spread, "symbol").where(apart > factor * F.col("deviation")).select(
-        "_id", "position", "symbol", "price", "median", "deviation"
-    )
+    counts = in_parts(trades.groupBy("symbol", F.col("price").alias("v")).agg(F.count("*").alias("n")), ["symbol"], ["v"])
+    centred = counts.join(group_medians(counts, ["symbol"], "median"), "symbol")
+    apart = centred.select("symbol", "median", F.abs(F.col("v") - F.col("median")).alias("v"), "n")
+    usual = group_medians(in_parts(apart, ["symbol", "median"], ["v"]), ["symbol", "median"], "deviation")
+    far = F.abs(F.col("price") - F.col("median")) > factor * F.col("deviation")
+    return trades.join(usual, "symbol").where(far).select("_id", "position", "symbol", "price", "median", "deviation")
 
 
 def monthly_returns(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 from statistics import correlation, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from docmart.operators import prices, ranking
 from docmart.plans import buckets, sales
@@ -34,6 +35,34 @@ def test_price_outliers(spark, many_parts, folder):
     assert all(got[k][0] == want[k][0] and got[k][1:] == pytest.approx(want[k][1:]) for k in want)
 
 
+def test_prices_of_one_symbol_are_spread_over_tasks(spark, many_parts, monkeypatch):
+    # As with large tables: the medians turn out small only once they are there.
+    sizes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    shares, in_parts = [], prices.in_parts
+
+    def watched(df, group, order):
+        rows = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(rows) / sum(rows))
+        return in_parts(df, group, order)
+
+    monkeypatch.setattr(prices, "in_parts", watched)
+    trade = "struct(timestamp'2020-01-01' AS date, {} AS symbol, {} AS price)"
+    many, few = trade.format("'many'", "string(id * 20 + k)"), trade.format("string(id % 40)", "'7'")
+    docs = spark.range(200).selectExpr(
+        "string(id) AS _id", f"array_append(transform(sequence(1, 20), k -> {many}), {few}) AS transactions"
+    )
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        got = prices.price_outliers(docs, factor=1.9).collect()
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert {r.price for r in got} == {p for p in range(1, 4001) if abs(p - 2000.5) > 1900}
+    assert {(r.median, r.deviation) for r in got} == {(2000.5, 1000.0)}
+    assert len(shares) == 2 and max(shares) < 0.5
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_symbol_return_correlation(spark, folder):
     closing = defaultdict(dict)
